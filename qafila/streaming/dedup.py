@@ -1,0 +1,73 @@
+"""Streaming repeat filter with per-key state.
+
+A row is dropped when a kept row with the same key arrived at most ``within``
+earlier; of same-key rows arriving at once the greatest (in output column
+order) is kept. Spark's ``dropDuplicatesWithinWatermark`` keeps a key's state
+until the watermark passes, which can suppress a row arriving more than the
+window after the kept one, so the rule is implemented directly: the state of
+a key is the arrival time of its last kept row, expired by an event-time
+timeout one window after it. State therefore stays bounded by the keys seen
+in the last window, whatever the history.
+
+Input must reach the stream in arrival order (each micro-batch no earlier
+than the previous one), as a landing folder read oldest file first does.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+
+STATE_SCHEMA = StructType([StructField("last_kept_us", LongType())])
+
+
+def _pick_instant_survivors(pdf: pd.DataFrame, columns, time_col: str) -> pd.DataFrame:
+    """One row per arrival instant: the greatest in column order (NULL lowest), with its copy count."""
+    ordered = pdf.sort_values([time_col] + list(columns), ascending=True, na_position="first", kind="mergesort")
+    grouped = ordered.groupby(time_col, sort=True)
+    survivors = grouped.tail(1).copy()
+    survivors["_copies"] = grouped.size().reindex(survivors[time_col]).to_numpy()
+    return survivors
+
+
+def dedup_within_stream(stream: DataFrame, keys, arrival: str, columns, within_seconds: int = 3600) -> DataFrame:
+    """Per arrival instant and key: the surviving row with ``_copies`` and ``_kept``.
+
+    ``stream`` must carry ``columns`` and the ``arrival`` timestamp.
+    """
+    keys, columns = list(keys), list(columns)
+    within_us = int(within_seconds) * 1_000_000
+    src = stream.select(*columns, F.col(arrival), F.unix_micros(F.col(arrival)).alias("__t"))
+    src = src.withWatermark(arrival, f"{int(within_seconds)} seconds")
+    out_fields = [f for f in src.schema.fields if f.name != "__t"] + [
+        StructField("_copies", LongType(), False), StructField("_kept", BooleanType(), False)]
+    out_schema = StructType(out_fields)
+    out_names = [f.name for f in out_fields]
+
+    def on_key(key, batches, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        pdf = pd.concat(list(batches), ignore_index=True)
+        if pdf.empty:
+            return
+        instants = _pick_instant_survivors(pdf, columns, "__t")
+        last = state.get[0] if state.exists else None
+        times = instants["__t"].to_numpy(dtype=np.int64)
+        kept = np.zeros(len(times), dtype=bool)
+        for i, t in enumerate(times):
+            if last is None or t - last > within_us:
+                kept[i] = True
+                last = int(t)
+        instants["_kept"] = kept
+        instants["_copies"] = instants["_copies"].astype("int64")
+        state.update((last,))
+        state.setTimeoutTimestamp(last // 1000 + within_us // 1000)
+        yield instants[out_names]
+
+    return src.groupBy(*keys).applyInPandasWithState(
+        on_key, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
