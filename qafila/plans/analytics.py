@@ -201,3 +201,19 @@ def delivery_days_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 def orphan_key_report(spark: SparkSession, source_dir: str, now=None) -> DataFrame:
     m = _model(spark, source_dir, now)
     return reports.orphan_key_report(m.fact_sales, m.silver("sales_orders"))
+
+
+# ---------------------------------------------------------------- models
+def churn_model(spark: SparkSession, source_dir: str, as_of=customers.DEFAULT_AS_OF,
+                horizon_days: int = 180) -> DataFrame:
+    """Logistic-regression churn scores for every customer."""
+    from qafila.operators import models
+    m = _model(spark, source_dir)
+    return models.churn_model(m.silver("customers"), m.silver("sales_orders"), as_of, horizon_days)
+
+
+def demand_model(spark: SparkSession, source_dir: str, start=demand.DEFAULT_START,
+                 days: int = demand.DEFAULT_DAYS) -> DataFrame:
+    """Per product and store: a fitted daily trend forecast over the horizon with intervals."""
+    from qafila.operators import models
+    return models.demand_model(_model(spark, source_dir).silver("sales_orders"), start, days)

@@ -30,8 +30,10 @@ FACTS = ("fact_sales", "fact_ad_spend", "fact_competitor_pricing")
 class RetailModel:
     """Lazily built bronze, silver and gold DataFrames over one set of sources."""
 
-    def __init__(self, source: Callable[[str], DataFrame], now=None):
+    def __init__(self, source: Callable[[str], DataFrame], now=None,
+                 silver_source: Callable[[str], DataFrame] | None = None):
         self._source = source
+        self._silver_source = silver_source
         self.now: _dt.datetime = resolve_now(now)
         self._cleaned: dict[str, Cleaned] = {}
         self._bronze: dict[str, DataFrame] = {}
@@ -60,6 +62,9 @@ class RetailModel:
         return self._cleaned[name]
 
     def silver(self, name: str) -> DataFrame:
+        """The silver table: as written by an earlier stage when given, else cleaned here."""
+        if self._silver_source is not None:
+            return self._silver_source(name)
         return self.cleaned(name).table
 
     # ------------------------------------------------------------ dimensions
