@@ -26,8 +26,9 @@ PARTITION_DDL = {"year": "INT", "month": "INT", "day": "INT"}
 
 
 def _schema(ddl: str, partitions: dict) -> StructType:
-    parts = ", ".join(f"{k} {v}" for k, v in partitions.items())
-    return StructType.fromDDL(f"{ddl}, {parts}, {_CORRUPT} STRING")
+    declared = {f.name for f in StructType.fromDDL(ddl).fields}
+    parts = "".join(f", {k} {v}" for k, v in partitions.items() if k not in declared)
+    return StructType.fromDDL(f"{ddl}{parts}, {_CORRUPT} STRING")
 
 
 def read_landed(spark: SparkSession, path: str, fmt: str, ddl: str, stream: bool = False,
@@ -51,8 +52,9 @@ def read_landed(spark: SparkSession, path: str, fmt: str, ddl: str, stream: bool
     elif fmt == "json":
         df = reader.options(mode="PERMISSIVE", columnNameOfCorruptRecord=_CORRUPT).json(path)
     elif fmt == "parquet":
-        df = reader.schema(StructType.fromDDL(
-            f"{ddl}, " + ", ".join(f"{k} {v}" for k, v in partitions.items()))).parquet(path)
+        declared = {f.name for f in StructType.fromDDL(ddl).fields}
+        parts = "".join(f", {k} {v}" for k, v in partitions.items() if k not in declared)
+        df = reader.schema(StructType.fromDDL(f"{ddl}{parts}")).parquet(path)
         return df.select("*", F.lit(None).cast("string").alias(RESCUED),
                          F.col("_metadata.file_path").alias(SOURCE_FILE),
                          F.col("_metadata.file_modification_time").alias(ARRIVAL))
