@@ -66,33 +66,69 @@ def churn_labels(customers: DataFrame, orders: DataFrame, cutoff, horizon_days:
 
 
 def churn_model(customers: DataFrame, orders: DataFrame, as_of, horizon_days: int = 180,
-                reg_param: float = 0.01) -> DataFrame:
+                reg_param: float = 0.01, work_dir: str | None = None) -> DataFrame:
     """Train on history before ``as_of - horizon`` labelled by the horizon; score every customer at ``as_of``.
 
     Output per customer: churn_probability, churn_predicted (probability >= 0.5),
     churned_in_training (the training label) and the model's training AUC.
+
+    The per-customer feature tables are written to ``work_dir`` (default: a
+    fresh folder under the checkpoint directory) and the model is fitted and
+    applied in a fresh session over them. That cuts the lineage before the
+    iterative fit, and keeps model closures clear of a session whose
+    ``Observation`` objects cannot be serialised into tasks.
     """
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from qafila.session import shared_dir
 
+    spark = customers.sparkSession
     as_of = as_of if isinstance(as_of, _dt.date) else _dt.date.fromisoformat(str(as_of))
     cutoff = as_of - _dt.timedelta(days=horizon_days)
+    work = (work_dir or shared_dir(spark, "churn-model")).rstrip("/")
     train = churn_features(customers, orders, cutoff).join(churn_labels(customers, orders, cutoff, horizon_days),
                                                            "customer_id")
+    train.write.mode("overwrite").parquet(f"{work}/train")
+    churn_features(customers, orders, as_of).write.mode("overwrite").parquet(f"{work}/score")
+
+    ml = spark.newSession()
+    train_ml = ml.read.parquet(f"{work}/train")
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=CHURN_FEATURES, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="churned", regParam=reg_param, maxIter=50)])
-    fitted = pipeline.fit(train)
-    auc = BinaryClassificationEvaluator(labelCol="churned").evaluate(fitted.transform(train))
-    scored = fitted.transform(churn_features(customers, orders, as_of))
+    fitted = pipeline.fit(train_ml)
+    auc = bucketed_auc(fitted.transform(train_ml).select(vector_to_array("probability")[1].alias("score"),
+                                                         F.col("churned").alias("label")))
     prob = vector_to_array("probability")[1]
-    labels = train.select("customer_id", F.col("churned").cast("int").alias("churned_in_training"))
-    return (scored.select("customer_id", F.round(prob, 6).alias("churn_probability"))
+    (fitted.transform(ml.read.parquet(f"{work}/score"))
+     .select("customer_id", F.round(prob, 6).alias("churn_probability"))
+     .write.mode("overwrite").parquet(f"{work}/scored"))
+    labels = spark.read.parquet(f"{work}/train").select("customer_id",
+                                                        F.col("churned").cast("int").alias("churned_in_training"))
+    return (spark.read.parquet(f"{work}/scored")
             .withColumn("churn_predicted", (F.col("churn_probability") >= 0.5).cast("int"))
             .join(labels, "customer_id", "left")
             .withColumn("training_auc", F.lit(round(float(auc), 6))))
 
 
+def bucketed_auc(scored: DataFrame, buckets: int = 10_000) -> float:
+    """Area under the ROC curve from scores binned to ``1 / buckets``.
+
+    Positives and negatives are counted per score bucket in one aggregation;
+    the curve is then summed over at most ``buckets + 1`` rows, with ties inside a
+    bucket counted as half. The result is exact up to the bucket width.
+    """
+    from pyspark.sql import Window
+    b = F.floor(F.col("score") * buckets).alias("b")
+    per = scored.groupBy(b).agg(F.sum("label").alias("pos"), F.sum(1 - F.col("label")).alias("neg"))
+    w = Window.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+    acc = per.withColumn("neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0.0)))
+    row = acc.agg(F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("u"),
+                  F.sum("pos").alias("p"), F.sum("neg").alias("n")).first()
+    if not row["p"] or not row["n"]:
+        return float("nan")
+    return float(row["u"]) / (float(row["p"]) * float(row["n"]))
+
+
 def demand_model(orders: DataFrame, start, days: int = 90, z: float = 1.96,
                  excluded=("cancelled",)) -> DataFrame:
     """Per (product, store): fit daily order rows = a + b * day, forecast ``days`` from ``start`` with intervals.
