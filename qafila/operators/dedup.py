@@ -42,21 +42,32 @@ def latest_per_key(df: DataFrame, key, latest: str | None, columns) -> DataFrame
 
 
 def mark_arrival_repeats(df: DataFrame, keys, arrival: str, columns,
-                         within_seconds: int = 3600) -> DataFrame:
+                         within_seconds: int = 3600, anchors: DataFrame | None = None,
+                         keep_anchors: bool = False) -> DataFrame:
     """Per (key, arrival instant): the surviving row, its copy count and whether it is kept.
 
     Output: ``columns`` (the survivor among same-instant copies: greatest in
     column order), ``arrival``, ``_copies`` (rows collapsed into it) and
     ``_kept``. A row is kept unless a kept row with the same key arrived at
     most ``within_seconds`` earlier.
+
+    ``anchors`` -- (keys, arrival) of rows kept before ``df`` arrived, as a
+    stream carries from earlier micro-batches -- take part in the rule as kept
+    rows but are not output unless ``keep_anchors`` (then flagged ``_anchor``).
     """
     keys = list(keys)
     within_us = int(within_seconds) * 1_000_000
-    collapsed = (df.groupBy(*[F.col(k) for k in keys], F.col(arrival))
-                 .agg(F.max(F.struct(*[F.col(c).alias(f"__c{i}") for i, c in enumerate(columns)])).alias("__row"),
-                      F.count(F.lit(1)).alias("_copies"))
+    rows = df.select(*columns, F.col(arrival), F.lit(0).alias("__anchor"))
+    if anchors is not None:
+        rows = rows.unionByName(anchors.select(*keys, F.col(arrival), F.lit(1).alias("__anchor")),
+                                allowMissingColumns=True)
+    # an anchor wins its instant: a same-instant row arriving later was already represented
+    collapsed = (rows.groupBy(*[F.col(k) for k in keys], F.col(arrival))
+                 .agg(F.max(F.struct(F.col("__anchor"), *[F.col(c).alias(f"__c{i}") for i, c in enumerate(columns)]))
+                      .alias("__row"),
+                      F.sum(1 - F.col("__anchor")).cast("bigint").alias("_copies"))
                  .select(*[F.col(f"__row.__c{i}").alias(c) for i, c in enumerate(columns)],
-                         F.col(arrival), F.col("_copies")))
+                         F.col(arrival), F.col("_copies"), F.col("__row.__anchor").alias("_anchor")))
     t = F.unix_micros(F.col(arrival))
     by_key = Window.partitionBy(*keys).orderBy(F.col(arrival))
     gap = t - F.unix_micros(F.lag(arrival).over(by_key))
@@ -87,8 +98,11 @@ def mark_arrival_repeats(df: DataFrame, keys, arrival: str, columns,
         return pdf
 
     resolved = long_.groupBy(*keys, "__cluster").applyInPandas(greedy, out_schema)
-    cols = list(columns) + [arrival, "_copies", "_kept"]
-    return short.select(*cols).unionByName(resolved.select(*cols))
+    cols = list(columns) + [arrival, "_copies", "_kept", "_anchor"]
+    out = short.select(*cols).unionByName(resolved.select(*cols))
+    if keep_anchors:
+        return out
+    return out.where(F.col("_anchor") == 0).drop("_anchor")
 
 
 def dedup_by_arrival(df: DataFrame, keys, arrival: str, columns,

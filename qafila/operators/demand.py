@@ -38,15 +38,20 @@ def demand_grid(products: DataFrame, stores: DataFrame, history: DataFrame, star
     """Every product x store x day of the horizon, with the pair's daily demand.
 
     The grid is by definition the product of the product catalogue, the store
-    list and the horizon -- reference tables of fixed size. Store-days are
-    generated with ``explode`` and crossed with the streamed product list; the
-    history joins on the composite key.
+    list and the horizon -- reference tables of fixed size, so its size is
+    bounded whatever the order volume. Store-days (stores x horizon, small and
+    fixed) are generated with ``explode`` and broadcast; the product list is
+    streamed across all cores; the history joins on the composite key.
     """
     first = F.lit(start).cast("date")
     store_days = stores.select(
         "store_id", *store_cols,
         F.explode(F.sequence(first, F.date_add(first, int(days) - 1))).alias("forecast_date"))
-    grid = products.select("product_id", *product_cols).crossJoin(store_days)
+    # The product list is small, so adaptive execution would leave it in one partition and one
+    # task would emit the whole grid; spread it over the cluster's cores before crossing.
+    spread = products.sparkSession.sparkContext.defaultParallelism
+    grid = (products.select("product_id", *product_cols).repartition(spread, "product_id")
+            .crossJoin(F.broadcast(store_days)))
     hist = history.select("product_id", "store_id", F.col("avg_daily_demand").alias("_hist"))
     return (grid.join(hist, ["product_id", "store_id"], "left")
             .withColumn("historical_avg_demand",

@@ -14,6 +14,7 @@ and ``_checkpoints/<stream>``.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 from typing import Callable
@@ -64,69 +65,90 @@ def _union(frames) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+#: Independent table writes of one stage submitted at once; each is its own Spark job, so
+#: small tables do not leave the cluster idle while one large table finishes.
+PARALLEL_WRITES = 8
+
+
+def _in_parallel(tasks, workers: int = PARALLEL_WRITES):
+    """Run the zero-argument callables concurrently; results in order, first error re-raised."""
+    if workers <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
+def _flatten(parts):
+    return [row for part in parts for row in part]
+
+
 def run_bronze(spark: SparkSession, source: Callable[[str], DataFrame], layout: RunLayout, now: _dt.datetime):
     """Full snapshots and feed replays into bronze; returns the own-id rule counts."""
-    rows = []
-    for name in SNAPSHOT_TABLES:
-        df = stamp_bronze(source(name), now)
-        observed, obs = observe_rules(df, [id_rule(SNAPSHOTS[name])], f"bronze_{name}")
-        observed.write.mode("overwrite").parquet(layout.table("bronze", f"bronze_{name}"))
-        rows += observed_counts(obs, [id_rule(SNAPSHOTS[name])], "bronze", f"bronze_{name}")
-    for name in FEED_TABLES:
-        rule = feed_id_rule(FEEDS[name])
-        df = stamp_feed(source(name), now)
-        observed, obs = observe_rules(df, [rule], f"bronze_{name}")
+    def load(name):
+        rule = id_rule(SNAPSHOTS[name]) if name in SNAPSHOTS else feed_id_rule(FEEDS[name])
+        stamp = stamp_bronze if name in SNAPSHOTS else stamp_feed
+        observed, obs = observe_rules(stamp(source(name), now), [rule], f"bronze_{name}")
         observed.write.mode("overwrite").parquet(layout.table("bronze", f"bronze_{name}"))
-        rows += observed_counts(obs, [rule], "bronze", f"bronze_{name}")
+        return observed_counts(obs, [rule], "bronze", f"bronze_{name}")
+
+    return _flatten(_in_parallel([lambda n=n: load(n) for n in SNAPSHOT_TABLES + FEED_TABLES]))
+
+
+def _clean_snapshot_table(spark: SparkSession, layout: RunLayout, now: _dt.datetime, name: str):
+    spec = SNAPSHOTS[name]
+    cleaned = clean_snapshot(spark.read.parquet(layout.table("bronze", f"bronze_{name}")), spec, now)
+    observed, obs = observe_rules(cleaned.checked, cleaned.rules, spec.silver)
+    table = enforce(observed, cleaned.rules).withColumn(SILVER_TS, F.lit(now).cast("timestamp"))
+    table.write.mode("overwrite").parquet(layout.table("silver", spec.silver))
+    return observed_counts(obs, cleaned.rules, "silver", spec.silver)
+
+
+def _replay_feed(spark: SparkSession, layout: RunLayout, now: _dt.datetime, name: str):
+    """Replay one feed's silver stream over all of bronze on a fresh checkpoint."""
+    spec = FEEDS[name]
+    bronze = layout.table("bronze", f"bronze_{name}")
+    metrics = layout.table("silver", f"_stream_metrics_{name}")
+    stream_silver_feed(spark, bronze, spec, layout.table("silver", spec.silver), metrics,
+                       shared_dir(spark, f"checkpoint-{spec.silver}"), now,
+                       bronze_schema=spark.read.parquet(bronze).schema)
+    totals = spark.read.parquet(metrics + "/rules").groupBy("rule_name").agg(
+        F.sum("total_records").alias("t"), F.sum("failed_records").alias("f")).collect()
+    by_rule = {r["rule_name"]: r for r in totals}
+    rows = []
+    for rule in spec.rules(now):
+        r = by_rule.get(rule.name)
+        t, f = (int(r["t"]), int(r["f"])) if r else (0, 0)
+        rows.append(("silver", spec.silver, rule.name, rule.action, t, t - f, f))
     return rows
 
 
 def run_silver(spark: SparkSession, layout: RunLayout, now: _dt.datetime):
-    rows = []
-    for name in SNAPSHOT_TABLES:
-        spec = SNAPSHOTS[name]
-        cleaned = clean_snapshot(spark.read.parquet(layout.table("bronze", f"bronze_{name}")), spec, now)
-        observed, obs = observe_rules(cleaned.checked, cleaned.rules, spec.silver)
-        table = enforce(observed, cleaned.rules).withColumn(SILVER_TS, F.lit(now).cast("timestamp"))
-        table.write.mode("overwrite").parquet(layout.table("silver", spec.silver))
-        rows += observed_counts(obs, cleaned.rules, "silver", spec.silver)
-    for name in FEED_TABLES:
-        spec = FEEDS[name]
-        bronze = layout.table("bronze", f"bronze_{name}")
-        stream_silver_feed(spark, bronze, spec, layout.table("silver", spec.silver),
-                           layout.table("silver", f"_stream_metrics_{name}"),
-                           shared_dir(spark, f"checkpoint-{spec.silver}"), now,
-                           bronze_schema=spark.read.parquet(bronze).schema)
-        per_batch = spark.read.parquet(layout.table("silver", f"_stream_metrics_{name}") + "/rules")
-        totals = per_batch.groupBy("rule_name", "action").agg(
-            F.sum("total_records").alias("t"), F.sum("failed_records").alias("f")).collect()
-        by_rule = {r["rule_name"]: r for r in totals}
-        for rule in spec.rules(now):
-            r = by_rule.get(rule.name)
-            t, f = (int(r["t"]), int(r["f"])) if r else (0, 0)
-            rows.append(("silver", spec.silver, rule.name, rule.action, t, t - f, f))
-    return rows
+    tasks = [lambda n=n: _clean_snapshot_table(spark, layout, now, n) for n in SNAPSHOT_TABLES]
+    tasks += [lambda n=n: _replay_feed(spark, layout, now, n) for n in FEED_TABLES]
+    return _flatten(_in_parallel(tasks))
+
+
+def _gold_model(spark: SparkSession, layout: RunLayout, now: _dt.datetime) -> RetailModel:
+    return RetailModel(lambda n: spark.read.parquet(layout.table("bronze", f"bronze_{n}")), now,
+                       silver_source=lambda n: _read_silver(spark, layout, n))
+
+
+def _write_gold(model: RetailModel, layout: RunLayout, name: str):
+    rules = model.gold_rules(name)
+    observed, obs = observe_rules(model.gold(name), rules, name)
+    observed.write.mode("overwrite").parquet(layout.table("gold", name))
+    return observed_counts(obs, rules, "gold", name)
 
 
 def run_gold(spark: SparkSession, layout: RunLayout, now: _dt.datetime):
-    model = RetailModel(lambda n: spark.read.parquet(layout.table("bronze", f"bronze_{n}")), now,
-                        silver_source=lambda n: _read_silver(spark, layout, n))
-    rows = []
-    for name in DIMENSIONS:
-        rules = model.gold_rules(name)
-        observed, obs = observe_rules(model.gold(name), rules, name)
-        observed.write.mode("overwrite").parquet(layout.table("gold", name))
-        rows += observed_counts(obs, rules, "gold", name)
-    # facts read the dimensions as written, not recomputed
-    written = RetailModel(lambda n: spark.read.parquet(layout.table("bronze", f"bronze_{n}")), now,
-                          silver_source=lambda n: _read_silver(spark, layout, n))
+    """Dimensions first, then facts over the dimensions as written."""
+    model = _gold_model(spark, layout, now)
+    rows = _flatten(_in_parallel([lambda n=n: _write_gold(model, layout, n) for n in DIMENSIONS]))
+    written = _gold_model(spark, layout, now)
     for dim in DIMENSIONS:
         written.__dict__[dim] = spark.read.parquet(layout.table("gold", dim))
-    for name in FACTS:
-        rules = written.gold_rules(name)
-        observed, obs = observe_rules(written.gold(name), rules, name)
-        observed.write.mode("overwrite").parquet(layout.table("gold", name))
-        rows += observed_counts(obs, rules, "gold", name)
+    rows += _flatten(_in_parallel([lambda n=n: _write_gold(written, layout, n) for n in FACTS]))
     return rows
 
 
@@ -156,9 +178,9 @@ def run_monitor(spark: SparkSession, layout: RunLayout, now: _dt.datetime) -> Da
     filter_rates = health.filter_rate_report(b.join(s, "source"))
     metrics = spark.read.parquet(layout.metrics)
     failures = health.rule_failure_report(metrics, now)
-    for name, df in (("freshness_report", freshness), ("row_count_report", row_counts),
-                     ("filter_rate_report", filter_rates), ("rule_failure_report", failures)):
-        df.write.mode("overwrite").parquet(layout.report(name))
+    reports = (("freshness_report", freshness), ("row_count_report", row_counts),
+               ("filter_rate_report", filter_rates), ("rule_failure_report", failures))
+    _in_parallel([lambda n=n, df=df: df.write.mode("overwrite").parquet(layout.report(n)) for n, df in reports])
     issues = health.health_issues(spark.read.parquet(layout.report("freshness_report")),
                                   spark.read.parquet(layout.report("row_count_report")),
                                   spark.read.parquet(layout.report("filter_rate_report")))

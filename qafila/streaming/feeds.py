@@ -2,9 +2,21 @@
 
 Both run with ``availableNow``: process whatever has arrived, then stop; the
 checkpoint makes a rerun resume where the last one ended, so no file is read
-twice or skipped. Silver batches are written idempotently -- each micro-batch
-replaces its own ``batch_id=<n>`` folder -- so a batch retried after a lost
-executor or a restart never appends twice.
+twice or skipped.
+
+The silver job applies the within-the-hour repeat rule with its own state: a
+small table of (key, last kept arrival) for keys kept within the last window.
+Each micro-batch, in ``foreachBatch``, reads the state left by the previous
+batch, marks its rows with the same window functions the batch path uses
+(earlier kept rows act as anchors), writes its silver rows, its metrics and
+the next state -- every output under a ``batch_id=<n>`` folder it replaces,
+so a batch retried after a lost executor or a restart never appends twice.
+The work stays in the JVM; state holds only keys seen in the last window.
+
+Spark's ``dropDuplicatesWithinWatermark`` is not used: it keeps a key's state
+until the watermark passes, so it can suppress a row arriving more than the
+window after the kept one. Input must reach the stream in arrival order,
+as a landing folder read oldest file first does.
 """
 
 from __future__ import annotations
@@ -15,9 +27,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qafila.operators.cleaners import ARRIVAL, SILVER_TS, FeedSpec, prepare_feed
+from qafila.operators.dedup import mark_arrival_repeats
 from qafila.operators.quality import enforce, rule_counts
 from qafila.sources.feeds import read_landed, stamp_bronze
-from qafila.streaming.dedup import dedup_within_stream
 
 
 def ingest_feed(spark: SparkSession, landing_path: str, spec: FeedSpec, bronze_path: str, checkpoint: str,
@@ -37,43 +49,76 @@ def _partitions(spec: FeedSpec) -> dict:
     return {"year": "INT", "month": "INT", "day": "INT"}
 
 
-def stream_silver_feed(spark: SparkSession, bronze_path: str, spec: FeedSpec, silver_path: str,
-                       metrics_path: str, checkpoint: str, now: _dt.datetime, bronze_schema=None,
-                       max_files_per_trigger: int | None = None, within_seconds: int = 3600):
-    """Clean newly arrived bronze rows of one feed into its silver table, then stop.
+def _previous_state(spark: SparkSession, state_path: str, batch_id: int, schema) -> DataFrame | None:
+    """The state written by the latest batch before ``batch_id``, if any.
 
-    Per micro-batch: drop malformed rows, trim and fold case, filter repeats
-    with per-key state, apply the rules, write the batch's rows and record
-    per-rule counts and repeat counts for the batch.
+    Batch 0 starts a fresh checkpoint, so it has none; every later batch
+    follows one that wrote its state.
     """
+    if batch_id == 0:
+        return None
+    try:
+        states = spark.read.schema(schema).parquet(state_path)
+    except Exception:
+        return None
+    last = states.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return None
+    return states.where(F.col("batch_id") == last).drop("batch_id")
+
+
+def start_silver_feed(spark: SparkSession, bronze_path: str, spec: FeedSpec, silver_path: str,
+                      metrics_path: str, checkpoint: str, now: _dt.datetime, bronze_schema=None,
+                      max_files_per_trigger: int | None = None, within_seconds: int = 3600):
+    """Start the silver stream of one feed (``availableNow``); returns the running query."""
     schema = bronze_schema if bronze_schema is not None else spark.read.parquet(bronze_path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    bronze = reader.parquet(bronze_path)
-    marked = dedup_within_stream(prepare_feed(bronze, spec), spec.key, ARRIVAL, spec.columns, within_seconds)
+    prepared = prepare_feed(reader.parquet(bronze_path), spec)
     rules = spec.rules(now)
     run_at = F.lit(now).cast("timestamp")
+    keys = list(spec.key)
+    state_path = f"{metrics_path}/state"
+    state_schema = prepared.select(*keys, ARRIVAL).withColumn("batch_id", F.lit(0).cast("bigint")).schema
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        anchors = _previous_state(batch.sparkSession, state_path, batch_id, state_schema)
+        marked = mark_arrival_repeats(batch, keys, ARRIVAL, spec.columns, within_seconds, anchors,
+                                      keep_anchors=True).persist()
         try:
-            kept = batch.where(F.col("_kept")).select(*spec.columns)
+            fresh = marked.where(F.col("_anchor") == 0)
+            kept = fresh.where(F.col("_kept")).select(*spec.columns)
             table = enforce(kept, rules).withColumn(SILVER_TS, run_at)
             table.write.mode("overwrite").parquet(f"{silver_path}/batch_id={batch_id}")
             counts = rule_counts(kept, spec.silver, rules, "silver").withColumn("batch_id", F.lit(batch_id))
-            repeats = batch.agg(
-                F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("rows_in"),
-                F.count_if(F.col("_kept")).cast("bigint").alias("rows_kept")).select(
-                F.lit(spec.silver).alias("dataset"), F.lit(batch_id).alias("batch_id"), "rows_in", "rows_kept",
-                (F.col("rows_in") - F.col("rows_kept")).alias("repeats_dropped"))
             counts.write.mode("overwrite").parquet(f"{metrics_path}/rules/batch_id={batch_id}")
+            repeats = fresh.agg(F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("rows_in"),
+                                F.count_if(F.col("_kept")).cast("bigint").alias("rows_kept"))
+            repeats = repeats.select(F.lit(spec.silver).alias("dataset"), "rows_in", "rows_kept",
+                                     (F.col("rows_in") - F.col("rows_kept")).alias("repeats_dropped"))
             repeats.write.mode("overwrite").parquet(f"{metrics_path}/repeats/batch_id={batch_id}")
+            # next state: each key's last kept arrival, dropping keys that can no longer suppress a row
+            horizon = marked.agg(F.max(ARRIVAL).alias("_latest"))
+            last_kept = marked.where(F.col("_kept")).groupBy(*keys).agg(F.max(ARRIVAL).alias(ARRIVAL))
+            state = last_kept if anchors is None else anchors.unionByName(last_kept).groupBy(*keys).agg(
+                F.max(ARRIVAL).alias(ARRIVAL))
+            live = state.crossJoin(F.broadcast(horizon)).where(
+                F.unix_micros(F.col(ARRIVAL)) >= F.unix_micros(F.col("_latest")) - int(within_seconds) * 1_000_000)
+            live.select(*keys, ARRIVAL).write.mode("overwrite").parquet(f"{state_path}/batch_id={batch_id}")
         finally:
-            batch.unpersist()
+            marked.unpersist()
+
+    return (prepared.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
 
-    query = (marked.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-             .outputMode("append").trigger(availableNow=True).start())
+def stream_silver_feed(spark: SparkSession, bronze_path: str, spec: FeedSpec, silver_path: str,
+                       metrics_path: str, checkpoint: str, now: _dt.datetime, bronze_schema=None,
+                       max_files_per_trigger: int | None = None, within_seconds: int = 3600):
+    """Clean newly arrived bronze rows of one feed into its silver table, then stop."""
+    query = start_silver_feed(spark, bronze_path, spec, silver_path, metrics_path, checkpoint, now,
+                              bronze_schema, max_files_per_trigger, within_seconds)
     query.awaitTermination()
     return query
 
@@ -81,6 +126,3 @@ def stream_silver_feed(spark: SparkSession, bronze_path: str, spec: FeedSpec, si
 def read_silver_feed(spark: SparkSession, silver_path: str) -> DataFrame:
     """The silver table written by :func:`stream_silver_feed`, without its batch folders."""
     return spark.read.parquet(silver_path).drop("batch_id")
-
-
-__all__ = ["ingest_feed", "stream_silver_feed", "read_silver_feed"]

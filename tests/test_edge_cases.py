@@ -177,3 +177,21 @@ def test_demand_model_matches_numpy_least_squares(spark):
     x_next = (dt.date(2024, 3, 1) - dt.date(2000, 1, 1)).days
     assert abs(out[0]["predicted_demand"] - max(0.0, intercept + slope * x_next)) < 1e-3
     assert abs(out[0]["trend_per_day"] - slope) < 1e-6
+
+
+def test_arrival_marks_with_anchors_from_an_earlier_batch(spark):
+    from qafila.operators.dedup import mark_arrival_repeats
+    base = ts(2024, 1, 1)
+    rnd = random.Random(11)
+    rows = sorted(((rnd.choice(["p", "q", None]), base + dt.timedelta(minutes=rnd.randrange(0, 600)))
+                   for _ in range(200)), key=lambda r: r[1])
+    cut = base + dt.timedelta(minutes=300)
+    first = [r for r in rows if r[1] < cut]
+    second = [r for r in rows if r[1] >= cut]
+    kept_first = _greedy(first, 3600)
+    anchors = spark.createDataFrame(kept_first, "k STRING, t TIMESTAMP")
+    df = spark.createDataFrame(second, "k STRING, t TIMESTAMP")
+    got = sorted(((r["k"], r["t"].replace(tzinfo=UTC)) for r in
+                  mark_arrival_repeats(df, ["k"], "t", ["k"], anchors=anchors).where("_kept").collect()), key=repr)
+    want = [r for r in _greedy(rows, 3600) if r[1] >= cut]
+    assert got == sorted(want, key=repr)
