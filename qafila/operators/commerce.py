@@ -144,15 +144,31 @@ def shipment_milestones(orders: DataFrame, customers: DataFrame, transit=TRANSIT
 
 
 RETURN_STATUSES = ("completed", "refunded", "cancelled")
+ORDER_COLUMNS = ("order_id", "customer_id", "product_id", "store_id", "order_date", "order_status", "quantity",
+                 "final_amount")
+
+
+def select_orders(orders: DataFrame, start=None, end=None, statuses=None, exclude=None) -> DataFrame:
+    """Orders with start <= order_date < end and a status in ``statuses`` (or not in ``exclude``).
+
+    Either list drops NULL statuses; a NULL date fails any bound. The filter is
+    a plain predicate, so it reaches the scan of a stored table.
+    """
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (F.col("order_date") >= F.lit(start).cast("timestamp"))
+    if end is not None:
+        cond = cond & (F.col("order_date") < F.lit(end).cast("timestamp"))
+    if statuses is not None:
+        cond = cond & F.col("order_status").isin(*statuses)
+    if exclude is not None:
+        cond = cond & F.col("order_status").isNotNull() & ~F.col("order_status").isin(*exclude)
+    return orders.where(cond)
 
 
 def return_candidates(orders: DataFrame, start=_dt.date(2024, 1, 1), end=_dt.date(2025, 1, 1),
                       statuses=RETURN_STATUSES) -> DataFrame:
-    return (orders.where((F.col("order_date") >= F.lit(start).cast("timestamp"))
-                         & (F.col("order_date") < F.lit(end).cast("timestamp"))
-                         & F.col("order_status").isin(*statuses))
-            .select("order_id", "customer_id", "product_id", "store_id", "order_date", "order_status",
-                    "quantity", "final_amount"))
+    return select_orders(orders, start, end, statuses).select(*ORDER_COLUMNS)
 
 
 def settlement_reconciliation(settlements: DataFrame, payments: DataFrame, tolerance: float = 0.02) -> DataFrame:

@@ -72,12 +72,20 @@ def calendar_bounds(orders: DataFrame, before: int = DAYS_BEFORE, after: int = D
 
 
 def dim_date(orders: DataFrame, now: _dt.datetime, before: int = DAYS_BEFORE,
-             after: int = DAYS_AFTER) -> DataFrame:
+             after: int = DAYS_AFTER, first_day: _dt.date | None = None,
+             last_day: _dt.date | None = None) -> DataFrame:
     """One row per day from ``before`` days ahead of the first order to ``after`` past the last.
 
-    The weekend is Friday and Saturday; fiscal year equals calendar year.
+    ``first_day``/``last_day`` pin the span instead, so one wild order date
+    cannot stretch the calendar. The weekend is Friday and Saturday; fiscal
+    year equals calendar year.
     """
-    bounds = calendar_bounds(orders, before, after).where(F.col("first_day").isNotNull())
+    bounds = calendar_bounds(orders, before, after)
+    if first_day is not None:
+        bounds = bounds.withColumn("first_day", F.lit(first_day).cast("date"))
+    if last_day is not None:
+        bounds = bounds.withColumn("last_day", F.lit(last_day).cast("date"))
+    bounds = bounds.where(F.col("first_day").isNotNull() & F.col("last_day").isNotNull())
     days = bounds.select(F.explode(F.sequence("first_day", "last_day")).alias("full_date"))
     d = F.col("full_date")
     weekend = F.when(is_fri_sat(d), 1).otherwise(0)

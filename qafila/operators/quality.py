@@ -113,3 +113,46 @@ def observed_counts(obs: Observation, rules, layer: str, dataset: str):
         failed = int(got.get(f"_f{i}", 0) or 0)
         out.append((layer, dataset, r.name, r.action, total, total - failed, failed))
     return out
+
+
+#: JSON path of the rule counts inside a progress event's details.
+EXPECTATIONS_PATH = "$.flow_progress.data_quality.expectations"
+EXPECTATION_SCHEMA = ("ARRAY<STRUCT<name: STRING, dataset: STRING, passed_records: BIGINT, "
+                      "failed_records: BIGINT>>")
+
+
+def rule_events(metrics: DataFrame) -> DataFrame:
+    """Rule metrics as an event log: one ``flow_progress`` event per run and dataset.
+
+    ``details`` is JSON text holding the array of per-rule counts under
+    ``flow_progress.data_quality.expectations`` -- the shape pipeline event
+    logs use, so one parser serves both.
+    """
+    per_rule = F.struct(F.col("rule_name").alias("name"), F.col("dataset"),
+                        F.col("passed_records"), F.col("failed_records"))
+    grouped = metrics.groupBy("run_id", "run_at", "layer", "dataset").agg(
+        F.sort_array(F.collect_list(per_rule)).alias("_rules"),
+        F.sum("total_records").alias("_rows"))
+    details = F.to_json(F.struct(F.struct(
+        F.struct(F.col("_rules").alias("expectations")).alias("data_quality"),
+        F.struct(F.col("_rows").alias("num_output_rows")).alias("metrics")).alias("flow_progress")))
+    return grouped.select(F.col("run_at").alias("timestamp"), F.lit("flow_progress").alias("event_type"),
+                          "layer", details.alias("details"))
+
+
+def parse_rule_events(events: DataFrame, now: _dt.datetime, hours: int = 24) -> DataFrame:
+    """Recent ``flow_progress`` events exploded to one row per rule.
+
+    ``events`` carries ``timestamp``, ``event_type``, ``layer`` and JSON
+    ``details``; several layers' logs can simply be unioned first. Output:
+    layer, dataset, rule_name, passed_records, failed_records, total_records
+    and the event time as run_at.
+    """
+    since = F.lit(now).cast("timestamp") - F.expr(f"INTERVAL {int(hours)} HOURS")
+    recent = events.where((F.col("event_type") == "flow_progress") & (F.col("timestamp") >= since))
+    rules = F.from_json(F.get_json_object(F.col("details"), EXPECTATIONS_PATH), EXPECTATION_SCHEMA)
+    exploded = recent.select(F.col("timestamp").alias("run_at"), "layer", F.explode(rules).alias("r"))
+    return exploded.select("run_at", "layer", F.col("r.dataset").alias("dataset"),
+                           F.col("r.name").alias("rule_name"), F.col("r.passed_records").alias("passed_records"),
+                           F.col("r.failed_records").alias("failed_records"),
+                           (F.col("r.passed_records") + F.col("r.failed_records")).alias("total_records"))

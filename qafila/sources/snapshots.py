@@ -43,3 +43,15 @@ def stamp_bronze(df: DataFrame, now: _dt.datetime, source_system: str = "postgre
     """Every row and column unchanged, plus load time and source system."""
     return df.select("*", F.lit(now).cast("timestamp").alias(BRONZE_TS),
                      F.lit(source_system).alias(SOURCE_SYSTEM))
+
+
+def read_table(spark: SparkSession, root: str, layer: str, name: str, stream: bool = False,
+               schema=None) -> DataFrame:
+    """A table written under ``<root>/<layer>/<name>`` as Parquet, in batch or as a stream of new files.
+
+    A stream needs the table's schema; it is taken from the current files unless given.
+    """
+    path = f"{root.rstrip('/')}/{layer}/{name}"
+    if not stream:
+        return spark.read.parquet(path)
+    return spark.readStream.schema(schema or spark.read.parquet(path).schema).parquet(path)
