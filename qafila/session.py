@@ -68,27 +68,28 @@ def resolve_now(now=None) -> _dt.datetime:
     return now.astimezone(_dt.timezone.utc)
 
 
-def shared_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for ``purpose`` under the cluster's checkpoint directory.
+def checkpoint_root(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder, registered with the context.
 
-    The checkpoint directory named by ``spark.checkpoint.dir`` is the shared,
-    executor-visible location for intermediate tables and streaming
-    checkpoints. Only a local-mode session without that setting gets a
-    private temporary folder, which it then also registers as its checkpoint
-    directory.
+    The folder named by ``spark.checkpoint.dir`` is the shared,
+    executor-visible location for checkpoints and intermediate tables. Only a
+    local-mode session without that setting gets a private temporary folder.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; a cluster run needs a shared folder for "
                 "checkpoints and intermediate tables")
         base = tempfile.mkdtemp(prefix="qafila-")
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
-        base = spark.sparkContext.getCheckpointDir() or base
-    base = base.rstrip("/")
-    return f"{base}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return base.rstrip("/")
+
+
+def shared_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for ``purpose`` under the shared checkpoint folder."""
+    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def local_path(path: str) -> str:
@@ -97,4 +98,4 @@ def local_path(path: str) -> str:
 
 
 __all__ = ["DEFAULT_NOW", "JOB_CONF", "build_session", "prepare", "resolve_now",
-           "shared_dir", "local_path"]
+           "checkpoint_root", "shared_dir", "local_path"]
