@@ -12,6 +12,7 @@ from qafila.operators.cleaners import FEEDS, SNAPSHOTS, feed_id_rule, id_rule
 from qafila.operators.feedstats import lag_bands, repeat_counts
 from qafila.operators.quality import rule_counts
 from qafila.plans.model import DIMENSIONS, FACTS, FEED_TABLES, SOURCE_TABLES, RetailModel
+from qafila.plans.parallel import collect_small
 
 
 def _union(frames) -> DataFrame:
@@ -32,7 +33,7 @@ def model_rule_metrics(model: RetailModel) -> DataFrame:
         frames.append(rule_counts(c.checked, f"silver_{name}", c.rules, "silver"))
     for name in DIMENSIONS + FACTS:
         frames.append(rule_counts(model.gold(name), name, model.gold_rules(name), "gold"))
-    return _union(frames).select(F.lit(run_id(model)).alias("run_id"),
+    return collect_small(frames).select(F.lit(run_id(model)).alias("run_id"),
                                  F.lit(model.now).cast("timestamp").alias("run_at"), "*")
 
 
@@ -40,20 +41,21 @@ def model_layer_counts(model: RetailModel) -> DataFrame:
     frames = [health.table_count(model.bronze(n), "bronze", f"bronze_{n}") for n in SOURCE_TABLES]
     frames += [health.table_count(model.silver(n), "silver", f"silver_{n}") for n in SOURCE_TABLES]
     frames += [health.table_count(model.gold(n), "gold", n) for n in DIMENSIONS + FACTS]
-    return _union(frames)
+    return collect_small(frames)
 
 
 def model_arrivals(model: RetailModel) -> DataFrame:
     return _union([health.last_arrival(model.bronze(n), n) for n in FEED_TABLES])
 
 
-def model_filter_pairs(model: RetailModel) -> DataFrame:
-    frames = []
-    for n in SOURCE_TABLES:
-        b = model.bronze(n).agg(F.count(F.lit(1)).alias("bronze_rows"))
-        s = model.silver(n).agg(F.count(F.lit(1)).alias("silver_rows"))
-        frames.append(b.crossJoin(s).select(F.lit(n).alias("source"), "bronze_rows", "silver_rows"))
-    return _union(frames)
+def model_filter_pairs(model: RetailModel, counts: DataFrame | None = None) -> DataFrame:
+    """Per source: bronze rows and silver rows, from the layer counts."""
+    counts = counts if counts is not None else model_layer_counts(model)
+    b = counts.where(F.col("layer") == "bronze").select(
+        F.regexp_replace("table_name", "^bronze_", "").alias("source"), F.col("row_count").alias("bronze_rows"))
+    s = counts.where(F.col("layer") == "silver").select(
+        F.regexp_replace("table_name", "^silver_", "").alias("source"), F.col("row_count").alias("silver_rows"))
+    return b.join(s, "source")
 
 
 def rule_metrics(spark: SparkSession, source_dir: str, now=None) -> DataFrame:
@@ -81,9 +83,10 @@ def filter_rate_report(spark: SparkSession, source_dir: str, now=None) -> DataFr
 
 
 def model_issues(m: RetailModel) -> DataFrame:
+    counts = model_layer_counts(m)
     return health.health_issues(health.freshness_report(model_arrivals(m), m.now),
-                                health.row_count_report(model_layer_counts(m)),
-                                health.filter_rate_report(model_filter_pairs(m)))
+                                health.row_count_report(counts),
+                                health.filter_rate_report(model_filter_pairs(m, counts)))
 
 
 def health_issues(spark: SparkSession, source_dir: str, now=None) -> DataFrame:

@@ -257,28 +257,30 @@ DIM_STORES = f"WITH {SILVER_STORES_CTE}, {DIM_STORES_CTE} SELECT *, {_GOLD_TS} F
 DIM_PAYMENT_METHOD = f"WITH {SILVER_PAYMENTS_CTE}, {DIM_PAYMENT_CTE} SELECT *, {_GOLD_TS} FROM dim_payment_method"
 FACT_SALES = f"WITH {STAR} SELECT *, {_GOLD_TS} FROM fact_sales"
 
-FACT_AD_SPEND = (
-    f"WITH RECURSIVE {SILVER_AD_CTE}, {SILVER_ORDERS_CTE}, {DIM_DATE_CTE} "
-    "SELECT md5(concat_ws('|', strftime(a.date, '%Y-%m-%d'), a.campaign_name, a.platform, a.country)) fact_ad_spend_key, "
-    "d.date_key, a.date, a.campaign_name, a.platform, a.currency, a.country, a.campaign_type, a.campaign_category, "
-    "a.impressions, a.clicks, a.spend_sar, a.conversions, a.revenue_sar, a.roas, a.cpc cost_per_click, a.cpm cost_per_mille, "
-    f"CASE WHEN a.impressions <> 0 THEN {_r('CAST(a.clicks AS DOUBLE) / a.impressions * 100', 4)} END ctr_pct, "
+FACT_AD_CTE = (
+    "fact_ad_spend AS (SELECT md5(concat_ws('|', strftime(a.date, '%Y-%m-%d'), a.campaign_name, a.platform, a.country)) "
+    "fact_ad_spend_key, d.date_key, a.date, a.campaign_name, a.platform, a.currency, a.country, a.campaign_type, "
+    "a.campaign_category, a.impressions, a.clicks, a.spend_sar, a.conversions, a.revenue_sar, a.roas, a.cpc cost_per_click, "
+    f"a.cpm cost_per_mille, CASE WHEN a.impressions <> 0 THEN {_r('CAST(a.clicks AS DOUBLE) / a.impressions * 100', 4)} END ctr_pct, "
     f"CASE WHEN a.conversions > 0 THEN {_r('a.spend_sar / a.conversions', 2)} END cost_per_conversion, "
-    f"{_r('a.revenue_sar - a.spend_sar', 2)} net_revenue_sar, {_GOLD_TS} "
-    "FROM silver_ad_spend a LEFT JOIN dim_date d ON a.date = d.full_date")
-
-FACT_COMPETITOR_PRICING = (
-    f"WITH RECURSIVE {SILVER_CP_CTE}, {SILVER_PRODUCTS_CTE}, {DIM_PRODUCTS_CTE}, {SILVER_ORDERS_CTE}, {DIM_DATE_CTE} "
-    "SELECT md5(concat_ws('|', c.scrape_id, c.competitor_id)) fact_competitor_key, d.date_key, p.product_key, c.scrape_id, "
-    "c.scrape_date, c.scrape_timestamp, c.competitor_id, c.competitor_name, c.competitor_country, c.product_name, "
-    "c.product_category, c.product_subcategory, c.currency, c.in_stock, c.current_price, c.original_price, "
+    f"{_r('a.revenue_sar - a.spend_sar', 2)} net_revenue_sar FROM silver_ad_spend a LEFT JOIN dim_date d ON a.date = d.full_date)")
+FACT_AD_SPEND = (f"WITH RECURSIVE {SILVER_AD_CTE}, {SILVER_ORDERS_CTE}, {DIM_DATE_CTE}, {FACT_AD_CTE} "
+                 f"SELECT *, {_GOLD_TS} FROM fact_ad_spend")
+
+FACT_CP_CTE = (
+    "fact_competitor_pricing AS (SELECT md5(concat_ws('|', c.scrape_id, c.competitor_id)) fact_competitor_key, d.date_key, "
+    "p.product_key, c.scrape_id, c.scrape_date, c.scrape_timestamp, c.competitor_id, c.competitor_name, c.competitor_country, "
+    "c.product_name, c.product_category, c.product_subcategory, c.currency, c.in_stock, c.current_price, c.original_price, "
     "c.discount_percentage, c.rating, c.review_count, p.unit_price our_unit_price, "
     f"{_r('c.current_price - CAST(p.unit_price AS DOUBLE)', 2)} price_diff_sar, "
     f"CASE WHEN p.unit_price <> 0 THEN {_r('(c.current_price - CAST(p.unit_price AS DOUBLE)) / CAST(p.unit_price AS DOUBLE) * 100', 2)} END price_diff_pct, "
     "CASE WHEN c.current_price < p.unit_price THEN 'We are more expensive' WHEN c.current_price > p.unit_price "
-    f"THEN 'We are cheaper' ELSE 'Same price' END competitive_position, {_GOLD_TS} "
+    "THEN 'We are cheaper' ELSE 'Same price' END competitive_position "
     "FROM silver_competitor_pricing c LEFT JOIN dim_products p ON lower(trim(c.product_name, ' ')) = lower(trim(p.product_name, ' ')) "
-    "LEFT JOIN dim_date d ON c.scrape_date = d.full_date")
+    "LEFT JOIN dim_date d ON c.scrape_date = d.full_date)")
+FACT_COMPETITOR_PRICING = (
+    f"WITH RECURSIVE {SILVER_CP_CTE}, {SILVER_PRODUCTS_CTE}, {DIM_PRODUCTS_CTE}, {SILVER_ORDERS_CTE}, {DIM_DATE_CTE}, "
+    f"{FACT_CP_CTE} SELECT *, {_GOLD_TS} FROM fact_competitor_pricing")
 
 PROFIT_BY_MONTH_TIER = (
     f"WITH {STAR} SELECT d.year_month, p.price_tier, count(*) fact_rows, count(DISTINCT f.order_id) orders, "
@@ -487,11 +489,123 @@ LATE_ARRIVAL_REPORT = " UNION ALL ".join(
                      ("payment_settlements", "transaction_date")])
 
 COMPETITOR_POSITION_SUMMARY = (
-    "WITH f AS (" + FACT_COMPETITOR_PRICING.replace("WITH RECURSIVE ", "WITH RECURSIVE ", 1) + ") "
+    "WITH f AS (" + FACT_COMPETITOR_PRICING + ") "
     "SELECT competitor_name, product_category, competitive_position, count(*) offers, count(product_key) matched, "
     f"{_r('avg(price_diff_pct)', 2)} avg_price_diff_pct FROM f GROUP BY ALL")
 
 
+DEMAND_GRID_CTE = (
+    "demand_grid AS (SELECT p.product_id, s.store_id, CAST(d.d AS DATE) forecast_date, p.category, p.product_name, "
+    "s.store_name, s.city store_city, s.region store_region, coalesce(CASE WHEN h.span_days <> 0 THEN "
+    f"{_r('CAST(h.order_rows AS DOUBLE) / h.span_days', 2)} END, 1.5) historical_avg_demand FROM silver_products p "
+    "CROSS JOIN silver_stores s CROSS JOIN (SELECT unnest(generate_series(DATE '2025-01-01', DATE '2025-03-31', "
+    "INTERVAL 1 DAY)) d) d LEFT JOIN demand_history h ON p.product_id = h.product_id AND s.store_id = h.store_id)")
+DEMAND_FORECAST_CTE = (
+    "demand_forecast AS (SELECT *, greatest(0.0, "
+    f"{_r('historical_avg_demand * season_factor * category_boost', 1)}) predicted_demand FROM (SELECT *, "
+    "CASE WHEN forecast_date BETWEEN DATE '2025-02-28' AND DATE '2025-03-29' THEN 1.75 "
+    "WHEN dayofweek(forecast_date) IN (5, 6) THEN 0.75 ELSE 1.0 END::DOUBLE season_factor, "
+    "CASE WHEN category IN ('Food', 'Grocery', 'Personal Care') THEN 1.3 WHEN category IN ('Electronics', 'Fashion') "
+    "THEN 1.1 ELSE 1.0 END::DOUBLE category_boost FROM demand_grid))")
+FORECAST_INTERVAL_CTE = (
+    "forecast_interval AS (SELECT *, greatest(0.0, "
+    f"{_r('predicted_demand - 1.96 * prediction_std', 1)}) lower_bound, "
+    f"{_r('predicted_demand + 1.96 * prediction_std', 1)} upper_bound, 0.95::DOUBLE confidence_level FROM "
+    f"(SELECT *, {_r('0.25 * predicted_demand', 1)} prediction_std FROM demand_forecast))")
+DEMAND_BASE = (f"{SILVER_PRODUCTS_CTE}, {SILVER_STORES_CTE}, {SILVER_ORDERS_CTE}, {DEMAND_HISTORY_CTE}, "
+               f"{DEMAND_GRID_CTE}, {DEMAND_FORECAST_CTE}, {FORECAST_INTERVAL_CTE}")
+DEMAND_GRID = (f"WITH {DEMAND_BASE} SELECT product_id, store_id, forecast_date, category, historical_avg_demand "
+               "FROM demand_grid")
+DEMAND_FORECAST = (f"WITH {DEMAND_BASE} SELECT product_id, store_id, forecast_date, historical_avg_demand, season_factor, "
+                   "category_boost, predicted_demand FROM demand_forecast")
+FORECAST_INTERVAL = (f"WITH {DEMAND_BASE} SELECT product_id, store_id, forecast_date, predicted_demand, prediction_std, "
+                     "lower_bound, upper_bound, confidence_level FROM forecast_interval")
+DEMAND_FORECAST_EXPORT = (
+    f"WITH {DEMAND_BASE} SELECT product_id, product_name, category, store_id, store_name, store_city, store_region, "
+    "forecast_date, historical_avg_demand, season_factor, category_boost, predicted_demand, prediction_std, lower_bound, "
+    f"upper_bound, confidence_level, {NOW_TZ} forecast_generated_at, CAST(year(forecast_date) AS INTEGER) AS year, "
+    "CAST(month(forecast_date) AS INTEGER) AS month FROM forecast_interval")
+
+CUSTOMER_SEGMENTATION_EXPORT = (
+    f"WITH {RFM_BASE} SELECT customer_id, customer_name, email, city, region, customer_since, last_order_date, total_orders, "
+    "total_spend, avg_order_value, recency_days, CAST(recency_score AS INTEGER) recency_score, "
+    "CAST(frequency_score AS INTEGER) frequency_score, CAST(monetary_score AS INTEGER) monetary_score, "
+    f"CAST(rfm_total AS INTEGER) rfm_total, segment, CAST(trunc({_YEARLY}) AS INTEGER) predicted_annual_orders, "
+    f"{_r('coalesce(CAST(avg_order_value AS DOUBLE), 150.0) * (' + _YEARLY + ')', 2)} clv_12_months, "
+    f"CAST({_CHURN} AS DOUBLE) churn_probability, DATE '2025-01-01' scoring_date, {NOW_TZ} _scored_at FROM rfm_segments")
+
+_SNAPSHOT_KEYS = [("customers", "customer_id"), ("products", "product_id"), ("stores", "store_id"),
+                  ("sales_orders", "order_id"), ("payment_transactions", "payment_id"),
+                  ("shipping_details", "shipping_id"), ("inventory_movements", "movement_id"),
+                  ("product_reviews", "review_id")]
+BRONZE_DATABASE_SNAPSHOT = " UNION ALL ".join(
+    f"SELECT '{t}' table_name, count(*) row_count, count(*) FILTER (WHERE {k} IS NULL) null_id_rows FROM {t}"
+    for t, k in _SNAPSHOT_KEYS)
+
+_FEED_KEYS = {"ad_spend": ["date", "campaign_name", "platform", "country"], "competitor_pricing": ["scrape_id"],
+              "exchange_rates": ["date", "base_currency", "target_currency", "source"],
+              "payment_settlements": ["gateway_transaction_id"]}
+FEED_REPEAT_REPORT = (
+    f"WITH RECURSIVE {AD_CTES}, {CP_CTES}, {FX_CTES}, {PS_CTES} " + " UNION ALL ".join(
+        f"SELECT '{f}' feed, (SELECT count(*) FROM {f}) rows, (SELECT count(_rescued_data) FROM {f}) malformed, "
+        f"(SELECT count(*) FROM {f}_prep) - (SELECT count(*) FROM {f}_kept) repeats_dropped, "
+        f"(SELECT count(*) FROM {f}_kept) - (SELECT count(*) FROM (SELECT DISTINCT {', '.join(k)} FROM {f}_kept)) repeats_kept"
+        for f, k in _FEED_KEYS.items()))
+
+_ALL_SILVER = (f"{SILVER_AD_CTE}, {SILVER_CP_CTE}, {SILVER_FX_CTE}, {SILVER_PS_CTE}, {STAR}, {SILVER_MOVEMENTS_CTE}, "
+               f"{SILVER_REVIEWS_CTE}, {FACT_AD_CTE}, {FACT_CP_CTE}")
+_SOURCES = [t for t, _ in _SNAPSHOT_KEYS] + list(_FEED_KEYS)
+_GOLD = ["dim_date", "dim_customers", "dim_products", "dim_stores", "dim_payment_method", "fact_sales", "fact_ad_spend",
+         "fact_competitor_pricing"]
+_MINIMUMS = {"customers": 9000, "products": 30, "stores": 40, "sales_orders": 1000000, "payment_transactions": 1000000,
+             "shipping_details": 1000000, "inventory_movements": 400000, "product_reviews": 80000}
+_MIN_ROWS = ([f"('bronze_{t}', {_MINIMUMS.get(t, 0)})" for t in _MINIMUMS] +
+             [f"('silver_{t}', {n})" for t, n in _MINIMUMS.items()] +
+             ["('bronze_ad_spend', 30000)", "('silver_ad_spend', 25000)", "('bronze_competitor_pricing', 40000)",
+              "('silver_competitor_pricing', 4000)", "('bronze_exchange_rates', 4000)", "('silver_exchange_rates', 3500)",
+              "('bronze_payment_settlements', 80000)", "('silver_payment_settlements', 75000)", "('dim_date', 2000)",
+              "('dim_customers', 9000)", "('dim_products', 30)", "('dim_stores', 40)", "('dim_payment_method', 5)",
+              "('fact_sales', 1000000)", "('fact_ad_spend', 25000)", "('fact_competitor_pricing', 4000)"])
+COUNTS_CTE = "counts AS (" + " UNION ALL ".join(
+    [f"SELECT 'bronze' layer, 'bronze_{t}' table_name, count(*) row_count FROM {t}" for t in _SOURCES] +
+    [f"SELECT 'silver', 'silver_{t}', count(*) FROM silver_{t}" for t in _SOURCES] +
+    [f"SELECT 'gold', '{t}', count(*) FROM {t}" for t in _GOLD]) + ")"
+ROW_COUNT_CTE = (
+    "mins(table_name, expected_min) AS (VALUES " + ", ".join(_MIN_ROWS) + "), "
+    "row_count_report AS (SELECT c.layer, c.table_name, c.row_count, CAST(m.expected_min AS BIGINT) expected_min, "
+    f"{_r('c.row_count * 100.0 / m.expected_min', 1)} pct_of_expected, CASE WHEN c.row_count = 0 THEN 'ALERT' "
+    "WHEN c.row_count * 2 < m.expected_min THEN 'ALERT' WHEN c.row_count < m.expected_min THEN 'WARNING' ELSE 'PASS' END "
+    "status FROM counts c JOIN mins m USING (table_name))")
+FILTER_RATE_CTE = (
+    "filter_rate_report AS (SELECT source, bronze_rows, silver_rows, bronze_rows - silver_rows rows_filtered, "
+    f"CASE WHEN bronze_rows <> 0 THEN {_r('(bronze_rows - silver_rows) * 100.0 / bronze_rows', 1)} END filter_pct, "
+    "CASE WHEN bronze_rows = 0 THEN 'ALERT' WHEN (bronze_rows - silver_rows) * 100.0 / bronze_rows > 50 THEN 'ALERT' "
+    "WHEN (bronze_rows - silver_rows) * 100.0 / bronze_rows > 20 THEN 'WARNING' ELSE 'NORMAL' END status FROM "
+    "(SELECT substr(b.table_name, 8) source, b.row_count bronze_rows, s.row_count silver_rows FROM counts b "
+    "JOIN counts s ON substr(b.table_name, 8) = substr(s.table_name, 8) AND b.layer = 'bronze' AND s.layer = 'silver'))")
+FRESHNESS_CTE = "freshness_report AS (" + FRESHNESS_REPORT.replace("WITH a AS", "SELECT * FROM (WITH a AS") + "))"
+HEALTH_ISSUES_CTE = (
+    "health_issues AS (SELECT 'CRITICAL' severity, 'empty' \"check\", table_name, 0.0 value FROM row_count_report "
+    "WHERE row_count = 0 UNION ALL SELECT 'CRITICAL', 'low_row_count', table_name, row_count FROM row_count_report "
+    "WHERE row_count > 0 AND row_count * 2 < expected_min UNION ALL SELECT 'CRITICAL', 'stale', table_name, hours_since "
+    "FROM freshness_report WHERE last_arrival IS NULL OR hours_since > 48 UNION ALL SELECT 'CRITICAL', "
+    "'excessive_filtering', source, filter_pct FROM filter_rate_report WHERE filter_pct > 50 UNION ALL "
+    "SELECT 'WARNING', 'stale', table_name, hours_since FROM freshness_report WHERE hours_since > 24 AND hours_since <= 48)")
+HEALTH_BASE = f"{_ALL_SILVER}, {COUNTS_CTE}, {ROW_COUNT_CTE}, {FILTER_RATE_CTE}, {FRESHNESS_CTE}, {HEALTH_ISSUES_CTE}"
+ROW_COUNT_REPORT = (f"WITH RECURSIVE {HEALTH_BASE} SELECT * FROM row_count_report ORDER BY CASE WHEN row_count = 0 THEN 0 "
+                    "WHEN row_count * 2 < expected_min THEN 1 ELSE 2 END, pct_of_expected, table_name")
+FILTER_RATE_REPORT = f"WITH RECURSIVE {HEALTH_BASE} SELECT * FROM filter_rate_report ORDER BY filter_pct DESC NULLS LAST, source"
+HEALTH_ISSUES = f"WITH RECURSIVE {HEALTH_BASE} SELECT * FROM health_issues"
+HEALTH_VERDICT = (
+    f"WITH RECURSIVE {HEALTH_BASE} SELECT CASE WHEN count(*) FILTER (WHERE severity = 'CRITICAL') > 0 THEN 'FAIL' "
+    f"ELSE 'PASS' END status, {NOW_TZ} checked_at, count(*) FILTER (WHERE severity = 'CRITICAL') critical_count, "
+    "count(*) FILTER (WHERE severity = 'WARNING') warning_count, "
+    "coalesce(list_sort(list(\"check\" || ':' || table_name) FILTER (WHERE severity = 'CRITICAL')), []) critical_issues, "
+    "coalesce(list_sort(list(\"check\" || ':' || table_name) FILTER (WHERE severity = 'WARNING')), []) warnings "
+    "FROM health_issues")
+DAILY_REFRESH = HEALTH_VERDICT
+
+
 def _exact(name: str) -> str:
     return globals()[name.upper()]
 
@@ -507,4 +621,6 @@ REFERENCE_SQL = {name: _exact(name) for name in [
     "carrier_delivery_performance", "stock_balance", "product_rating_summary", "sample_orders", "return_candidates",
     "expected_settlements", "invoice_totals", "shipment_milestones", "settlement_reconciliation", "ad_kpis",
     "ad_seasonality", "competitor_discount", "inverse_rates", "ad_platform_monthly", "freshness_report",
-    "late_arrival_report", "competitor_position_summary"]}
+    "late_arrival_report", "competitor_position_summary", "demand_grid", "demand_forecast", "forecast_interval",
+    "demand_forecast_export", "customer_segmentation_export", "bronze_database_snapshot", "feed_repeat_report",
+    "row_count_report", "filter_rate_report", "health_issues", "health_verdict", "daily_refresh"]}

@@ -14,7 +14,6 @@ and ``_checkpoints/<stream>``.
 from __future__ import annotations
 
 import datetime as _dt
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 from typing import Callable
@@ -25,6 +24,7 @@ from pyspark.sql import functions as F
 from qafila.operators import health
 from qafila.operators.cleaners import FEEDS, SILVER_TS, SNAPSHOTS, clean_snapshot, feed_id_rule, id_rule
 from qafila.operators.quality import METRIC_COLUMNS, enforce, observe_rules, observed_counts
+from qafila.plans.parallel import collect_small, in_parallel
 from qafila.plans.model import DIMENSIONS, FACTS, FEED_TABLES, SNAPSHOT_TABLES, RetailModel
 from qafila.session import prepare, resolve_now, shared_dir
 from qafila.sources.feeds import stamp_bronze as stamp_feed
@@ -65,20 +65,6 @@ def _union(frames) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-#: Independent table writes of one stage submitted at once; each is its own Spark job, so
-#: small tables do not leave the cluster idle while one large table finishes.
-PARALLEL_WRITES = 8
-
-
-def _in_parallel(tasks, workers: int = PARALLEL_WRITES):
-    """Run the zero-argument callables concurrently; results in order, first error re-raised."""
-    if workers <= 1:
-        return [t() for t in tasks]
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        futures = [pool.submit(t) for t in tasks]
-        return [f.result() for f in futures]
-
-
 def _flatten(parts):
     return [row for part in parts for row in part]
 
@@ -92,7 +78,7 @@ def run_bronze(spark: SparkSession, source: Callable[[str], DataFrame], layout:
         observed.write.mode("overwrite").parquet(layout.table("bronze", f"bronze_{name}"))
         return observed_counts(obs, [rule], "bronze", f"bronze_{name}")
 
-    return _flatten(_in_parallel([lambda n=n: load(n) for n in SNAPSHOT_TABLES + FEED_TABLES]))
+    return _flatten(in_parallel([lambda n=n: load(n) for n in SNAPSHOT_TABLES + FEED_TABLES]))
 
 
 def _clean_snapshot_table(spark: SparkSession, layout: RunLayout, now: _dt.datetime, name: str):
@@ -126,7 +112,7 @@ def _replay_feed(spark: SparkSession, layout: RunLayout, now: _dt.datetime, name
 def run_silver(spark: SparkSession, layout: RunLayout, now: _dt.datetime):
     tasks = [lambda n=n: _clean_snapshot_table(spark, layout, now, n) for n in SNAPSHOT_TABLES]
     tasks += [lambda n=n: _replay_feed(spark, layout, now, n) for n in FEED_TABLES]
-    return _flatten(_in_parallel(tasks))
+    return _flatten(in_parallel(tasks))
 
 
 def _gold_model(spark: SparkSession, layout: RunLayout, now: _dt.datetime) -> RetailModel:
@@ -144,11 +130,11 @@ def _write_gold(model: RetailModel, layout: RunLayout, name: str):
 def run_gold(spark: SparkSession, layout: RunLayout, now: _dt.datetime):
     """Dimensions first, then facts over the dimensions as written."""
     model = _gold_model(spark, layout, now)
-    rows = _flatten(_in_parallel([lambda n=n: _write_gold(model, layout, n) for n in DIMENSIONS]))
+    rows = _flatten(in_parallel([lambda n=n: _write_gold(model, layout, n) for n in DIMENSIONS]))
     written = _gold_model(spark, layout, now)
     for dim in DIMENSIONS:
         written.__dict__[dim] = spark.read.parquet(layout.table("gold", dim))
-    rows += _flatten(_in_parallel([lambda n=n: _write_gold(written, layout, n) for n in FACTS]))
+    rows += _flatten(in_parallel([lambda n=n: _write_gold(written, layout, n) for n in FACTS]))
     return rows
 
 
@@ -166,9 +152,9 @@ def run_monitor(spark: SparkSession, layout: RunLayout, now: _dt.datetime) -> Da
     tables = [("bronze", f"bronze_{n}") for n in SNAPSHOT_TABLES + FEED_TABLES]
     tables += [("silver", f"silver_{n}") for n in SNAPSHOT_TABLES + FEED_TABLES]
     tables += [("gold", n) for n in DIMENSIONS + FACTS]
-    counts = _union([health.table_count(_read_layer(spark, layout, layer, t), layer, t) for layer, t in tables])
-    # 32 rows of counts: materialise once so every report reuses them instead of recounting
-    counts = spark.createDataFrame(counts.collect(), counts.schema)
+    # one small count job per table, run side by side; every report reuses the 32 numbers
+    counts = collect_small([health.table_count(_read_layer(spark, layout, layer, t), layer, t)
+                            for layer, t in tables])
     freshness = health.freshness_report(arrivals, now)
     row_counts = health.row_count_report(counts)
     b = counts.where(F.col("layer") == "bronze").select(
@@ -180,7 +166,7 @@ def run_monitor(spark: SparkSession, layout: RunLayout, now: _dt.datetime) -> Da
     failures = health.rule_failure_report(metrics, now)
     reports = (("freshness_report", freshness), ("row_count_report", row_counts),
                ("filter_rate_report", filter_rates), ("rule_failure_report", failures))
-    _in_parallel([lambda n=n, df=df: df.write.mode("overwrite").parquet(layout.report(n)) for n, df in reports])
+    in_parallel([lambda n=n, df=df: df.write.mode("overwrite").parquet(layout.report(n)) for n, df in reports])
     issues = health.health_issues(spark.read.parquet(layout.report("freshness_report")),
                                   spark.read.parquet(layout.report("row_count_report")),
                                   spark.read.parquet(layout.report("filter_rate_report")))
