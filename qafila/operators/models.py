@@ -24,7 +24,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from qafila.functions import utc_date
+from qafila.functions import md5_prefix_below, utc_date
 
 CHURN_FEATURES = ["recency_days", "tenure_days", "total_orders", "total_spend", "avg_order_value",
                   "orders_last_90d", "spend_last_90d"]
@@ -66,11 +66,13 @@ def churn_labels(customers: DataFrame, orders: DataFrame, cutoff, horizon_days:
 
 
 def churn_model(customers: DataFrame, orders: DataFrame, as_of, horizon_days: int = 180,
-                reg_param: float = 0.01, work_dir: str | None = None) -> DataFrame:
+                reg_param: float = 0.01, work_dir: str | None = None, holdout: float = 0.2) -> DataFrame:
     """Train on history before ``as_of - horizon`` labelled by the horizon; score every customer at ``as_of``.
 
     Output per customer: churn_probability, churn_predicted (probability >= 0.5),
-    churned_in_training (the training label) and the model's training AUC.
+    churned_in_training (the training-window label), training_auc and
+    holdout_auc. The holdout is a repeatable md5 split of customers
+    (``holdout`` of them) that the fit never sees.
 
     The per-customer feature tables are written to ``work_dir`` (default: a
     fresh folder under the checkpoint directory) and the model is fitted and
@@ -95,9 +97,14 @@ def churn_model(customers: DataFrame, orders: DataFrame, as_of, horizon_days: in
         VectorAssembler(inputCols=CHURN_FEATURES, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="churned", regParam=reg_param, maxIter=50)])
-    fitted = pipeline.fit(train_ml)
-    auc = bucketed_auc(fitted.transform(train_ml).select(vector_to_array("probability")[1].alias("score"),
-                                                         F.col("churned").alias("label")))
+    held = md5_prefix_below("customer_id", holdout)
+    fitted = pipeline.fit(train_ml.where(~held))
+
+    def auc_of(df):
+        return bucketed_auc(fitted.transform(df).select(vector_to_array("probability")[1].alias("score"),
+                                                        F.col("churned").alias("label")))
+
+    auc, holdout_auc = auc_of(train_ml.where(~held)), auc_of(train_ml.where(held))
     prob = vector_to_array("probability")[1]
     (fitted.transform(ml.read.parquet(f"{work}/score"))
      .select("customer_id", F.round(prob, 6).alias("churn_probability"))
@@ -107,7 +114,8 @@ def churn_model(customers: DataFrame, orders: DataFrame, as_of, horizon_days: in
     return (spark.read.parquet(f"{work}/scored")
             .withColumn("churn_predicted", (F.col("churn_probability") >= 0.5).cast("int"))
             .join(labels, "customer_id", "left")
-            .withColumn("training_auc", F.lit(round(float(auc), 6))))
+            .withColumn("training_auc", F.lit(round(float(auc), 6)))
+            .withColumn("holdout_auc", F.lit(round(float(holdout_auc), 6))))
 
 
 def bucketed_auc(scored: DataFrame, buckets: int = 10_000) -> float:

@@ -25,3 +25,4 @@ def test_churn_model_scores_every_customer(spark):
     assert len(rows) == tables.silver_customers(spark, folder).count()
     assert all(0.0 <= r["churn_probability"] <= 1.0 for r in rows)
     assert rows[0]["training_auc"] > 0.6
+    assert rows[0]["holdout_auc"] > 0.6
