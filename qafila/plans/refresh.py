@@ -7,8 +7,10 @@ so validating a table never scans it a second time. Streaming silver tables
 are replayed from all of bronze on a fresh checkpoint.
 
 Layout under the run folder: ``bronze/<table>``, ``silver/<table>``,
-``gold/<table>``, ``reports/<report>``, ``_metrics/rule_metrics`` (append-only)
-and ``_checkpoints/<stream>``.
+``gold/<table>``, ``reports/<report>`` and ``_metrics/rule_metrics``
+(append-only). Stream replays run in a fresh staging folder under the
+checkpoint directory (checkpoint, per-batch output, state and metrics); the
+replayed rows then replace the silver table like every other table.
 """
 
 from __future__ import annotations
@@ -24,8 +26,8 @@ from pyspark.sql import functions as F
 from qafila.operators import health
 from qafila.operators.cleaners import FEEDS, SILVER_TS, SNAPSHOTS, clean_snapshot, feed_id_rule, id_rule
 from qafila.operators.quality import METRIC_COLUMNS, enforce, observe_rules, observed_counts
-from qafila.plans.parallel import collect_small, in_parallel
 from qafila.plans.model import DIMENSIONS, FACTS, FEED_TABLES, SNAPSHOT_TABLES, RetailModel
+from qafila.plans.parallel import collect_small, in_parallel
 from qafila.session import prepare, resolve_now, shared_dir
 from qafila.sources.feeds import stamp_bronze as stamp_feed
 from qafila.sources.snapshots import read_exported, stamp_bronze
@@ -43,9 +45,6 @@ class RunLayout:
     def metrics(self) -> str:
         return f"{self.root}/_metrics/rule_metrics"
 
-    def checkpoint(self, name: str) -> str:
-        return f"{self.root}/_checkpoints/{name}"
-
     def report(self, name: str) -> str:
         return f"{self.root}/reports/{name}"
 
@@ -91,14 +90,14 @@ def _clean_snapshot_table(spark: SparkSession, layout: RunLayout, now: _dt.datet
 
 
 def _replay_feed(spark: SparkSession, layout: RunLayout, now: _dt.datetime, name: str):
-    """Replay one feed's silver stream over all of bronze on a fresh checkpoint."""
+    """Replay one feed's silver stream over all of bronze on a fresh checkpoint, then publish it."""
     spec = FEEDS[name]
     bronze = layout.table("bronze", f"bronze_{name}")
-    metrics = layout.table("silver", f"_stream_metrics_{name}")
-    stream_silver_feed(spark, bronze, spec, layout.table("silver", spec.silver), metrics,
-                       shared_dir(spark, f"checkpoint-{spec.silver}"), now,
+    stage = shared_dir(spark, f"replay-{spec.silver}")
+    stream_silver_feed(spark, bronze, spec, f"{stage}/table", f"{stage}/metrics", f"{stage}/checkpoint", now,
                        bronze_schema=spark.read.parquet(bronze).schema)
-    totals = spark.read.parquet(metrics + "/rules").groupBy("rule_name").agg(
+    read_silver_feed(spark, f"{stage}/table").write.mode("overwrite").parquet(layout.table("silver", spec.silver))
+    totals = spark.read.parquet(f"{stage}/metrics/rules").groupBy("rule_name").agg(
         F.sum("total_records").alias("t"), F.sum("failed_records").alias("f")).collect()
     by_rule = {r["rule_name"]: r for r in totals}
     rows = []
@@ -139,10 +138,7 @@ def run_gold(spark: SparkSession, layout: RunLayout, now: _dt.datetime):
 
 
 def _read_silver(spark: SparkSession, layout: RunLayout, name: str) -> DataFrame:
-    path = layout.table("silver", f"silver_{name}")
-    if name in FEEDS:
-        return read_silver_feed(spark, path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(layout.table("silver", f"silver_{name}"))
 
 
 def run_monitor(spark: SparkSession, layout: RunLayout, now: _dt.datetime) -> DataFrame:
@@ -153,7 +149,7 @@ def run_monitor(spark: SparkSession, layout: RunLayout, now: _dt.datetime) -> Da
     tables += [("silver", f"silver_{n}") for n in SNAPSHOT_TABLES + FEED_TABLES]
     tables += [("gold", n) for n in DIMENSIONS + FACTS]
     # one small count job per table, run side by side; every report reuses the 32 numbers
-    counts = collect_small([health.table_count(_read_layer(spark, layout, layer, t), layer, t)
+    counts = collect_small([health.table_count(spark.read.parquet(layout.table(layer, t)), layer, t)
                             for layer, t in tables])
     freshness = health.freshness_report(arrivals, now)
     row_counts = health.row_count_report(counts)
@@ -176,12 +172,6 @@ def run_monitor(spark: SparkSession, layout: RunLayout, now: _dt.datetime) -> Da
     return spark.read.parquet(layout.report("health_verdict"))
 
 
-def _read_layer(spark, layout, layer, table):
-    if layer == "silver" and table.removeprefix("silver_") in FEEDS:
-        return read_silver_feed(spark, layout.table(layer, table))
-    return spark.read.parquet(layout.table(layer, table))
-
-
 def run_daily(spark: SparkSession, source: Callable[[str], DataFrame], root: str, now=None,
               fail_on_critical: bool = False) -> DataFrame:
     """Run every stage into ``root``; return the verdict (and raise on FAIL when asked)."""
