@@ -10,7 +10,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from qafila.functions import first_match, is_fri_sat, md5_prefix_below, ratio, utc_date
+from qafila.functions import first_match, is_fri_sat, ratio, utc_date
+from qafila.operators.sampling import sample_rows
 
 
 def _kpi(num, den, scale=1.0):
@@ -191,6 +192,6 @@ def settlement_reconciliation(settlements: DataFrame, payments: DataFrame, toler
 
 def sample_orders(orders: DataFrame, fraction: float = 0.25) -> DataFrame:
     """Orders whose md5(order_id) prefix falls below the fraction: repeatable and nested."""
-    return (orders.where(md5_prefix_below("order_id", fraction))
+    return (sample_rows(orders, fraction, key="order_id")
             .select("order_id", "customer_id", "store_id", "product_id", "order_date", "order_status",
                     "final_amount"))

@@ -8,7 +8,7 @@ are replayed from all of bronze on a fresh checkpoint.
 
 Layout under the run folder: ``bronze/<table>``, ``silver/<table>``,
 ``gold/<table>``, ``reports/<report>`` and ``_metrics/rule_metrics``
-(append-only). Stream replays run in a fresh staging folder under the
+(one ``run_id=<run>`` folder per run; a rerun replaces its own). Stream replays run in a fresh staging folder under the
 checkpoint directory (checkpoint, per-batch output, state and metrics); the
 replayed rows then replace the silver table like every other table.
 """
@@ -182,7 +182,9 @@ def run_daily(spark: SparkSession, source: Callable[[str], DataFrame], root: str
     rows = run_bronze(spark, source, layout, now)
     rows += run_silver(spark, layout, now)
     rows += run_gold(spark, layout, now)
-    _metrics_frame(spark, rows, run, now).write.mode("append").parquet(layout.metrics)
+    # append-only across runs, idempotent within one: a rerun replaces only its own run's rows
+    (_metrics_frame(spark, rows, run, now).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_id").parquet(layout.metrics))
     verdict = run_monitor(spark, layout, now)
     if fail_on_critical and verdict.first()["status"] == "FAIL":
         raise RunFailed(f"health verdict FAIL for {run}; tables are written under {layout.root}")

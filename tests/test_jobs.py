@@ -18,6 +18,21 @@ def test_daily_refresh_verdict_matches_lazy_monitor(spark, scratch_dir):
     assert written.count() == tables.fact_sales(spark, folder).count()
 
 
+def test_daily_refresh_rerun_replaces_tables(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+    root = os.path.join(scratch_dir, "again")
+    daily_refresh(spark, folder, root=root)
+    first = {t: spark.read.parquet(os.path.join(root, layer, t)).count()
+             for layer, t in (("silver", "silver_ad_spend"), ("silver", "silver_customers"), ("gold", "fact_sales"))}
+    daily_refresh(spark, folder, root=root)
+    again = {t: spark.read.parquet(os.path.join(root, layer, t)).count()
+             for layer, t in (("silver", "silver_ad_spend"), ("silver", "silver_customers"), ("gold", "fact_sales"))}
+    assert first == again
+    metrics = spark.read.parquet(os.path.join(root, "_metrics", "rule_metrics"))
+    assert metrics.select("run_id").distinct().count() == 1
+    assert metrics.groupBy("dataset", "rule_name").count().where("count > 1").count() == 0
+
+
 def test_churn_model_scores_every_customer(spark):
     folder = data_dir("sf0.01")
     scored = analytics.churn_model(spark, folder)
