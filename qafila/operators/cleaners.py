@@ -69,7 +69,8 @@ class FeedSpec:
 
 
 def _email_ok() -> str:
-    return r"email RLIKE '^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\\.[A-Za-z]{2,}$'"
+    # \z, not $: the whole value must match, with no trailing line break let through
+    return r"email RLIKE '^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\\.[A-Za-z]{2,}\\z'"
 
 
 def _customer_rules(now):

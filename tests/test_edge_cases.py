@@ -195,3 +195,13 @@ def test_arrival_marks_with_anchors_from_an_earlier_batch(spark):
                   mark_arrival_repeats(df, ["k"], "t", ["k"], anchors=anchors).where("_kept").collect()), key=repr)
     want = [r for r in _greedy(rows, 3600) if r[1] >= cut]
     assert got == sorted(want, key=repr)
+
+
+def test_email_rule_needs_the_whole_value(spark):
+    from qafila.operators.cleaners import _customer_rules
+    rule = next(r for r in _customer_rules(DEFAULT_NOW) if r.name == "valid_email")
+    # made-up addresses
+    df = spark.createDataFrame([("a.b@x.com",), ("a@b",), ("a@b.com\n",), ("a b@x.com",), (None,), ("x_1+y@m-2.co",)],
+                               "email STRING")
+    got = [r[0] for r in df.select(rule.passes()).collect()]
+    assert got == [True, False, False, False, False, True]
