@@ -9,6 +9,7 @@ so one plan reuses the same definition; nothing runs until an action.
 from __future__ import annotations
 
 import datetime as _dt
+from contextlib import contextmanager
 from functools import cached_property
 from typing import Callable
 
@@ -16,7 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from qafila.operators import dimensions as dims
 from qafila.operators import facts
-from qafila.operators.cleaners import FEEDS, SNAPSHOTS, Cleaned, clean_feed, clean_snapshot
+from pyspark.sql import functions as F
+
+from qafila.operators.cleaners import FEEDS, SILVER_TS, SNAPSHOTS, Cleaned, clean_feed, clean_snapshot
+from qafila.operators.quality import enforce
 from qafila.session import prepare, resolve_now
 from qafila.sources.snapshots import read_exported
 
@@ -37,6 +41,7 @@ class RetailModel:
         self.now: _dt.datetime = resolve_now(now)
         self._cleaned: dict[str, Cleaned] = {}
         self._bronze: dict[str, DataFrame] = {}
+        self._persisted: list[DataFrame] | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, now=None) -> "RetailModel":
@@ -59,8 +64,35 @@ class RetailModel:
                 self._cleaned[name] = clean_feed(self.bronze(name), FEEDS[name], self.now)
             else:
                 raise KeyError(name)
+            if self._persisted is not None:
+                c = self._cleaned[name]
+                checked = c.checked.persist()
+                self._persisted.append(checked)
+                table = enforce(checked, c.rules).withColumn(SILVER_TS, F.lit(self.now).cast("timestamp"))
+                self._cleaned[name] = Cleaned(table, checked, c.rules)
         return self._cleaned[name]
 
+    @contextmanager
+    def cached(self):
+        """Within the block, each cleaned table is computed once and kept (memory, spilling to disk).
+
+        For eager work that reads every table several times -- counts, rule
+        counts and the star schema built on them. The tables are filled up
+        front, one concurrent job each, so later jobs read them instead of
+        racing to compute them. The cache is released on exit, so only
+        results already collected may outlive the block.
+        """
+        from qafila.plans.parallel import in_parallel
+
+        self._persisted = []
+        try:
+            in_parallel([lambda n=n: self.cleaned(n).checked.count() for n in SOURCE_TABLES])
+            yield self
+        finally:
+            for df in self._persisted:
+                df.unpersist()
+            self._persisted = None
+
     def silver(self, name: str) -> DataFrame:
         """The silver table: as written by an earlier stage when given, else cleaned here."""
         if self._silver_source is not None:

@@ -59,12 +59,16 @@ def model_filter_pairs(model: RetailModel, counts: DataFrame | None = None) -> D
 
 
 def rule_metrics(spark: SparkSession, source_dir: str, now=None) -> DataFrame:
-    return model_rule_metrics(RetailModel.from_folder(spark, source_dir, now))
+    m = RetailModel.from_folder(spark, source_dir, now)
+    with m.cached():
+        return model_rule_metrics(m)
 
 
 def rule_failure_report(spark: SparkSession, source_dir: str, now=None) -> DataFrame:
     m = RetailModel.from_folder(spark, source_dir, now)
-    return health.rule_failure_report(model_rule_metrics(m), m.now)
+    with m.cached():
+        metrics = model_rule_metrics(m)
+    return health.rule_failure_report(metrics, m.now)
 
 
 def freshness_report(spark: SparkSession, source_dir: str, now=None) -> DataFrame:
@@ -74,16 +78,21 @@ def freshness_report(spark: SparkSession, source_dir: str, now=None) -> DataFram
 
 def row_count_report(spark: SparkSession, source_dir: str, now=None) -> DataFrame:
     m = RetailModel.from_folder(spark, source_dir, now)
-    return health.row_count_report(model_layer_counts(m))
+    with m.cached():
+        counts = model_layer_counts(m)
+    return health.row_count_report(counts)
 
 
 def filter_rate_report(spark: SparkSession, source_dir: str, now=None) -> DataFrame:
     m = RetailModel.from_folder(spark, source_dir, now)
-    return health.filter_rate_report(model_filter_pairs(m))
+    with m.cached():
+        counts = model_layer_counts(m)
+    return health.filter_rate_report(model_filter_pairs(m, counts))
 
 
 def model_issues(m: RetailModel) -> DataFrame:
-    counts = model_layer_counts(m)
+    with m.cached():
+        counts = model_layer_counts(m)
     return health.health_issues(health.freshness_report(model_arrivals(m), m.now),
                                 health.row_count_report(counts),
                                 health.filter_rate_report(model_filter_pairs(m, counts)))
