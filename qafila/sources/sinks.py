@@ -22,14 +22,20 @@ def add_date_parts(df: DataFrame, date_col: str) -> DataFrame:
     return df.withColumns({"year": F.year(d), "month": F.month(d), "day": F.dayofmonth(d)})
 
 
-def write_by_date(df: DataFrame, path: str, fmt: str, date_col: str | None = None,
-                  parts=("year", "month", "day")) -> None:
-    """Overwrite ``path`` with one folder per date part, one file set per folder.
+def cluster_for_folders(df: DataFrame, parts) -> DataFrame:
+    """Range-partition rows by the folder columns, then by a row hash.
 
-    Rows are clustered by the partition columns first, so each task writes
-    whole folders instead of every task opening a file in every folder.
+    Each task then writes a contiguous run of folders, so folders get few
+    files, and a folder holding a large share of the rows is split over
+    several tasks by the hash instead of landing in one.
     """
+    spread = F.xxhash64(*[F.col(c) for c in df.columns])
+    return df.repartitionByRange(*[F.col(p) for p in parts], spread)
+
+
+def write_by_date(df: DataFrame, path: str, fmt: str, date_col: str | None = None,
+                  parts=("year", "month", "day")) -> None:
+    """Overwrite ``path`` with one folder per date part."""
     if date_col is not None:
         df = add_date_parts(df, date_col)
-    df = df.repartition(*[F.col(p) for p in parts])
-    refresh(df, path, fmt, partition_by=parts)
+    refresh(cluster_for_folders(df, parts), path, fmt, partition_by=parts)
