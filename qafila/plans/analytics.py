@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from qafila.operators import commerce, customers, demand, reports
+from qafila.operators import commerce, customers, demand, models, reports
 from qafila.plans.model import RetailModel
 
 
@@ -96,7 +97,6 @@ def demand_forecast_table(spark: SparkSession, source_dir: str, now=None, start=
                           days: int = demand.DEFAULT_DAYS, peak=demand.PEAK, cv: float = 0.25,
                           z: float = 1.96) -> DataFrame:
     """The forecast grid with product and store attributes, factors and intervals, as published."""
-    from pyspark.sql import functions as F
     m = _model(spark, source_dir, now)
     stores = m.silver("stores").select("store_id", "store_name", F.col("city").alias("store_city"),
                                        F.col("region").alias("store_region"))
@@ -207,7 +207,6 @@ def orphan_key_report(spark: SparkSession, source_dir: str, now=None) -> DataFra
 def churn_model(spark: SparkSession, source_dir: str, as_of=customers.DEFAULT_AS_OF,
                 horizon_days: int = 180) -> DataFrame:
     """Logistic-regression churn scores for every customer."""
-    from qafila.operators import models
     m = _model(spark, source_dir)
     return models.churn_model(m.silver("customers"), m.silver("sales_orders"), as_of, horizon_days)
 
@@ -215,5 +214,4 @@ def churn_model(spark: SparkSession, source_dir: str, as_of=customers.DEFAULT_AS
 def demand_model(spark: SparkSession, source_dir: str, start=demand.DEFAULT_START,
                  days: int = demand.DEFAULT_DAYS) -> DataFrame:
     """Per product and store: a fitted daily trend forecast over the horizon with intervals."""
-    from qafila.operators import models
     return models.demand_model(_model(spark, source_dir).silver("sales_orders"), start, days)

@@ -92,10 +92,5 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for the few local file-system checks tests make."""
-    return path[5:] if path.startswith("file:") else path
-
-
 __all__ = ["DEFAULT_NOW", "JOB_CONF", "build_session", "prepare", "resolve_now",
-           "checkpoint_root", "shared_dir", "local_path"]
+           "checkpoint_root", "shared_dir"]
