@@ -175,3 +175,24 @@ def dim_payment_method(payments: DataFrame, now: _dt.datetime, types: dict = PAY
 
 
 DIM_PAYMENT_RULES = [warn("payment_method_key_not_null", "payment_method_key IS NOT NULL")]
+
+
+#: Natural id of the member that stands for "no match" when unknown members are wanted.
+UNKNOWN_ID = "-1"
+
+
+def with_unknown_member(dim: DataFrame, key_col: str, id_col: str, labels: dict | None = None) -> DataFrame:
+    """The dimension plus one "Unknown" member: id ``-1``, key md5('-1'), given labels, NULLs elsewhere."""
+    spark = dim.sparkSession
+    values = {id_col: UNKNOWN_ID, **(labels or {})}
+    row = spark.range(1).select(*[
+        (F.md5(F.lit(UNKNOWN_ID)) if f.name == key_col else
+         F.lit(values[f.name]) if f.name in values else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in dim.schema.fields])
+    return dim.unionByName(row)
+
+
+def fill_unknown_keys(fact: DataFrame, key_cols) -> DataFrame:
+    """Point NULL dimension keys of a fact at the Unknown member instead."""
+    unknown = F.md5(F.lit(UNKNOWN_ID))
+    return fact.withColumns({k: F.coalesce(F.col(k), unknown) for k in key_cols})

@@ -205,3 +205,32 @@ def test_email_rule_needs_the_whole_value(spark):
                                "email STRING")
     got = [r[0] for r in df.select(rule.passes()).collect()]
     assert got == [True, False, False, False, False, True]
+
+
+def test_fact_options_one_row_per_order_and_unknown_members(spark):
+    orders = spark.createDataFrame(
+        [("1", "nobody", "p1", "s1", 1, "delivered", Decimal("10"), Decimal("0"), Decimal("10"), Decimal("1"),
+          Decimal("11"), ts(2024, 5, 1))],
+        "order_id STRING, customer_id STRING, product_id STRING, store_id STRING, quantity INT, order_status STRING, "
+        "unit_price DECIMAL(18,2), discount_amount DECIMAL(18,2), total_amount DECIMAL(18,2), vat_amount DECIMAL(18,2), "
+        "final_amount DECIMAL(18,2), order_date TIMESTAMP")
+    pays = spark.createDataFrame([("1", "a", "visa", "paid", "settled", Decimal("1"), ts(2024, 5, 1)),
+                                  ("1", "b", "mada", "paid", "settled", Decimal("2"), ts(2024, 5, 2))],
+                                 "order_id STRING, payment_id STRING, payment_method STRING, payment_status STRING, "
+                                 "settlement_status STRING, gateway_fee DECIMAL(18,2), transaction_date TIMESTAMP")
+    ship = spark.createDataFrame([("1", "x", "c1", "delivered", Decimal("3"), 1, ts(2024, 5, 2), ts(2024, 5, 3)),
+                                  ("1", "y", "c2", "delivered", Decimal("4"), 2, ts(2024, 5, 3), ts(2024, 5, 5))],
+                                 "order_id STRING, shipping_id STRING, carrier STRING, shipping_status STRING, "
+                                 "shipping_cost DECIMAL(18,2), delivery_days INT, shipped_date TIMESTAMP, "
+                                 "actual_delivery TIMESTAMP")
+    cust = spark.createDataFrame([("c", "kc")], "customer_id STRING, customer_key STRING")
+    prod = spark.createDataFrame([("p1", "kp", Decimal("5"))], "product_id STRING, product_key STRING, "
+                                                               "cost_price DECIMAL(18,2)")
+    stores = spark.createDataFrame([("s1", "ks")], "store_id STRING, store_key STRING")
+    every = facts.fact_sales(orders, pays, ship, cust, prod, stores, DEFAULT_NOW)
+    assert every.count() == 4
+    one = facts.fact_sales(orders, pays, ship, cust, prod, stores, DEFAULT_NOW, one_row_per_order=True).collect()
+    assert len(one) == 1 and one[0]["payment_method"] == "mada" and one[0]["carrier"] == "c2"
+    filled = dimensions.fill_unknown_keys(every, ["customer_key"]).select("customer_key").distinct().collect()
+    dim = dimensions.with_unknown_member(cust, "customer_key", "customer_id")
+    assert {r[0] for r in filled} <= {r["customer_key"] for r in dim.collect()}
