@@ -32,14 +32,25 @@ from qafila.operators.quality import enforce, rule_counts
 from qafila.sources.feeds import read_landed, stamp_bronze
 
 
+AVAILABLE_NOW = {"availableNow": True}
+
+
 def ingest_feed(spark: SparkSession, landing_path: str, spec: FeedSpec, bronze_path: str, checkpoint: str,
-                now: _dt.datetime, fmt: str | None = None, max_files_per_trigger: int | None = None):
-    """Append newly landed files of one feed to its bronze table, then stop."""
+                now: _dt.datetime, fmt: str | None = None, max_files_per_trigger: int | None = None,
+                trigger: dict | None = None):
+    """Append newly landed files of one feed to its bronze table.
+
+    By default processes what has arrived and stops (waiting for it); pass a
+    ``trigger`` such as ``{"processingTime": "5 minutes"}`` to keep running,
+    in which case the started query is returned without waiting.
+    """
     stream = read_landed(spark, landing_path, fmt or spec.fmt, spec.ddl, stream=True,
                          partitions=_partitions(spec), max_files_per_trigger=max_files_per_trigger)
     query = (stamp_bronze(stream, now).writeStream.format("parquet").option("path", bronze_path)
-             .option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start())
-    query.awaitTermination()
+             .option("checkpointLocation", checkpoint).outputMode("append")
+             .trigger(**(trigger or AVAILABLE_NOW)).start())
+    if trigger is None:
+        query.awaitTermination()
     return query
 
 
@@ -69,8 +80,13 @@ def _previous_state(spark: SparkSession, state_path: str, batch_id: int, schema)
 
 def start_silver_feed(spark: SparkSession, bronze_path: str, spec: FeedSpec, silver_path: str,
                       metrics_path: str, checkpoint: str, now: _dt.datetime, bronze_schema=None,
-                      max_files_per_trigger: int | None = None, within_seconds: int = 3600):
-    """Start the silver stream of one feed (``availableNow``); returns the running query."""
+                      max_files_per_trigger: int | None = None, within_seconds: int = 3600,
+                      trigger: dict | None = None):
+    """Start the silver stream of one feed; returns the running query.
+
+    The default trigger processes what has arrived and stops; pass e.g.
+    ``{"processingTime": "5 minutes"}`` to keep it running.
+    """
     schema = bronze_schema if bronze_schema is not None else spark.read.parquet(bronze_path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -110,7 +126,7 @@ def start_silver_feed(spark: SparkSession, bronze_path: str, spec: FeedSpec, sil
             marked.unpersist()
 
     return (prepared.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+            .trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
 def stream_silver_feed(spark: SparkSession, bronze_path: str, spec: FeedSpec, silver_path: str,
