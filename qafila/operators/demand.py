@@ -39,24 +39,23 @@ def demand_grid(products: DataFrame, stores: DataFrame, history: DataFrame, star
 
     The grid is by definition the product of the product catalogue, the store
     list and the horizon -- reference tables of fixed size, so its size is
-    bounded whatever the order volume. Store-days (stores x horizon, small and
-    fixed) are generated with ``explode`` and broadcast; the product list is
-    streamed across all cores; the history joins on the composite key.
+    bounded whatever the order volume. Pairs come from the streamed product
+    list crossed with the broadcast store list (fixed size); each pair takes
+    its history in one join, and only then is it expanded into its days with
+    ``explode``, so the join sees pairs, not pair-days.
     """
-    first = F.lit(start).cast("date")
-    store_days = stores.select(
-        "store_id", *store_cols,
-        F.explode(F.sequence(first, F.date_add(first, int(days) - 1))).alias("forecast_date"))
     # The product list is small, so adaptive execution would leave it in one partition and one
     # task would emit the whole grid; spread it over the cluster's cores before crossing.
     spread = products.sparkSession.sparkContext.defaultParallelism
-    grid = (products.select("product_id", *product_cols).repartition(spread, "product_id")
-            .crossJoin(F.broadcast(store_days)))
+    pairs = (products.select("product_id", *product_cols).repartition(spread, "product_id")
+             .crossJoin(F.broadcast(stores.select("store_id", *store_cols))))
     hist = history.select("product_id", "store_id", F.col("avg_daily_demand").alias("_hist"))
-    return (grid.join(hist, ["product_id", "store_id"], "left")
-            .withColumn("historical_avg_demand",
-                        F.coalesce(F.col("_hist"), F.lit(float(default_demand))).cast("double"))
-            .drop("_hist"))
+    pairs = (pairs.join(hist, ["product_id", "store_id"], "left")
+             .withColumn("historical_avg_demand",
+                         F.coalesce(F.col("_hist"), F.lit(float(default_demand))).cast("double"))
+             .drop("_hist"))
+    first = F.lit(start).cast("date")
+    return pairs.withColumn("forecast_date", F.explode(F.sequence(first, F.date_add(first, int(days) - 1))))
 
 
 def season_expr(date_col="forecast_date", peak=PEAK):
