@@ -76,6 +76,15 @@ def row_count_report(counts: DataFrame, minimums: dict = EXPECTED_MINIMUMS) -> D
             .orderBy("_rank", "pct_of_expected", "table_name").drop("_rank"))
 
 
+def bronze_silver_pairs(counts: DataFrame) -> DataFrame:
+    """(source, bronze_rows, silver_rows) from layer counts named ``bronze_<source>`` and ``silver_<source>``."""
+    b = counts.where(F.col("layer") == "bronze").select(
+        F.regexp_replace("table_name", "^bronze_", "").alias("source"), F.col("row_count").alias("bronze_rows"))
+    s = counts.where(F.col("layer") == "silver").select(
+        F.regexp_replace("table_name", "^silver_", "").alias("source"), F.col("row_count").alias("silver_rows"))
+    return b.join(s, "source")
+
+
 def filter_rate_report(pairs: DataFrame, warn_pct=LOSS_WARN_PCT, alert_pct=LOSS_ALERT_PCT) -> DataFrame:
     """``pairs``: (source, bronze_rows, silver_rows). Share of rows lost from bronze to silver."""
     b, s = F.col("bronze_rows"), F.col("silver_rows")

@@ -36,9 +36,11 @@ class RetailModel:
     """Lazily built bronze, silver and gold DataFrames over one set of sources."""
 
     def __init__(self, source: Callable[[str], DataFrame], now=None,
-                 silver_source: Callable[[str], DataFrame] | None = None):
+                 silver_source: Callable[[str], DataFrame] | None = None,
+                 dimension_source: Callable[[str], DataFrame] | None = None):
         self._source = source
         self._silver_source = silver_source
+        self._dimension_source = dimension_source
         self.now: _dt.datetime = resolve_now(now)
         self._cleaned: dict[str, Cleaned] = {}
         self._bronze: dict[str, DataFrame] = {}
@@ -99,25 +101,32 @@ class RetailModel:
         return self.cleaned(name).table
 
     # ------------------------------------------------------------ dimensions
+    def _dimension(self, name: str, build):
+        """A dimension as already written (when a dimension source is given), else built here."""
+        if self._dimension_source is not None:
+            return self._dimension_source(name)
+        return build()
+
     @cached_property
     def dim_date(self) -> DataFrame:
-        return dims.dim_date(self.silver("sales_orders"), self.now)
+        return self._dimension("dim_date", lambda: dims.dim_date(self.silver("sales_orders"), self.now))
 
     @cached_property
     def dim_customers(self) -> DataFrame:
-        return dims.dim_customers(self.silver("customers"), self.now)
+        return self._dimension("dim_customers", lambda: dims.dim_customers(self.silver("customers"), self.now))
 
     @cached_property
     def dim_products(self) -> DataFrame:
-        return dims.dim_products(self.silver("products"), self.now)
+        return self._dimension("dim_products", lambda: dims.dim_products(self.silver("products"), self.now))
 
     @cached_property
     def dim_stores(self) -> DataFrame:
-        return dims.dim_stores(self.silver("stores"), self.now)
+        return self._dimension("dim_stores", lambda: dims.dim_stores(self.silver("stores"), self.now))
 
     @cached_property
     def dim_payment_method(self) -> DataFrame:
-        return dims.dim_payment_method(self.silver("payment_transactions"), self.now)
+        return self._dimension("dim_payment_method",
+                               lambda: dims.dim_payment_method(self.silver("payment_transactions"), self.now))
 
     # ------------------------------------------------------------ facts
     @cached_property

@@ -50,12 +50,7 @@ def model_arrivals(model: RetailModel) -> DataFrame:
 
 def model_filter_pairs(model: RetailModel, counts: DataFrame | None = None) -> DataFrame:
     """Per source: bronze rows and silver rows, from the layer counts."""
-    counts = counts if counts is not None else model_layer_counts(model)
-    b = counts.where(F.col("layer") == "bronze").select(
-        F.regexp_replace("table_name", "^bronze_", "").alias("source"), F.col("row_count").alias("bronze_rows"))
-    s = counts.where(F.col("layer") == "silver").select(
-        F.regexp_replace("table_name", "^silver_", "").alias("source"), F.col("row_count").alias("silver_rows"))
-    return b.join(s, "source")
+    return health.bronze_silver_pairs(counts if counts is not None else model_layer_counts(model))
 
 
 def rule_metrics(spark: SparkSession, source_dir: str, now=None) -> DataFrame:

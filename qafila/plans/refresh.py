@@ -114,9 +114,12 @@ def run_silver(spark: SparkSession, layout: RunLayout, now: _dt.datetime):
     return _flatten(in_parallel(tasks))
 
 
-def _gold_model(spark: SparkSession, layout: RunLayout, now: _dt.datetime) -> RetailModel:
+def _gold_model(spark: SparkSession, layout: RunLayout, now: _dt.datetime,
+                written_dimensions: bool = False) -> RetailModel:
+    """The model over this run's written silver tables (and, for facts, its written dimensions)."""
+    dims = (lambda d: spark.read.parquet(layout.table("gold", d))) if written_dimensions else None
     return RetailModel(lambda n: spark.read.parquet(layout.table("bronze", f"bronze_{n}")), now,
-                       silver_source=lambda n: _read_silver(spark, layout, n))
+                       silver_source=lambda n: _read_silver(spark, layout, n), dimension_source=dims)
 
 
 def _write_gold(model: RetailModel, layout: RunLayout, name: str):
@@ -130,9 +133,7 @@ def run_gold(spark: SparkSession, layout: RunLayout, now: _dt.datetime):
     """Dimensions first, then facts over the dimensions as written."""
     model = _gold_model(spark, layout, now)
     rows = _flatten(in_parallel([lambda n=n: _write_gold(model, layout, n) for n in DIMENSIONS]))
-    written = _gold_model(spark, layout, now)
-    for dim in DIMENSIONS:
-        written.__dict__[dim] = spark.read.parquet(layout.table("gold", dim))
+    written = _gold_model(spark, layout, now, written_dimensions=True)
     rows += _flatten(in_parallel([lambda n=n: _write_gold(written, layout, n) for n in FACTS]))
     return rows
 
@@ -153,11 +154,7 @@ def run_monitor(spark: SparkSession, layout: RunLayout, now: _dt.datetime) -> Da
                             for layer, t in tables])
     freshness = health.freshness_report(arrivals, now)
     row_counts = health.row_count_report(counts)
-    b = counts.where(F.col("layer") == "bronze").select(
-        F.regexp_replace("table_name", "^bronze_", "").alias("source"), F.col("row_count").alias("bronze_rows"))
-    s = counts.where(F.col("layer") == "silver").select(
-        F.regexp_replace("table_name", "^silver_", "").alias("source"), F.col("row_count").alias("silver_rows"))
-    filter_rates = health.filter_rate_report(b.join(s, "source"))
+    filter_rates = health.filter_rate_report(health.bronze_silver_pairs(counts))
     metrics = spark.read.parquet(layout.metrics)
     failures = health.rule_failure_report(metrics, now)
     reports = (("freshness_report", freshness), ("row_count_report", row_counts),
@@ -202,12 +199,13 @@ def bronze_database_snapshot(spark: SparkSession, source_dir: str, now=None, roo
     prepare(spark)
     now = resolve_now(now)
     layout = RunLayout((root or shared_dir(spark, "bronze-snapshot")).rstrip("/"))
-    frames = []
-    for name in SNAPSHOT_TABLES:
+
+    def load(name):
         path = layout.table("bronze", f"bronze_{name}")
         stamp_bronze(read_exported(spark, source_dir, name), now).write.mode("overwrite").parquet(path)
         key = SNAPSHOTS[name].key
-        frames.append(spark.read.parquet(path).agg(
-            F.count(F.lit(1)).alias("row_count"), F.count_if(F.col(key).isNull()).alias("null_id_rows"))
-            .select(F.lit(name).alias("table_name"), "row_count", "null_id_rows"))
-    return _union(frames)
+        return (spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"),
+                                             F.count_if(F.col(key).isNull()).alias("null_id_rows"))
+                .select(F.lit(name).alias("table_name"), "row_count", "null_id_rows"))
+
+    return collect_small(in_parallel([lambda n=n: load(n) for n in SNAPSHOT_TABLES]))
