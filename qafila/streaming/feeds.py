@@ -64,14 +64,12 @@ def _previous_state(spark: SparkSession, state_path: str, batch_id: int, schema)
     """The state written by the latest batch before ``batch_id``, if any.
 
     Batch 0 starts a fresh checkpoint, so it has none; every later batch
-    follows one that wrote its state.
+    follows one that wrote its state (a batch commits only after its
+    writes), so a missing state folder is an error, not an empty state.
     """
     if batch_id == 0:
         return None
-    try:
-        states = spark.read.schema(schema).parquet(state_path)
-    except Exception:
-        return None
+    states = spark.read.schema(schema).parquet(state_path)
     last = states.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
     if last is None:
         return None
