@@ -20,17 +20,30 @@ def main(argv=None) -> int:
     daily.add_argument("--source", required=True, help="folder of <table>.parquet snapshot and feed exports")
     daily.add_argument("--root", required=True, help="run folder for bronze/silver/gold/reports")
     daily.add_argument("--now", default=None, help="run time, ISO-8601 (default: the current time)")
+    daily.add_argument("--jdbc-url", default=None,
+                       help="read the database snapshots over JDBC instead of from --source")
+    daily.add_argument("--jdbc-properties", default=None,
+                       help="file of key=value JDBC options (driver, user, password, ...)")
+    daily.add_argument("--jdbc-partitions", type=int, default=8, help="parallel id ranges per table")
     args = parser.parse_args(argv)
 
+    from qafila.operators.cleaners import SNAPSHOTS
     from qafila.plans.refresh import RunFailed, run_daily
     from qafila.session import build_session
-    from qafila.sources.snapshots import read_exported
+    from qafila.sources.snapshots import jdbc_snapshots, read_exported
 
     spark = build_session()
     now = args.now or _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0).isoformat()
+
+    def exported(name):
+        return read_exported(spark, args.source, name)
+
+    source = exported
+    if args.jdbc_url:
+        source = jdbc_snapshots(spark, args.jdbc_url, {n: spec.key for n, spec in SNAPSHOTS.items()},
+                                _read_properties(args.jdbc_properties), args.jdbc_partitions, exported)
     try:
-        verdict = run_daily(spark, lambda name: read_exported(spark, args.source, name), args.root, now,
-                            fail_on_critical=True)
+        verdict = run_daily(spark, source, args.root, now, fail_on_critical=True)
         verdict.show(truncate=False)
         return 0
     except RunFailed as failed:
@@ -38,5 +51,18 @@ def main(argv=None) -> int:
         return 1
 
 
+def _read_properties(path: str | None) -> dict:
+    if not path:
+        return {}
+    props = {}
+    with open(path, encoding="utf-8") as handle:
+        for line in handle:
+            line = line.strip()
+            if line and not line.startswith("#") and "=" in line:
+                key, value = line.split("=", 1)
+                props[key.strip()] = value.strip()
+    return props
+
+
 if __name__ == "__main__":
     sys.exit(main())

@@ -34,6 +34,42 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None
     return reader.load()
 
 
+def id_bounds(spark: SparkSession, url: str, table: str, column: str, properties: dict | None = None):
+    """(min, max) of an integer id column, from one small aggregate query run by the database.
+
+    The column is quoted the ANSI way, so its case is matched exactly.
+    """
+    quoted = '"' + column.replace('"', '""') + '"'
+    reader = spark.read.format("jdbc").option("url", url).option(
+        "query", f"SELECT MIN({quoted}) AS lo, MAX({quoted}) AS hi FROM {table}")
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    row = reader.load().first()
+    return (row[0], row[1]) if row is not None else (None, None)
+
+
+def jdbc_snapshots(spark: SparkSession, url: str, id_columns: dict, properties: dict | None = None,
+                   partitions: int = 8, exported=None):
+    """A ``name -> DataFrame`` source reading snapshot tables over JDBC in parallel id ranges.
+
+    ``id_columns`` maps each database table to its integer id; tables not in
+    it come from ``exported`` (e.g. landed feeds as Parquet) when given.
+    Range bounds are looked up per table; an empty table is read in one piece.
+    """
+    def source(name: str) -> DataFrame:
+        if name not in id_columns:
+            if exported is None:
+                raise KeyError(name)
+            return exported(name)
+        column = id_columns[name]
+        lo, hi = id_bounds(spark, url, name, column, properties)
+        if lo is None or hi is None or hi <= lo:
+            return read_jdbc(spark, url, name, properties)
+        return read_jdbc(spark, url, name, properties, partition_column=column, lower_bound=int(lo),
+                         upper_bound=int(hi) + 1, num_partitions=partitions)
+    return source
+
+
 def read_exported(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """A snapshot exported as ``<folder>/<table>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")

@@ -65,3 +65,19 @@ def test_rule_event_log_round_trip(spark):
     parsed = parse_rule_events(rule_events(metrics.unionByName(old)), now)
     got = sorted((r["rule_name"], r["passed_records"], r["failed_records"]) for r in parsed.collect())
     assert got == [("x_big", 1, 2), ("x_not_null", 2, 1)]
+
+
+def test_jdbc_snapshot_source_reads_in_ranges_and_falls_back(spark):
+    from qafila.sources.snapshots import jdbc_snapshots
+    url = "jdbc:derby:memory:qafila_src;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    spark.range(10, 510).select(F.col("id").alias("store_id"), F.lit("s").alias("store_name")).write.format(
+        "jdbc").option("url", url).option("dbtable", "stores").options(**props).mode("overwrite").save()
+    spark.range(0).select(F.col("id").alias("product_id")).write.format("jdbc").option("url", url).option(
+        "dbtable", "products").options(**props).mode("overwrite").save()
+    feeds = {"ad_spend": spark.range(3)}
+    source = jdbc_snapshots(spark, url, {"stores": "store_id", "products": "product_id"}, props, 4, feeds.get)
+    stores = source("stores")
+    assert stores.rdd.getNumPartitions() == 4 and stores.count() == 500
+    assert source("products").count() == 0
+    assert source("ad_spend").count() == 3
