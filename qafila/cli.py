@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import argparse
 import datetime as _dt
+import os
 import sys
 
 
@@ -25,6 +26,9 @@ def main(argv=None) -> int:
     daily.add_argument("--jdbc-properties", default=None,
                        help="file of key=value JDBC options (driver, user, password, ...)")
     daily.add_argument("--jdbc-partitions", type=int, default=8, help="parallel id ranges per table")
+    daily.add_argument("--landing", default=None,
+                       help="folder with one landing subfolder per feed (<landing>/<feed>/year=/month=/day=/...); "
+                            "feeds found there are ingested from files instead of --source")
     args = parser.parse_args(argv)
 
     from qafila.operators.cleaners import SNAPSHOTS
@@ -42,8 +46,13 @@ def main(argv=None) -> int:
     if args.jdbc_url:
         source = jdbc_snapshots(spark, args.jdbc_url, {n: spec.key for n, spec in SNAPSHOTS.items()},
                                 _read_properties(args.jdbc_properties), args.jdbc_partitions, exported)
+    landing = {}
+    if args.landing:
+        from qafila.operators.cleaners import FEEDS
+        landing = {f: f"{args.landing.rstrip('/')}/{f}" for f in FEEDS
+                   if os.path.isdir(os.path.join(args.landing, f))}
     try:
-        verdict = run_daily(spark, source, args.root, now, fail_on_critical=True)
+        verdict = run_daily(spark, source, args.root, now, fail_on_critical=True, landing=landing)
         verdict.show(truncate=False)
         return 0
     except RunFailed as failed:

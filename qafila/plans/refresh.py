@@ -29,9 +29,10 @@ from qafila.operators.quality import METRIC_COLUMNS, enforce, observe_rules, obs
 from qafila.plans.model import DIMENSIONS, FACTS, FEED_TABLES, SNAPSHOT_TABLES, RetailModel
 from qafila.plans.parallel import collect_small, in_parallel
 from qafila.session import prepare, resolve_now, shared_dir
+from qafila.sources.feeds import BRONZE_TS
 from qafila.sources.feeds import stamp_bronze as stamp_feed
 from qafila.sources.snapshots import read_exported, stamp_bronze
-from qafila.streaming.feeds import read_silver_feed, stream_silver_feed
+from qafila.streaming.feeds import ingest_feed, read_silver_feed, stream_silver_feed
 
 
 @dataclass(frozen=True)
@@ -68,12 +69,27 @@ def _flatten(parts):
     return [row for part in parts for row in part]
 
 
-def run_bronze(spark: SparkSession, source: Callable[[str], DataFrame], layout: RunLayout, now: _dt.datetime):
-    """Full snapshots and feed replays into bronze; returns the own-id rule counts."""
+def _ingest_landed(spark: SparkSession, landing_path: str, name: str, now: _dt.datetime) -> DataFrame:
+    """Replay one feed's landing folder through the incremental ingest on a fresh checkpoint."""
+    stage = shared_dir(spark, f"ingest-{name}")
+    ingest_feed(spark, landing_path, FEEDS[name], f"{stage}/table", f"{stage}/checkpoint", now)
+    return spark.read.parquet(f"{stage}/table").drop(BRONZE_TS)
+
+
+def run_bronze(spark: SparkSession, source: Callable[[str], DataFrame], layout: RunLayout, now: _dt.datetime,
+               landing: dict | None = None):
+    """Full snapshots and feed replays into bronze; returns the own-id rule counts.
+
+    Feeds named in ``landing`` (feed -> landing folder) are ingested from their
+    landed files; the others come from ``source`` as tables.
+    """
+    landing = landing or {}
+
     def load(name):
         rule = id_rule(SNAPSHOTS[name]) if name in SNAPSHOTS else feed_id_rule(FEEDS[name])
         stamp = stamp_bronze if name in SNAPSHOTS else stamp_feed
-        observed, obs = observe_rules(stamp(source(name), now), [rule], f"bronze_{name}")
+        raw = _ingest_landed(spark, landing[name], name, now) if name in landing else source(name)
+        observed, obs = observe_rules(stamp(raw, now), [rule], f"bronze_{name}")
         observed.write.mode("overwrite").parquet(layout.table("bronze", f"bronze_{name}"))
         return observed_counts(obs, [rule], "bronze", f"bronze_{name}")
 
@@ -170,13 +186,17 @@ def run_monitor(spark: SparkSession, layout: RunLayout, now: _dt.datetime) -> Da
 
 
 def run_daily(spark: SparkSession, source: Callable[[str], DataFrame], root: str, now=None,
-              fail_on_critical: bool = False) -> DataFrame:
-    """Run every stage into ``root``; return the verdict (and raise on FAIL when asked)."""
+              fail_on_critical: bool = False, landing: dict | None = None) -> DataFrame:
+    """Run every stage into ``root``; return the verdict (and raise on FAIL when asked).
+
+    ``source`` yields each snapshot (and each feed not in ``landing``) by name;
+    ``landing`` maps feeds to landing folders of CSV/JSON files.
+    """
     prepare(spark)
     now = resolve_now(now)
     layout = RunLayout(root.rstrip("/"))
     run = "run-" + now.strftime("%Y%m%dT%H%M%SZ")
-    rows = run_bronze(spark, source, layout, now)
+    rows = run_bronze(spark, source, layout, now, landing)
     rows += run_silver(spark, layout, now)
     rows += run_gold(spark, layout, now)
     # append-only across runs, idempotent within one: a rerun replaces only its own run's rows
