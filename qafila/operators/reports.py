@@ -136,3 +136,38 @@ def orphan_key_report(fact: DataFrame, orders: DataFrame) -> DataFrame:
         rows.append(F.struct(F.lit(dim).alias("dimension"), F.col(f"r{i}").alias("orphan_rows"),
                              F.col(f"v{i}").alias("orphan_values"), F.col(f"n{i}").alias("null_source_rows")))
     return j.agg(*aggs).select(F.inline(F.array(*rows)))
+
+
+def stock_cover(products: DataFrame, orders: DataFrame, as_of, window_days: int = 90,
+                excluded=("cancelled",)) -> DataFrame:
+    """Per product: stock against recent demand -- units sold per day over the window and days of cover.
+
+    Demand counts quantity on orders (any store, status not excluded) placed in
+    the ``window_days`` before ``as_of``; it is aggregated per product first, so
+    a best seller costs no more than any other product.
+    """
+    end = F.lit(as_of).cast("date")
+    d = utc_date("order_date")
+    recent = orders.where((d >= F.date_sub(end, window_days)) & (d < end) & F.col("order_status").isNotNull()
+                          & ~F.col("order_status").isin(*excluded))
+    sold = recent.groupBy("product_id").agg(F.sum("quantity").cast("bigint").alias("units_sold"))
+    j = products.select("product_id", "product_name", "current_stock", "reorder_level").join(sold, "product_id", "left")
+    units = F.coalesce(F.col("units_sold"), F.lit(0)).cast("bigint")
+    daily = F.round(units / F.lit(float(window_days)), 4)
+    return j.select("product_id", "product_name", "current_stock", "reorder_level", units.alias("units_sold"),
+                    daily.alias("daily_demand"),
+                    F.round(ratio(F.col("current_stock").cast("double"), units / F.lit(float(window_days))), 1)
+                    .alias("days_of_cover"),
+                    (F.col("current_stock") <= F.col("reorder_level")).alias("below_reorder_level"))
+
+
+def daily_fx_rates(rates: DataFrame) -> DataFrame:
+    """One rate per day and currency pair across sources: mean of valid quotes, range and spread."""
+    valid = rates.where(F.col("exchange_rate") > 0)
+    agg = valid.groupBy("date", "base_currency", "target_currency").agg(
+        F.count_distinct("source").alias("sources"), F.count(F.lit(1)).alias("quotes"),
+        F.avg("exchange_rate").alias("_mean"), F.min("exchange_rate").alias("min_rate"),
+        F.max("exchange_rate").alias("max_rate"))
+    return agg.select("date", "base_currency", "target_currency", "sources", "quotes",
+                      F.round("_mean", 6).alias("rate"), "min_rate", "max_rate",
+                      F.round((F.col("max_rate") - F.col("min_rate")) / F.col("_mean") * 100, 4).alias("spread_pct"))

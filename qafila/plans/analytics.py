@@ -215,3 +215,14 @@ def demand_model(spark: SparkSession, source_dir: str, start=demand.DEFAULT_STAR
                  days: int = demand.DEFAULT_DAYS) -> DataFrame:
     """Per product and store: a fitted daily trend forecast over the horizon with intervals."""
     return models.demand_model(_model(spark, source_dir).silver("sales_orders"), start, days)
+
+
+def stock_cover(spark: SparkSession, source_dir: str, as_of=customers.DEFAULT_AS_OF, window_days: int = 90) -> DataFrame:
+    """Per product: stock, units sold per day over the last window, days of cover."""
+    m = _model(spark, source_dir)
+    return reports.stock_cover(m.silver("products"), m.silver("sales_orders"), as_of, window_days)
+
+
+def daily_fx_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One consolidated rate per day and currency pair across rate sources."""
+    return reports.daily_fx_rates(_model(spark, source_dir).silver("exchange_rates"))

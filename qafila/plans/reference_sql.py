@@ -606,6 +606,24 @@ HEALTH_VERDICT = (
 DAILY_REFRESH = HEALTH_VERDICT
 
 
+STOCK_COVER = (
+    f"WITH {SILVER_PRODUCTS_CTE}, {SILVER_ORDERS_CTE}, sold AS (SELECT product_id, sum(quantity) units_sold "
+    f"FROM silver_sales_orders WHERE {_day('order_date')} >= DATE '2025-01-01' - 90 "
+    f"AND {_day('order_date')} < DATE '2025-01-01' AND order_status IS NOT NULL AND order_status <> 'cancelled' "
+    "GROUP BY product_id) SELECT p.product_id, p.product_name, p.current_stock, p.reorder_level, "
+    "CAST(coalesce(s.units_sold, 0) AS BIGINT) units_sold, "
+    f"{_r('coalesce(s.units_sold, 0) / 90.0', 4)} daily_demand, CASE WHEN coalesce(s.units_sold, 0) <> 0 THEN "
+    f"{_r('p.current_stock / (s.units_sold / 90.0)', 1)} END days_of_cover, "
+    "p.current_stock <= p.reorder_level below_reorder_level "
+    "FROM silver_products p LEFT JOIN sold s ON p.product_id = s.product_id")
+
+DAILY_FX_RATES = (
+    f"WITH RECURSIVE {SILVER_FX_CTE} SELECT date, base_currency, target_currency, count(DISTINCT source) sources, "
+    f"count(*) quotes, {_r('avg(exchange_rate)', 6)} rate, min(exchange_rate) min_rate, max(exchange_rate) max_rate, "
+    f"{_r('(max(exchange_rate) - min(exchange_rate)) / avg(exchange_rate) * 100', 4)} spread_pct "
+    "FROM silver_exchange_rates WHERE exchange_rate > 0 GROUP BY ALL")
+
+
 def _exact(name: str) -> str:
     return globals()[name.upper()]
 
@@ -623,4 +641,5 @@ REFERENCE_SQL = {name: _exact(name) for name in [
     "ad_seasonality", "competitor_discount", "inverse_rates", "ad_platform_monthly", "freshness_report",
     "late_arrival_report", "competitor_position_summary", "demand_grid", "demand_forecast", "forecast_interval",
     "demand_forecast_export", "customer_segmentation_export", "bronze_database_snapshot", "feed_repeat_report",
-    "row_count_report", "filter_rate_report", "health_issues", "health_verdict", "daily_refresh"]}
+    "row_count_report", "filter_rate_report", "health_issues", "health_verdict", "daily_refresh", "stock_cover",
+    "daily_fx_rates"]}
