@@ -137,12 +137,12 @@ class RetailModel:
 
     @cached_property
     def fact_ad_spend(self) -> DataFrame:
-        return facts.fact_ad_spend(self.silver("ad_spend"), self.silver("sales_orders"), self.now)
+        return facts.fact_ad_spend(self.silver("ad_spend"), self.dim_date, self.now)
 
     @cached_property
     def fact_competitor_pricing(self) -> DataFrame:
         return facts.fact_competitor_pricing(self.silver("competitor_pricing"), self.dim_products,
-                                             self.silver("sales_orders"), self.now)
+                                             self.dim_date, self.now)
 
     def gold(self, name: str) -> DataFrame:
         if name not in DIMENSIONS + FACTS:
