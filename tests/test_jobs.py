@@ -41,3 +41,13 @@ def test_churn_model_scores_every_customer(spark):
     assert all(0.0 <= r["churn_probability"] <= 1.0 for r in rows)
     assert rows[0]["training_auc"] > 0.6
     assert rows[0]["holdout_auc"] > 0.6
+
+
+def test_command_line_exits_nonzero_on_fail_after_writing(spark, scratch_dir):
+    from qafila.cli import main
+    folder = data_dir("sf0.001")
+    root = os.path.join(scratch_dir, "cli")
+    status = main(["daily-refresh", "--source", folder, "--root", root, "--now", "2025-07-01T06:00:00Z"])
+    verdict = spark.read.parquet(os.path.join(root, "reports", "health_verdict")).first()
+    assert status == (1 if verdict["status"] == "FAIL" else 0)
+    assert os.path.isdir(os.path.join(root, "gold", "fact_sales"))
