@@ -26,7 +26,8 @@ PRIOR_NGRAMS = 5_000_000
 BINS = 4096
 
 
-def fit_log_ratio(docs: DataFrame, good: DataFrame, doc_id: str = "doc_id", text: str = "text") -> np.ndarray:
+def fit_log_ratio(docs: DataFrame, good: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                  prior: float = PRIOR_NGRAMS) -> np.ndarray:
     """Log ratio of target to corpus probability per n-gram bucket.
 
     ``good`` holds ids of good documents; at most :data:`TARGET_ROWS` of them, chosen by
@@ -45,7 +46,7 @@ def fit_log_ratio(docs: DataFrame, good: DataFrame, doc_id: str = "doc_id", text
     counts = sum_arrays(marked, count, (2, BUCKETS))
     target, corpus = counts[0], counts[1] + 1e-3
     corpus /= corpus.sum()
-    return np.log((target + PRIOR_NGRAMS * corpus) / (target.sum() + PRIOR_NGRAMS) / corpus)
+    return np.log((target + prior * corpus) / (target.sum() + prior) / corpus)
 
 
 def with_importance(docs: DataFrame, log_ratio: np.ndarray, seed: int = 0, doc_id: str = "doc_id",
@@ -91,17 +92,18 @@ def kth_largest(values: DataFrame, column: str, k: int) -> float:
 
 
 def resample(docs: DataFrame, good: DataFrame, size: int | None = None, seed: int = 0, doc_id: str = "doc_id",
-             text: str = "text") -> DataFrame:
+             text: str = "text", prior: float = PRIOR_NGRAMS) -> DataFrame:
     """Add ``log_importance``, ``draw_key`` and ``kept``: whether the document is among the ``size`` drawn.
 
     Without ``size``, as many are drawn as the importances add up to, which is the number
-    of documents that look like the target. Null texts are judged as empty ones; rows
+    of documents that look like the target. ``prior`` is the weight, in n-grams, with which the
+    target model leans on the corpus; a small corpus needs a small one. Null texts are judged as empty ones; rows
     without an id take part; rows equal in id and text share a key and are drawn together,
     all of them if they tie for the last place. Empty tables stay empty; input columns
     named like added ones are replaced.
     """
     short_batches(docs.sparkSession)
-    ratio = fit_log_ratio(docs, good, doc_id, text)
+    ratio = fit_log_ratio(docs, good, doc_id, text, prior)
     scored = with_importance(docs, ratio, seed, doc_id, text)
     keys = keep(scored.select("log_importance", "draw_key"), "draw-keys")
     if size is None:
