@@ -36,7 +36,7 @@ from qafila.llm.shared import arrow_rows, keep, short_batches
 
 BANDS, ROWS = 32, 5
 #: Registers of a sketch; the first ``BANDS * ROWS`` form the bands, all serve to estimate.
-REGISTERS = 384
+REGISTERS = 640
 #: Ratio between the minima that neighbouring register values stand for.
 BASE = 1.1
 #: A pair is dropped before confirmation if the wanted similarity is less likely
@@ -175,9 +175,12 @@ def _judge_block(values: np.ndarray, size: np.ndarray, component: np.ndarray, le
     banded = BANDS * ROWS
     # a register is equal at least as often as the sets are similar; six standard deviations of doubt
     least = banded * similarity - 6 * np.sqrt(banded * similarity * (1 - similarity))
-    equal = np.zeros((len(left), len(right)), np.uint8)
-    for one, other in zip(values[left, :banded].T.copy(), values[right, :banded].T.copy()):
-        equal += one[:, None] == other[None, :]
+    if len(left) * len(right) <= 4096:
+        equal = (values[left, None, :banded] == values[None, right, :banded]).sum(axis=2)
+    else:
+        equal = np.zeros((len(left), len(right)), np.uint8)
+        for one, other in zip(values[left, :banded].T.copy(), values[right, :banded].T.copy()):
+            equal += one[:, None] == other[None, :]
     x, y = np.nonzero((equal >= least) & (component[left][:, None] != component[right][None, :]))
     x, y = left[x], right[y]
     bands = values[:, :banded].reshape(-1, BANDS, ROWS)
