@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import argparse
 import datetime as _dt
-import os
 import sys
 
 
@@ -27,8 +26,11 @@ def main(argv=None) -> int:
                        help="file of key=value JDBC options (driver, user, password, ...)")
     daily.add_argument("--jdbc-partitions", type=int, default=8, help="parallel id ranges per table")
     daily.add_argument("--landing", default=None,
-                       help="folder with one landing subfolder per feed (<landing>/<feed>/year=/month=/day=/...); "
-                            "feeds found there are ingested from files instead of --source")
+                       help="folder with one landing subfolder per feed (<landing>/<feed>/year=/month=/day=/...), "
+                            "ingested from files instead of --source")
+    daily.add_argument("--landing-feeds", default=None,
+                       help="comma-separated feeds that --landing holds (default: all); a missing one is an error")
+    daily.add_argument("--metrics", default=None, help="table of rule counts to keep across runs (default: in --root)")
     args = parser.parse_args(argv)
 
     from qafila.operators.cleaners import SNAPSHOTS
@@ -46,13 +48,9 @@ def main(argv=None) -> int:
     if args.jdbc_url:
         source = jdbc_snapshots(spark, args.jdbc_url, {n: spec.key for n, spec in SNAPSHOTS.items()},
                                 _read_properties(args.jdbc_properties), args.jdbc_partitions, exported)
-    landing = {}
-    if args.landing:
-        from qafila.operators.cleaners import FEEDS
-        landing = {f: f"{args.landing.rstrip('/')}/{f}" for f in FEEDS
-                   if os.path.isdir(os.path.join(args.landing, f))}
+    landing = landing_folders(spark, args.landing, args.landing_feeds) if args.landing else {}
     try:
-        verdict = run_daily(spark, source, args.root, now, fail_on_critical=True, landing=landing)
+        verdict = run_daily(spark, source, args.root, now, fail_on_critical=True, landing=landing, metrics=args.metrics)
         verdict.show(truncate=False)
         return 0
     except RunFailed as failed:
@@ -60,6 +58,21 @@ def main(argv=None) -> int:
         return 1
 
 
+def landing_folders(spark, landing: str, feeds: str | None = None) -> dict:
+    """The landing folder of each named feed, on any file system that Spark reads."""
+    from qafila.operators.cleaners import FEEDS
+
+    names = [f.strip() for f in feeds.split(",")] if feeds else list(FEEDS)
+    if unknown := set(names) - set(FEEDS):
+        raise ValueError(f"unknown feeds: {', '.join(sorted(unknown))}")
+    folders = {name: f"{landing.rstrip('/')}/{name}" for name in names}
+    for folder in folders.values():
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+            raise FileNotFoundError(f"no landing folder {folder}")
+    return folders
+
+
 def _read_properties(path: str | None) -> dict:
     if not path:
         return {}

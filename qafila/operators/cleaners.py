@@ -275,6 +275,11 @@ def id_rule(spec: SnapshotSpec) -> Rule:
     return warn(f"{spec.key}_not_null", f"{spec.key} IS NOT NULL")
 
 
+def id_drop_rule(spec: SnapshotSpec) -> Rule:
+    """The silver rule by which :func:`clean_snapshot` drops rows without an id; counted over the raw rows."""
+    return drop(f"{spec.key}_not_null", f"{spec.key} IS NOT NULL")
+
+
 # ---------------------------------------------------------------- landed feeds
 
 def _ad_rules(now):
@@ -343,8 +348,6 @@ def _int_parts():
 
 #: Date text in the rates feed is ISO ``yyyy-MM-dd``; anything else is unparsable.
 RATE_DATE_FORMAT = "yyyy-MM-dd"
-#: Fetch times are ISO-8601 UTC instants, ``yyyy-MM-ddTHH:mm:ss`` with optional fraction and ``Z``.
-FETCH_TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSS]'Z'"
 
 
 def _rate_date() -> Column:
@@ -354,7 +357,8 @@ def _rate_date() -> Column:
 
 def _fetch_ts() -> Column:
     text = F.col("fetch_timestamp")
-    iso = text.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z$")
+    # an ISO-8601 UTC instant with up to six digits of fraction
+    iso = text.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z$")
     return F.when(iso, F.try_to_timestamp(F.regexp_replace(text, "Z$", "+00:00"))).cast("timestamp")
 
 

@@ -139,21 +139,16 @@ def rule_failure_report(metrics: DataFrame, now: _dt.datetime, hours: int = 24,
                         alert_pct: float = RULE_ALERT_PCT) -> DataFrame:
     """Per layer, table and rule over runs in the last ``hours``: failures and failure percent.
 
-    Rules without failures are omitted; above ``alert_pct`` percent is ALERT, else WARNING.
+    Rules without failures are omitted; above ``alert_pct`` percent, before rounding, is ALERT, else WARNING.
     """
     since = F.lit(now).cast("timestamp") - F.expr(f"INTERVAL {int(hours)} HOURS")
-    recent = metrics.where(F.col("run_at") >= since)
+    recent = metrics.where((F.col("run_at") >= since) & (F.col("run_at") <= F.lit(now).cast("timestamp")))
     agg = recent.groupBy("layer", F.col("dataset").alias("table_name"), "rule_name").agg(
         F.sum("total_records").cast("bigint").alias("total_records"),
         F.sum("failed_records").cast("bigint").alias("failed_records"))
     pct = F.round(F.col("failed_records") * 100.0 / F.when(F.col("total_records") != 0, F.col("total_records")), 2)
     return (agg.where(F.col("failed_records") > 0)
             .withColumn("failure_pct", pct)
-            .withColumn("status", F.when(F.col("failure_pct") > alert_pct, "ALERT").otherwise("WARNING"))
+            .withColumn("status", F.when(F.col("failed_records") * 100.0 > F.col("total_records") * alert_pct, "ALERT")
+                        .otherwise("WARNING"))
             .orderBy(F.desc_nulls_last("failure_pct"), "layer", "table_name", "rule_name"))
-
-
-def empty_metrics(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], "run_id STRING, run_at TIMESTAMP, layer STRING, dataset STRING, "
-                                     "rule_name STRING, action STRING, total_records BIGINT, "
-                                     "passed_records BIGINT, failed_records BIGINT")

@@ -19,9 +19,10 @@ import datetime as _dt
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from qafila.functions import md5_prefix_below, utc_date
@@ -70,6 +71,9 @@ def churn_model(customers: DataFrame, orders: DataFrame, as_of, horizon_days: in
                 reg_param: float = 0.01, work_dir: str | None = None, holdout: float = 0.2) -> DataFrame:
     """Train on history before ``as_of - horizon`` labelled by the horizon; score every customer at ``as_of``.
 
+    Only customers who had ordered before the cut-off can stop buying, so the model is
+    fitted and judged on them alone.
+
     Output per customer: churn_probability, churn_predicted (probability >= 0.5),
     churned_in_training (the training-window label), training_auc and
     holdout_auc. The holdout is a repeatable md5 split of customers
@@ -87,7 +91,7 @@ def churn_model(customers: DataFrame, orders: DataFrame, as_of, horizon_days: in
     work = (work_dir or shared_dir(spark, "churn-model")).rstrip("/")
     train = churn_features(customers, orders, cutoff).join(churn_labels(customers, orders, cutoff, horizon_days),
                                                            "customer_id")
-    train.write.mode("overwrite").parquet(f"{work}/train")
+    train.where("total_orders > 0").write.mode("overwrite").parquet(f"{work}/train")
     churn_features(customers, orders, as_of).write.mode("overwrite").parquet(f"{work}/score")
 
     ml = spark.newSession()
@@ -99,11 +103,8 @@ def churn_model(customers: DataFrame, orders: DataFrame, as_of, horizon_days: in
     held = md5_prefix_below("customer_id", holdout)
     fitted = pipeline.fit(train_ml.where(~held))
 
-    def auc_of(df):
-        return bucketed_auc(fitted.transform(df).select(vector_to_array("probability")[1].alias("score"),
-                                                        F.col("churned").alias("label")))
-
-    auc, holdout_auc = auc_of(train_ml.where(~held)), auc_of(train_ml.where(held))
+    judge = BinaryClassificationEvaluator(labelCol="churned")
+    auc, holdout_auc = (judge.evaluate(fitted.transform(df)) for df in (train_ml.where(~held), train_ml.where(held)))
     prob = vector_to_array("probability")[1]
     (fitted.transform(ml.read.parquet(f"{work}/score"))
      .select("customer_id", F.round(prob, 6).alias("churn_probability"))
@@ -117,33 +118,17 @@ def churn_model(customers: DataFrame, orders: DataFrame, as_of, horizon_days: in
             .withColumn("holdout_auc", F.lit(round(float(holdout_auc), 6))))
 
 
-def bucketed_auc(scored: DataFrame, buckets: int = 10_000) -> float:
-    """Area under the ROC curve from scores binned to ``1 / buckets``.
-
-    Positives and negatives are counted per score bucket in one aggregation;
-    the curve is then summed over at most ``buckets + 1`` rows, with ties inside a
-    bucket counted as half. The result is exact up to the bucket width.
-    """
-    b = F.floor(F.col("score") * buckets).alias("b")
-    per = scored.groupBy(b).agg(F.sum("label").alias("pos"), F.sum(1 - F.col("label")).alias("neg"))
-    w = Window.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-    acc = per.withColumn("neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0.0)))
-    row = acc.agg(F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("u"),
-                  F.sum("pos").alias("p"), F.sum("neg").alias("n")).first()
-    if not row["p"] or not row["n"]:
-        return float("nan")
-    return float(row["u"]) / (float(row["p"]) * float(row["n"]))
-
-
 def demand_model(orders: DataFrame, start, days: int = 90, z: float = 1.96,
-                 excluded=("cancelled",)) -> DataFrame:
+                 excluded=("cancelled",), first_day=_dt.date(2020, 1, 1)) -> DataFrame:
     """Per (product, store): fit daily order rows = a + b * day, forecast ``days`` from ``start`` with intervals.
 
-    Days without orders inside a pair's observed span count as zero demand.
+    Days without orders inside a pair's observed span count as zero demand. Orders on and
+    after ``start`` are the future and take no part; earlier than ``first_day`` are stray dates.
     """
     live = orders.where(F.col("order_status").isNotNull() & ~F.col("order_status").isin(*excluded))
     d = utc_date("order_date")
-    daily = (live.where(d.isNotNull()).groupBy("product_id", "store_id", d.alias("day"))
+    known = (d >= F.lit(first_day).cast("date")) & (d < F.lit(start).cast("date"))
+    daily = (live.where(known).groupBy("product_id", "store_id", d.alias("day"))
              .agg(F.count(F.lit(1)).cast("double").alias("y")))
     epoch = F.lit(_dt.date(2000, 1, 1)).cast("date")
     x = F.datediff("day", epoch).cast("double")

@@ -162,8 +162,13 @@ def stock_cover(products: DataFrame, orders: DataFrame, as_of, window_days: int
 
 
 def daily_fx_rates(rates: DataFrame) -> DataFrame:
-    """One rate per day and currency pair across sources: mean of valid quotes, range and spread."""
-    valid = rates.where(F.col("exchange_rate") > 0)
+    """One rate per day and currency pair across sources: mean of valid quotes, range and spread.
+
+    Of a source's quotes for a day, re-sent copies included, the last fetched counts.
+    """
+    day = ["date", "base_currency", "target_currency", "source"]
+    valid = rates.where(F.col("exchange_rate") > 0).groupBy(*day).agg(
+        F.max(F.struct("fetch_timestamp", "exchange_rate")).alias("q")).select(*day, "q.exchange_rate")
     agg = valid.groupBy("date", "base_currency", "target_currency").agg(
         F.count_distinct("source").alias("sources"), F.count(F.lit(1)).alias("quotes"),
         F.avg("exchange_rate").alias("_mean"), F.min("exchange_rate").alias("min_rate"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from qafila.operators import commerce, customers, demand, models, reports
 from qafila.plans.model import RetailModel
+from qafila.session import resolve_now
 
 
 def _model(spark, source_dir, now=None) -> RetailModel:
@@ -217,8 +218,9 @@ def demand_model(spark: SparkSession, source_dir: str, start=demand.DEFAULT_STAR
     return models.demand_model(_model(spark, source_dir).silver("sales_orders"), start, days)
 
 
-def stock_cover(spark: SparkSession, source_dir: str, as_of=customers.DEFAULT_AS_OF, window_days: int = 90) -> DataFrame:
-    """Per product: stock, units sold per day over the last window, days of cover."""
+def stock_cover(spark: SparkSession, source_dir: str, as_of=None, window_days: int = 90) -> DataFrame:
+    """Per product: stock, units sold per day over the window before ``as_of`` (default: the run's day), days of cover."""
+    as_of = as_of or resolve_now().date()
     m = _model(spark, source_dir)
     return reports.stock_cover(m.silver("products"), m.silver("sales_orders"), as_of, window_days)
 

@@ -8,32 +8,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qafila.operators import health
-from qafila.operators.cleaners import FEEDS, SNAPSHOTS, feed_id_rule, id_rule
+from qafila.operators.cleaners import FEEDS, SNAPSHOTS, feed_id_rule, id_drop_rule, id_rule
 from qafila.operators.feedstats import lag_bands, repeat_counts
-from qafila.operators.quality import rule_counts
+from qafila.operators.quality import METRIC_COLUMNS, rule_counts
 from qafila.plans.model import DIMENSIONS, FACTS, FEED_TABLES, SOURCE_TABLES, RetailModel
 from qafila.plans.parallel import collect_small
+from qafila.plans.refresh import run_name, write_metrics
+from qafila.session import resolve_now, shared_dir
 
 
 def _union(frames) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def run_id(model: RetailModel) -> str:
-    return "run-" + model.now.strftime("%Y%m%dT%H%M%SZ")
-
-
 def model_rule_metrics(model: RetailModel) -> DataFrame:
     """Passed and failed counts of every bronze, silver and gold rule for this run."""
     frames = []
     for name in SOURCE_TABLES:
         rule = id_rule(SNAPSHOTS[name]) if name in SNAPSHOTS else feed_id_rule(FEEDS[name])
         frames.append(rule_counts(model.bronze(name), f"bronze_{name}", [rule], "bronze"))
+        if name in SNAPSHOTS:
+            frames.append(rule_counts(model.bronze(name), f"silver_{name}", [id_drop_rule(SNAPSHOTS[name])], "silver"))
         c = model.cleaned(name)
         frames.append(rule_counts(c.checked, f"silver_{name}", c.rules, "silver"))
     for name in DIMENSIONS + FACTS:
         frames.append(rule_counts(model.gold(name), name, model.gold_rules(name), "gold"))
-    return collect_small(frames).select(F.lit(run_id(model)).alias("run_id"),
+    return collect_small(frames).select(F.lit(run_name(model.now)).alias("run_id"),
                                  F.lit(model.now).cast("timestamp").alias("run_at"), "*")
 
 
@@ -53,17 +53,18 @@ def model_filter_pairs(model: RetailModel, counts: DataFrame | None = None) -> D
     return health.bronze_silver_pairs(counts if counts is not None else model_layer_counts(model))
 
 
-def rule_metrics(spark: SparkSession, source_dir: str, now=None) -> DataFrame:
+def rule_metrics(spark: SparkSession, source_dir: str, now=None, metrics: str | None = None) -> DataFrame:
+    """Append this run's rule counts to the table at ``metrics``; returns the counts of all runs in it."""
     m = RetailModel.from_folder(spark, source_dir, now)
+    path = metrics or shared_dir(spark, "rule-metrics")
     with m.cached():
-        return model_rule_metrics(m)
+        write_metrics(model_rule_metrics(m), path)
+    return spark.read.parquet(path).select(*METRIC_COLUMNS)
 
 
-def rule_failure_report(spark: SparkSession, source_dir: str, now=None) -> DataFrame:
-    m = RetailModel.from_folder(spark, source_dir, now)
-    with m.cached():
-        metrics = model_rule_metrics(m)
-    return health.rule_failure_report(metrics, m.now)
+def rule_failure_report(spark: SparkSession, source_dir: str, now=None, metrics: str | None = None) -> DataFrame:
+    """Record this run's rule counts, then report the failures of all runs of the last 24 hours."""
+    return health.rule_failure_report(rule_metrics(spark, source_dir, now, metrics), resolve_now(now))
 
 
 def freshness_report(spark: SparkSession, source_dir: str, now=None) -> DataFrame:
@@ -110,13 +111,3 @@ def feed_repeat_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
     m = RetailModel.from_folder(spark, source_dir)
     return _union([lag_bands(m.bronze(n), FEEDS[n]) for n in FEED_TABLES])
-
-
-def bronze_snapshot_counts(model: RetailModel) -> DataFrame:
-    """Per snapshot table: all rows and rows missing their own id."""
-    frames = []
-    for n, spec in SNAPSHOTS.items():
-        frames.append(model.bronze(n).agg(F.count(F.lit(1)).alias("row_count"),
-                                          F.count_if(F.col(spec.key).isNull()).alias("null_id_rows"))
-                      .select(F.lit(n).alias("table_name"), "row_count", "null_id_rows"))
-    return _union(frames)

@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qafila.operators import health
-from qafila.operators.cleaners import FEEDS, SILVER_TS, SNAPSHOTS, clean_snapshot, feed_id_rule, id_rule
+from qafila.operators.cleaners import (FEEDS, SILVER_TS, SNAPSHOTS, clean_snapshot, feed_id_rule, id_drop_rule,
+                                       id_rule)
 from qafila.operators.quality import METRIC_COLUMNS, enforce, observe_rules, observed_counts
 from qafila.plans.model import DIMENSIONS, FACTS, FEED_TABLES, SNAPSHOT_TABLES, RetailModel
 from qafila.plans.parallel import collect_small, in_parallel
@@ -32,19 +33,21 @@ from qafila.session import prepare, resolve_now, shared_dir
 from qafila.sources.feeds import BRONZE_TS
 from qafila.sources.feeds import stamp_bronze as stamp_feed
 from qafila.sources.snapshots import read_exported, stamp_bronze
-from qafila.streaming.feeds import ingest_feed, read_silver_feed, stream_silver_feed
+from qafila.streaming.feeds import ingest_feed, ingest_feed_table, read_silver_feed, stream_silver_feed
 
 
 @dataclass(frozen=True)
 class RunLayout:
+    """Where a run's tables lie; the rule metrics can be kept elsewhere, across runs."""
     root: str
+    metrics_path: str | None = None
 
     def table(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
     @property
     def metrics(self) -> str:
-        return f"{self.root}/_metrics/rule_metrics"
+        return self.metrics_path or f"{self.root}/_metrics/rule_metrics"
 
     def report(self, name: str) -> str:
         return f"{self.root}/reports/{name}"
@@ -61,6 +64,20 @@ def _metrics_frame(spark: SparkSession, rows, run_id: str, now: _dt.datetime) ->
                                        "passed_records BIGINT, failed_records BIGINT").select(*METRIC_COLUMNS)
 
 
+def run_name(now: _dt.datetime) -> str:
+    return "run-" + now.strftime("%Y%m%dT%H%M%SZ")
+
+
+def write_metrics(metrics: DataFrame, path: str) -> None:
+    """Append a run's rule counts; repeating a run replaces only its own tables' rows."""
+    (metrics.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_id", "dataset").parquet(path))
+
+
+def record_rules(spark: SparkSession, rows, layout: RunLayout, now: _dt.datetime) -> None:
+    write_metrics(_metrics_frame(spark, rows, run_name(now), now), layout.metrics)
+
+
 def _union(frames) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
@@ -70,9 +87,12 @@ def _flatten(parts):
 
 
 def _ingest_landed(spark: SparkSession, landing_path: str, name: str, now: _dt.datetime) -> DataFrame:
-    """Replay one feed's landing folder through the incremental ingest on a fresh checkpoint."""
+    """Replay one feed's landing folder, or landed Parquet table, through the incremental ingest."""
     stage = shared_dir(spark, f"ingest-{name}")
-    ingest_feed(spark, landing_path, FEEDS[name], f"{stage}/table", f"{stage}/checkpoint", now)
+    if landing_path.endswith(".parquet"):
+        ingest_feed_table(spark, landing_path, f"{stage}/table", f"{stage}/checkpoint", now)
+    else:
+        ingest_feed(spark, landing_path, FEEDS[name], f"{stage}/table", f"{stage}/checkpoint", now)
     return spark.read.parquet(f"{stage}/table").drop(BRONZE_TS)
 
 
@@ -96,13 +116,30 @@ def run_bronze(spark: SparkSession, source: Callable[[str], DataFrame], layout:
     return _flatten(in_parallel([lambda n=n: load(n) for n in SNAPSHOT_TABLES + FEED_TABLES]))
 
 
-def _clean_snapshot_table(spark: SparkSession, layout: RunLayout, now: _dt.datetime, name: str):
-    spec = SNAPSHOTS[name]
-    cleaned = clean_snapshot(spark.read.parquet(layout.table("bronze", f"bronze_{name}")), spec, now)
+def write_silver_snapshot(raw: DataFrame, layout: RunLayout, now: _dt.datetime, name: str):
+    """Clean a snapshot and replace its silver table; returns the counts of every rule, that on the id included."""
+    spec, missing_id = SNAPSHOTS[name], [id_drop_rule(SNAPSHOTS[name])]
+    raw, raw_obs = observe_rules(raw, missing_id, f"{spec.silver}_ids")
+    cleaned = clean_snapshot(raw, spec, now)
     observed, obs = observe_rules(cleaned.checked, cleaned.rules, spec.silver)
     table = enforce(observed, cleaned.rules).withColumn(SILVER_TS, F.lit(now).cast("timestamp"))
     table.write.mode("overwrite").parquet(layout.table("silver", spec.silver))
-    return observed_counts(obs, cleaned.rules, "silver", spec.silver)
+    return (observed_counts(raw_obs, missing_id, "silver", spec.silver)
+            + observed_counts(obs, cleaned.rules, "silver", spec.silver))
+
+
+def _clean_snapshot_table(spark: SparkSession, layout: RunLayout, now: _dt.datetime, name: str):
+    return write_silver_snapshot(spark.read.parquet(layout.table("bronze", f"bronze_{name}")), layout, now, name)
+
+
+def feed_rule_counts(spark: SparkSession, metrics_path: str, name: str, now: _dt.datetime):
+    """A feed stream's rule counts, added up over its micro-batches."""
+    spec = FEEDS[name]
+    totals = spark.read.parquet(f"{metrics_path}/rules").groupBy("rule_name").agg(
+        F.sum("total_records").alias("t"), F.sum("failed_records").alias("f")).collect()
+    by_rule = {r["rule_name"]: (int(r["t"]), int(r["f"])) for r in totals}
+    counts = [(rule, *by_rule.get(rule.name, (0, 0))) for rule in spec.rules(now)]
+    return [("silver", spec.silver, rule.name, rule.action, t, t - f, f) for rule, t, f in counts]
 
 
 def _replay_feed(spark: SparkSession, layout: RunLayout, now: _dt.datetime, name: str):
@@ -113,15 +150,7 @@ def _replay_feed(spark: SparkSession, layout: RunLayout, now: _dt.datetime, name
     stream_silver_feed(spark, bronze, spec, f"{stage}/table", f"{stage}/metrics", f"{stage}/checkpoint", now,
                        bronze_schema=spark.read.parquet(bronze).schema)
     read_silver_feed(spark, f"{stage}/table").write.mode("overwrite").parquet(layout.table("silver", spec.silver))
-    totals = spark.read.parquet(f"{stage}/metrics/rules").groupBy("rule_name").agg(
-        F.sum("total_records").alias("t"), F.sum("failed_records").alias("f")).collect()
-    by_rule = {r["rule_name"]: r for r in totals}
-    rows = []
-    for rule in spec.rules(now):
-        r = by_rule.get(rule.name)
-        t, f = (int(r["t"]), int(r["f"])) if r else (0, 0)
-        rows.append(("silver", spec.silver, rule.name, rule.action, t, t - f, f))
-    return rows
+    return feed_rule_counts(spark, f"{stage}/metrics", name, now)
 
 
 def run_silver(spark: SparkSession, layout: RunLayout, now: _dt.datetime):
@@ -138,7 +167,7 @@ def _gold_model(spark: SparkSession, layout: RunLayout, now: _dt.datetime,
                        silver_source=lambda n: _read_silver(spark, layout, n), dimension_source=dims)
 
 
-def _write_gold(model: RetailModel, layout: RunLayout, name: str):
+def write_gold(model: RetailModel, layout: RunLayout, name: str):
     rules = model.gold_rules(name)
     observed, obs = observe_rules(model.gold(name), rules, name)
     observed.write.mode("overwrite").parquet(layout.table("gold", name))
@@ -148,9 +177,9 @@ def _write_gold(model: RetailModel, layout: RunLayout, name: str):
 def run_gold(spark: SparkSession, layout: RunLayout, now: _dt.datetime):
     """Dimensions first, then facts over the dimensions as written."""
     model = _gold_model(spark, layout, now)
-    rows = _flatten(in_parallel([lambda n=n: _write_gold(model, layout, n) for n in DIMENSIONS]))
+    rows = _flatten(in_parallel([lambda n=n: write_gold(model, layout, n) for n in DIMENSIONS]))
     written = _gold_model(spark, layout, now, written_dimensions=True)
-    rows += _flatten(in_parallel([lambda n=n: _write_gold(written, layout, n) for n in FACTS]))
+    rows += _flatten(in_parallel([lambda n=n: write_gold(written, layout, n) for n in FACTS]))
     return rows
 
 
@@ -186,23 +215,26 @@ def run_monitor(spark: SparkSession, layout: RunLayout, now: _dt.datetime) -> Da
 
 
 def run_daily(spark: SparkSession, source: Callable[[str], DataFrame], root: str, now=None,
-              fail_on_critical: bool = False, landing: dict | None = None) -> DataFrame:
+              fail_on_critical: bool = False, landing: dict | None = None, metrics: str | None = None) -> DataFrame:
     """Run every stage into ``root``; return the verdict (and raise on FAIL when asked).
 
     ``source`` yields each snapshot (and each feed not in ``landing``) by name;
-    ``landing`` maps feeds to landing folders of CSV/JSON files.
+    ``landing`` maps feeds to landing folders of CSV/JSON files or to landed Parquet tables.
+    ``metrics`` keeps the rule counts of all runs in one place; without it they stay in ``root``.
+    How the run ended is written to ``reports/run_status``.
     """
     prepare(spark)
     now = resolve_now(now)
-    layout = RunLayout(root.rstrip("/"))
-    run = "run-" + now.strftime("%Y%m%dT%H%M%SZ")
+    layout = RunLayout(root.rstrip("/"), metrics)
+    run = run_name(now)
     rows = run_bronze(spark, source, layout, now, landing)
     rows += run_silver(spark, layout, now)
     rows += run_gold(spark, layout, now)
-    # append-only across runs, idempotent within one: a rerun replaces only its own run's rows
-    (_metrics_frame(spark, rows, run, now).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(layout.metrics))
+    record_rules(spark, rows, layout, now)
     verdict = run_monitor(spark, layout, now)
+    ended = F.when(F.col("status") == "FAIL", "FAILED").otherwise("SUCCEEDED")
+    (verdict.select(F.lit(run).alias("run_id"), ended.alias("status"), "checked_at")
+     .write.mode("overwrite").parquet(layout.report("run_status")))
     if fail_on_critical and verdict.first()["status"] == "FAIL":
         raise RunFailed(f"health verdict FAIL for {run}; tables are written under {layout.root}")
     return verdict
@@ -211,7 +243,43 @@ def run_daily(spark: SparkSession, source: Callable[[str], DataFrame], root: str
 def daily_refresh(spark: SparkSession, source_dir: str, now=None, root: str | None = None) -> DataFrame:
     """The daily job over snapshots and feeds exported to ``source_dir``; returns the verdict row."""
     root = root or shared_dir(spark, "daily-refresh")
-    return run_daily(spark, lambda name: read_exported(spark, source_dir, name), root, now)
+    feeds = {name: f"{source_dir}/{name}.parquet" for name in FEEDS}
+    return run_daily(spark, lambda name: read_exported(spark, source_dir, name), root, now, landing=feeds)
+
+
+def summarise_bronze(spark: SparkSession, bronze_paths: dict) -> DataFrame:
+    """Per ingested feed: rows, malformed rows, landed files and rows without their id."""
+    return _union([spark.read.parquet(path).agg(
+        F.count(F.lit(1)).alias("rows_appended"),
+        F.count_if(F.col("_rescued_data").isNotNull()).alias("rescued_rows"),
+        F.count_distinct("_source_file").alias("files"),
+        F.count_if(F.col(FEEDS[feed].id_rule[1]).isNull()).alias("null_rule_failures"))
+        .select(F.lit(feed).alias("feed"), "rows_appended", "rescued_rows", "files", "null_rule_failures")
+        for feed, path in bronze_paths.items()])
+
+
+def bronze_feed_ingest(spark: SparkSession, source_dir: str, now=None, root: str | None = None) -> DataFrame:
+    """Append what has newly landed of the four feeds to their bronze tables; one summary row each.
+
+    Called again with the same ``root``, it goes on where it stopped.
+    """
+    prepare(spark)
+    now = resolve_now(now)
+    layout = RunLayout((root or shared_dir(spark, "bronze-feeds")).rstrip("/"))
+    paths = {name: layout.table("bronze", f"bronze_{name}") for name in FEEDS}
+    in_parallel([lambda n=n, p=p: ingest_feed_table(spark, f"{source_dir}/{n}.parquet", p,
+                                                    f"{layout.root}/_checkpoints/bronze_{n}", now)
+                 for n, p in paths.items()])
+    return summarise_bronze(spark, paths)
+
+
+def parquet_feed_ingest(spark: SparkSession, source_dir: str, now=None, root: str | None = None) -> DataFrame:
+    """Ad spend landed as Parquet, appended to bronze with its lineage and malformed-row marks; returns the table."""
+    prepare(spark)
+    root = (root or shared_dir(spark, "parquet-feed")).rstrip("/")
+    ingest_feed_table(spark, f"{source_dir}/ad_spend.parquet", f"{root}/bronze_ad_spend", f"{root}/_checkpoint",
+                      resolve_now(now))
+    return spark.read.parquet(f"{root}/bronze_ad_spend")
 
 
 def bronze_database_snapshot(spark: SparkSession, source_dir: str, now=None, root: str | None = None) -> DataFrame:

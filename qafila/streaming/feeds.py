@@ -54,6 +54,24 @@ def ingest_feed(spark: SparkSession, landing_path: str, spec: FeedSpec, bronze_p
     return query
 
 
+def table_pattern(path: str) -> str:
+    """``path`` as a pattern that matches only it: a stream takes a single file by pattern, a plain path must be a folder."""
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def ingest_feed_table(spark: SparkSession, table_path: str, bronze_path: str, checkpoint: str,
+                      now: _dt.datetime) -> None:
+    """Append the new files of a landed Parquet feed table to its bronze table, then stop.
+
+    Such a table has its rows' source file, arrival time and malformed-row marks
+    as columns, and bronze keeps them as they are.
+    """
+    schema = spark.read.parquet(table_path).schema
+    stream = stamp_bronze(spark.readStream.schema(schema).parquet(table_pattern(table_path)), now)
+    (stream.writeStream.format("parquet").option("path", bronze_path).option("checkpointLocation", checkpoint)
+     .outputMode("append").trigger(**AVAILABLE_NOW).start().awaitTermination())
+
+
 def _partitions(spec: FeedSpec) -> dict:
     if spec.name == "exchange_rates":
         return {"year": "INT", "month": "BIGINT", "day": "BIGINT"}
@@ -69,11 +87,7 @@ def _previous_state(spark: SparkSession, state_path: str, batch_id: int, schema)
     """
     if batch_id == 0:
         return None
-    states = spark.read.schema(schema).parquet(state_path)
-    last = states.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return None
-    return states.where(F.col("batch_id") == last).drop("batch_id")
+    return spark.read.schema(schema).parquet(f"{state_path}/batch_id={batch_id - 1}")
 
 
 def start_silver_feed(spark: SparkSession, bronze_path: str, spec: FeedSpec, silver_path: str,
@@ -94,7 +108,7 @@ def start_silver_feed(spark: SparkSession, bronze_path: str, spec: FeedSpec, sil
     run_at = F.lit(now).cast("timestamp")
     keys = list(spec.key)
     state_path = f"{metrics_path}/state"
-    state_schema = prepared.select(*keys, ARRIVAL).withColumn("batch_id", F.lit(0).cast("bigint")).schema
+    state_schema = prepared.select(*keys, ARRIVAL).schema
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         anchors = _previous_state(batch.sparkSession, state_path, batch_id, state_schema)
