@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Rows on which costs and selectivities are measured.
+#: Rows on which costs and selectivities are measured, about.
 SAMPLE_ROWS = 2000
 
 BLANK = r"[\x20\x09-\x0D]"
@@ -94,9 +94,9 @@ def standard_rules(text: str = "text") -> list[Rule]:
     ]
 
 
-def order_by_yield(docs: DataFrame, rules: list[Rule]) -> list[Rule]:
-    """``rules`` by rejections per cost on the first :data:`SAMPLE_ROWS` rows, best first; ties keep their order."""
-    sample = docs.limit(SAMPLE_ROWS).cache()
+def order_by_yield(sample: DataFrame, rules: list[Rule]) -> list[Rule]:
+    """``rules`` by rejections per cost on ``sample``, best first; ties keep their order."""
+    sample = sample.cache()
     try:
         sample.count()
         measured = []
@@ -119,10 +119,14 @@ def apply_rules(docs: DataFrame, text: str = "text", rules: list[Rule] | None =
     not. A null text has no words and fails. Repeated rows are judged alike, an
     empty table stays empty, and input columns named like added ones are replaced.
     """
-    stats = text_statistics(docs, text).withColumn(
-        "base_failed", (F.col("n_words") < min_words) | share(F.col("n_repeat_words"), F.col("n_words"), max_repeated))
+    def with_base(rows: DataFrame) -> DataFrame:
+        repeated = share(F.col("n_repeat_words"), F.col("n_words"), max_repeated)
+        return text_statistics(rows, text).withColumn("base_failed", (F.col("n_words") < min_words) | repeated)
+
+    stats = with_base(docs)
+    sample = with_base(docs.sample(min(1.0, SAMPLE_ROWS / max(1, docs.count())), seed=0)).where("not base_failed")
     first = F.when(F.col("base_failed"), F.lit("base"))
-    for rule in order_by_yield(stats.where(~F.col("base_failed")), rules or standard_rules(text)):
+    for rule in order_by_yield(sample, rules or standard_rules(text)):
         first = first.when(rule.fails, F.lit(rule.name))
     return (stats.withColumn("failed_rule", first)
             .withColumn("kept", F.col("failed_rule").isNull()).drop("_words"))
