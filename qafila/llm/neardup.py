@@ -36,7 +36,7 @@ from qafila.llm.shared import arrow_rows, keep, short_batches
 
 BANDS, ROWS = 32, 5
 #: Registers of a sketch; the first ``BANDS * ROWS`` form the bands, all serve to estimate.
-REGISTERS = 640
+REGISTERS = 512
 #: Ratio between the minima that neighbouring register values stand for.
 BASE = 1.1
 #: A pair is dropped before confirmation if the wanted similarity is less likely
@@ -202,13 +202,14 @@ def _judge_block(values: np.ndarray, size: np.ndarray, component: np.ndarray, le
     return p, q
 
 
-def _across(classes: DataFrame, components: DataFrame, similarity: float, best_only: bool) -> DataFrame:
+def _across(shared: DataFrame, classes: DataFrame, components: DataFrame, similarity: float,
+            best_only: bool) -> DataFrame:
     """Likely pairs of classes that share a band value but not a component; or each class's likeliest only.
 
     A band value's classes are dealt into blocks; every pair of blocks meets in one
     row of bounded size, within which the pairs are judged.
     """
-    labelled = (_bands(classes).join(components, "node", "left")
+    labelled = (shared.select("node", "nr", "band").join(components, "node", "left")
                 .withColumn("component", F.coalesce("component", "node")))
     mixed = (labelled.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"))
              .where("x <> y").select("band"))
@@ -257,15 +258,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
 
     bands = _bands(classes)
     hubs = bands.groupBy("band").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    to_hub = (bands.join(hubs, "band").where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))
-              .distinct())
+    shared = keep(bands.join(hubs.drop("n"), "band"), "shared-bands")
+    to_hub = shared.where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
     similarity = percent / 100
     links = keep(_confirmed(keep(_likely(to_hub, classes, similarity), "pairs"), classes, docs, text, words, percent),
                  "links")
     components = keep(connected_components(links), "components")
     for best_only in (True, False):
         with arrow_rows(docs.sparkSession, 8):  # a row holds two blocks
-            more = keep(_across(classes, components, similarity, best_only), "pairs")
+            more = keep(_across(shared, classes, components, similarity, best_only), "pairs")
         if more.isEmpty():
             break
         found = keep(_confirmed(more, classes, docs, text, words, percent), "links")
