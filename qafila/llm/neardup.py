@@ -68,8 +68,12 @@ def registers(sets: np.ndarray) -> bytes:
     """The sketch of a shingle set: truncated logarithms of its smallest hashes, larger for smaller minima."""
     low = np.full(REGISTERS, 2 ** 32 - 1, np.uint32)
     short = sets.astype(np.uint32)
-    for part in np.array_split(short, max(1, len(short) // 2048)):
-        np.minimum(low, ((part[None, :] ^ _MASK[:, None]) * _ODD[:, None]).min(axis=1), out=low)
+    room = np.empty((min(128, len(short)), REGISTERS), np.uint32)  # small enough for a core's cache
+    for at in range(0, len(short), 128):
+        part = short[at:at + 128, None]
+        hashed = np.bitwise_xor(part, _MASK, out=room[:len(part)])
+        np.multiply(hashed, _ODD, out=hashed)
+        np.minimum(low, hashed.min(axis=0), out=low)
     exponential = -np.log1p(-(low + 0.5) / 2 ** 32)
     return np.clip(np.floor(1 - np.log(exponential) / np.log(BASE)) + 20, 0, 255).astype(np.uint8).tobytes()
 
