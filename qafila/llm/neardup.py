@@ -12,8 +12,8 @@ likelier the more two sets share. The search has these steps:
    similarity; pairs that may reach it are confirmed on their full shingle sets;
 4. linked classes are joined to connected components;
 5. where a band value still holds classes of different components, these are
-   compared block by block within the tasks: first every class with its likeliest
-   partner, which joins most of a large group, then all pairs still apart.
+   compared block by block within the tasks: few classes at once, many first with
+   their likeliest partners, which joins most of a large group, then all still apart.
 
 A pair at exactly the wanted similarity shares no band value, and is lost, with a
 probability of ``(1 - similarity ** ROWS) ** BANDS``: under 1e-8 at 0.85, 3e-6 at 0.8.
@@ -44,6 +44,8 @@ BASE = 1.1
 DOUBT = 8.0
 #: Classes of one band value that are compared as one block.
 BLOCK = 1024
+#: Up to so many classes of a band value are all compared at once, without looking for the likeliest partners first.
+FEW = 64
 
 _RANDOM = np.random.default_rng(20240229)
 _ODD = (_RANDOM.integers(0, 2 ** 31, REGISTERS, dtype=np.uint64) * 2 + 1).astype(np.uint32)
@@ -211,31 +213,31 @@ def _across(shared: DataFrame, classes: DataFrame, components: DataFrame, simila
     """Likely pairs of classes that share a band value but not a component; or each class's likeliest only.
 
     A band value's classes are dealt into blocks; every pair of blocks meets in one
-    row of bounded size, within which the pairs are judged.
+    row of bounded size, within which the pairs are judged. Band values of at most
+    :data:`FEW` classes give all their pairs in the call for the likeliest, and none after.
     """
     labelled = (shared.select("node", "nr", "band").join(components, "node", "left")
                 .withColumn("component", F.coalesce("component", "node")))
-    mixed = (labelled.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-             .where("x <> y").select("band"))
-    per_band = Window.partitionBy("band")
+    mixed = (labelled.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"),
+                                          F.count(F.lit(1)).alias("n"))
+             .where((F.col("x") != F.col("y")) & (F.lit(best_only) | (F.col("n") > FEW))).select("band", "n"))
     members = ["at", "node", "component", "registers", "n_shingles"]
     rows = (labelled.join(mixed, "band")
-            .withColumn("at", F.floor((F.row_number().over(per_band.orderBy("node")) - 1) / BLOCK))
-            .withColumn("blocks", F.floor((F.count(F.lit(1)).over(per_band) - 1) / BLOCK) + 1)
-            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+            .withColumn("at", F.floor((F.row_number().over(Window.partitionBy("band").orderBy("node")) - 1) / BLOCK))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("n") - 1) / BLOCK))))
             .join(classes.select("node", "registers", "n_shingles"), "node")
-            .groupBy("band", "nr", F.least("at", "other").alias("i"), F.greatest("at", "other").alias("j"))
+            .groupBy("band", "nr", "n", F.least("at", "other").alias("i"), F.greatest("at", "other").alias("j"))
             .agg(F.collect_list(F.struct(*members)).alias("m"))
-            .select("nr", "i", "j", *(F.col(f"m.{c}").alias(c) for c in members)))
+            .select("nr", "n", "i", "j", *(F.col(f"m.{c}").alias(c) for c in members)))
 
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = []
-            for nr, i, j, at, node, component, sketch, size in batch.itertuples(index=False):
+            for nr, n, i, j, at, node, component, sketch, size in batch.itertuples(index=False):
                 at, values = np.asarray(at), np.frombuffer(b"".join(sketch), np.uint8).reshape(-1, REGISTERS)
                 own = np.unique(np.array(component, dtype=object), return_inverse=True)[1]
                 x, y = _judge_block(values, np.asarray(size, float), own, np.flatnonzero(at == i),
-                                    np.flatnonzero(at == j), nr, similarity, best_only)
+                                    np.flatnonzero(at == j), nr, similarity, best_only and n > FEW)
                 found += [(max(node[p], node[q]), min(node[p], node[q])) for p, q in zip(x, y)]
             yield pd.DataFrame(found, columns=["a", "b"])
 
@@ -272,7 +274,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
         with arrow_rows(docs.sparkSession, 8):  # a row holds two blocks
             more = keep(_across(shared, classes, components, similarity, best_only), "pairs")
         if more.isEmpty():
-            break
+            continue
         found = keep(_confirmed(more, classes, docs, text, words, percent), "links")
         if not found.isEmpty():
             links = links.unionByName(found)
