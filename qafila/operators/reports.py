@@ -36,10 +36,16 @@ def profit_by_month_tier(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
 def sales_by_zone_month(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
     zones = dim_customers.select("customer_key", "region_zone")
     j = fact.join(zones, "customer_key", "left").withColumn("year_month", month_of_key())
-    return j.groupBy("region_zone", "year_month").agg(
-        F.count_distinct("order_id").alias("orders"), F.count_distinct("customer_key").alias("customers"),
-        _sum_dec("final_amount").alias("final_amount"),
-        F.count_distinct(F.when(F.col("is_refund") == 1, F.col("order_id"))).alias("refunds"))
+    # an order has one customer and one month: counting orders, then customers, needs no distinct sets
+    cell = ["region_zone", "year_month"]
+    per_order = j.groupBy(*cell, "customer_key", "order_id").agg(
+        F.sum("final_amount").alias("final_amount"), F.max("is_refund").alias("is_refund"))
+    per_customer = per_order.groupBy(*cell, "customer_key").agg(
+        F.count("order_id").alias("orders"), F.sum("final_amount").alias("final_amount"),
+        F.sum("is_refund").alias("refunds"))
+    return per_customer.groupBy(*cell).agg(
+        F.sum("orders").alias("orders"), F.count("customer_key").alias("customers"),
+        _sum_dec("final_amount").alias("final_amount"), F.sum("refunds").alias("refunds"))
 
 
 def payment_method_mix(fact: DataFrame, dim_payment_method: DataFrame) -> DataFrame:

@@ -172,7 +172,7 @@ def payment_method_mix(spark: SparkSession, source_dir: str, now=None) -> DataFr
 
 
 def carrier_delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.carrier_delivery_performance(_model(spark, source_dir).silver("shipping_details"))
+    return reports.carrier_delivery_performance(_model(spark, source_dir).silver("shipping_details", "is_late_delivery"))
 
 
 def ad_platform_monthly(spark: SparkSession, source_dir: str, now=None) -> DataFrame:
@@ -184,7 +184,7 @@ def competitor_position_summary(spark: SparkSession, source_dir: str, now=None)
 
 
 def stock_balance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.stock_balance(_model(spark, source_dir).silver("inventory_movements"))
+    return reports.stock_balance(_model(spark, source_dir).silver("inventory_movements", "movement_date"))
 
 
 def product_rating_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -196,7 +196,7 @@ def approx_buyers_per_store_month(spark: SparkSession, source_dir: str) -> DataF
 
 
 def delivery_days_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.delivery_days_quantiles(_model(spark, source_dir).silver("shipping_details"))
+    return reports.delivery_days_quantiles(_model(spark, source_dir).silver("shipping_details", "is_late_delivery"))
 
 
 def orphan_key_report(spark: SparkSession, source_dir: str, now=None) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from contextlib import contextmanager
+from dataclasses import replace
 from functools import cached_property
 from typing import Callable
 
@@ -94,11 +95,21 @@ class RetailModel:
                 df.unpersist()
             self._persisted = None
 
-    def silver(self, name: str) -> DataFrame:
-        """The silver table: as written by an earlier stage when given, else cleaned here."""
+    def silver(self, name: str, through: str | None = None) -> DataFrame:
+        """The silver table: as written by an earlier stage when given, else cleaned here.
+
+        ``through`` names the last column, in the table's order, that the caller needs of a
+        snapshot. Its versions are then told apart by the columns up to there, which gives
+        the same values and keeps long texts after it out of the shuffle.
+        """
         if self._silver_source is not None:
             return self._silver_source(name)
-        return self.cleaned(name).table
+        if through is None or self._persisted is not None:
+            return self.cleaned(name).table
+        spec = SNAPSHOTS[name]
+        columns = spec.columns[:spec.columns.index(through) + 1]
+        derived = {c: expression for c, expression in spec.derived.items() if c in columns}
+        return clean_snapshot(self.bronze(name), replace(spec, columns=columns, derived=derived), self.now).table
 
     # ------------------------------------------------------------ dimensions
     def _dimension(self, name: str, build):
@@ -131,8 +142,9 @@ class RetailModel:
     # ------------------------------------------------------------ facts
     @cached_property
     def fact_sales(self) -> DataFrame:
-        return facts.fact_sales(self.silver("sales_orders"), self.silver("payment_transactions"),
-                                self.silver("shipping_details"), self.dim_customers, self.dim_products,
+        return facts.fact_sales(self.silver("sales_orders", "final_amount"),
+                                self.silver("payment_transactions", "settlement_status"),
+                                self.silver("shipping_details", "is_late_delivery"), self.dim_customers, self.dim_products,
                                 self.dim_stores, self.now)
 
     @cached_property

@@ -37,10 +37,12 @@ def model_rule_metrics(model: RetailModel) -> DataFrame:
                                  F.lit(model.now).cast("timestamp").alias("run_at"), "*")
 
 
-def model_layer_counts(model: RetailModel) -> DataFrame:
+def model_layer_counts(model: RetailModel, gold: bool = True) -> DataFrame:
+    """Rows of every bronze and silver table and, unless left out, every gold one."""
     frames = [health.table_count(model.bronze(n), "bronze", f"bronze_{n}") for n in SOURCE_TABLES]
     frames += [health.table_count(model.silver(n), "silver", f"silver_{n}") for n in SOURCE_TABLES]
-    frames += [health.table_count(model.gold(n), "gold", n) for n in DIMENSIONS + FACTS]
+    if gold:
+        frames += [health.table_count(model.gold(n), "gold", n) for n in DIMENSIONS + FACTS]
     return collect_small(frames)
 
 
@@ -81,9 +83,7 @@ def row_count_report(spark: SparkSession, source_dir: str, now=None) -> DataFram
 
 def filter_rate_report(spark: SparkSession, source_dir: str, now=None) -> DataFrame:
     m = RetailModel.from_folder(spark, source_dir, now)
-    with m.cached():
-        counts = model_layer_counts(m)
-    return health.filter_rate_report(model_filter_pairs(m, counts))
+    return health.filter_rate_report(model_filter_pairs(m, model_layer_counts(m, gold=False)))
 
 
 def model_issues(m: RetailModel) -> DataFrame:

@@ -45,12 +45,9 @@ def build_session(master: str | None = None, app_name: str = "qafila",
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the session-level settings jobs depend on to an existing session."""
+    """Apply the settings jobs depend on to an existing session; one that cannot be set is an error."""
     for key, value in JOB_CONF.items():
-        try:
-            spark.conf.set(key, value)
-        except Exception:  # static or locked settings stay as the cluster set them
-            pass
+        spark.conf.set(key, value)
     return spark
 
 
