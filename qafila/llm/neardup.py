@@ -22,7 +22,6 @@ probability of ``(1 - similarity ** ROWS) ** BANDS``: under 1e-8 at 0.85, 3e-6 a
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -42,8 +41,10 @@ BASE = 1.1
 #: A pair is dropped before confirmation if the wanted similarity is less likely
 #: than the best-fitting one by more than this log ratio (4 standard deviations).
 DOUBT = 8.0
-#: Classes of one band value that are compared as one block.
+#: Classes of one band value that are compared as one block, on average.
 BLOCK = 1024
+#: Classes on each side of a tile, a set of pairs that are confirmed together so that each of their texts is read once.
+SIDE = 16
 #: Up to so many classes of a band value are all compared at once, without looking for the likeliest partners first.
 FEW = 64
 
@@ -102,11 +103,6 @@ def may_reach(similarity: float, larger: np.ndarray, smaller: np.ndarray, equal:
     return (most >= similarity - 1e-9) & (above >= best - DOUBT)
 
 
-@lru_cache(maxsize=64)
-def _remembered_shingles(text: str, words: int) -> np.ndarray:
-    return shingles(text, words)
-
-
 def sketches(docs: DataFrame, words: int, doc_id: str, text: str) -> DataFrame:
     """Per document: id, hash of the text, set size, the set's 128-bit fingerprint (``node``) and registers."""
     @F.pandas_udf("n_shingles long, node binary, registers binary")
@@ -153,26 +149,50 @@ def _likely(pairs: DataFrame, classes: DataFrame, similarity: float) -> DataFram
     return pairs.where(likely("r_a", "r_b", "n_a", "n_b")).select("a", "b")
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, text: str, words: int,
+def _hub_tiles(pairs: DataFrame) -> DataFrame:
+    """Pairs of classes with their hubs, in tiles: ``nodes``, and the places ``x`` and ``y`` in it of each pair."""
+    sizes = pairs.groupBy("b").agg(F.ceil(F.count(F.lit(1)) / (2 * SIDE)).alias("parts"))
+    tiles = (pairs.join(sizes, "b").groupBy("b", F.pmod(F.xxhash64("a"), "parts").alias("part"))
+             .agg(F.collect_list("a").alias("others")))
+    others = F.size("others")
+    return tiles.select(F.concat(F.array("b"), "others").alias("nodes"), F.sequence(F.lit(1), others).alias("x"),
+                        F.array_repeat(F.lit(0), others).alias("y"))
+
+
+def _tiles(node: np.ndarray, p: np.ndarray, q: np.ndarray) -> Iterator[tuple[list[bytes], np.ndarray, np.ndarray]]:
+    """The pairs of places ``p, q`` in ``node``, in tiles of at most :data:`SIDE` classes on each side."""
+    rows, columns = (np.unique(end, return_inverse=True)[1] // SIDE for end in (p, q))
+    order = np.lexsort((columns, rows))
+    cuts = np.flatnonzero(np.diff(rows[order]) | np.diff(columns[order])) + 1
+    for tile in np.split(order, cuts) if len(order) else []:
+        places, at = np.unique(np.concatenate([p[tile], q[tile]]), return_inverse=True)
+        yield [node[i] for i in places], at[:len(tile)], at[len(tile):]
+
+
+def _confirmed(tiles: DataFrame, classes: DataFrame, docs: DataFrame, text: str, words: int,
                percent: int) -> DataFrame:
-    """The pairs whose full sets share at least ``percent`` of their union."""
-    @F.pandas_udf("boolean")
-    def close(a: pd.Series, b: pd.Series) -> pd.Series:
-        out = []
-        for one, other in zip(a, b):
-            first, second = _remembered_shingles(one, words), _remembered_shingles(other, words)
-            common = len(np.intersect1d(first, second, assume_unique=True))
-            out.append(100 * common >= percent * (len(first) + len(second) - common))
-        return pd.Series(out, dtype=bool)
-
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = classes.join(ends, "node").select("node", "text_key")
-    texts = (docs.select(text_key(F.col(text)).alias("text_key"), F.col(text).alias("content"))
+    """The pairs (``a, b``) of the tiles whose full sets share at least ``percent`` of their union."""
+    def close(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for nodes, x, y, places, contents in batch.itertuples(index=False):
+                sets = {at: shingles(content, words) for at, content in zip(places, contents)}
+                for i, j in zip(x, y):
+                    common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                    if 100 * common >= percent * (len(sets[i]) + len(sets[j]) - common):
+                        found.append((nodes[i], nodes[j]))
+            yield pd.DataFrame(found, columns=["a", "b"])
+
+    tiles = keep(tiles.withColumn("tile", F.monotonically_increasing_id()), "tiles")
+    ends = tiles.select("tile", F.posexplode("nodes").alias("at", "node"))
+    wanted = classes.join(ends.select("node").distinct(), "node").select("node", "text_key")
+    texts = (docs.select(text_key(F.col(text)).alias("text_key"), F.coalesce(F.col(text), F.lit("")).alias("content"))
              .join(wanted, "text_key").dropDuplicates(["text_key", "node"]).select("node", "content"))
-    texts = keep(texts, "texts")
-    for end in "ab":
-        pairs = pairs.join(texts.select(F.col("node").alias(end), F.col("content").alias(f"text_{end}")), end)
-    return pairs.where(close("text_a", "text_b")).select("a", "b")
+    filled = (ends.join(keep(texts, "texts"), "node").groupBy("tile")
+              .agg(F.collect_list(F.struct("at", "content")).alias("t")).join(tiles, "tile")
+              .select("nodes", "x", "y", F.col("t.at").alias("places"), F.col("t.content").alias("contents")))
+    with arrow_rows(docs.sparkSession, 16):  # a row holds the texts of a tile
+        return keep(filled.mapInPandas(close, "a binary, b binary"), "links")
 
 
 def _judge_block(values: np.ndarray, size: np.ndarray, component: np.ndarray, left: np.ndarray, right: np.ndarray,
@@ -210,21 +230,27 @@ def _judge_block(values: np.ndarray, size: np.ndarray, component: np.ndarray, le
 
 def _across(shared: DataFrame, classes: DataFrame, components: DataFrame, similarity: float,
             best_only: bool) -> DataFrame:
-    """Likely pairs of classes that share a band value but not a component; or each class's likeliest only.
+    """Tiles of likely pairs of classes that share a band value but not a component; or each class's likeliest only.
 
-    A band value's classes are dealt into blocks; every pair of blocks meets in one
-    row of bounded size, within which the pairs are judged. Band values of at most
-    :data:`FEW` classes give all their pairs in the call for the likeliest, and none after.
+    A band value's classes are dealt into blocks, those of its largest component apart
+    from the rest. Blocks meet in pairs, in rows of bounded size, within which the classes
+    are judged; blocks of the largest component need not meet each other. Band values of
+    at most :data:`FEW` classes give all their pairs in the call for the likeliest, and none after.
     """
     labelled = (shared.select("node", "nr", "band").join(components, "node", "left")
                 .withColumn("component", F.coalesce("component", "node")))
-    mixed = (labelled.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"),
-                                          F.count(F.lit(1)).alias("n"))
-             .where((F.col("x") != F.col("y")) & (F.lit(best_only) | (F.col("n") > FEW))).select("band", "n"))
+    mixed = (labelled.groupBy("band", "component").agg(F.count(F.lit(1)).alias("size"))
+             .groupBy("band").agg(F.sum("size").alias("n"), F.max(F.struct("size", "component")).alias("largest"))
+             .where((F.col("n") > F.col("largest.size")) & (F.lit(best_only) | (F.col("n") > FEW)))
+             .select("band", "n", F.col("largest.component").alias("largest"),
+                     F.ceil(F.col("largest.size") / BLOCK).alias("first"),
+                     F.ceil((F.col("n") - F.col("largest.size")) / BLOCK).alias("rest")))
+    joined, drawn = F.col("component") == F.col("largest"), F.xxhash64("node")
     members = ["at", "node", "component", "registers", "n_shingles"]
     rows = (labelled.join(mixed, "band")
-            .withColumn("at", F.floor((F.row_number().over(Window.partitionBy("band").orderBy("node")) - 1) / BLOCK))
-            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("n") - 1) / BLOCK))))
+            .withColumn("at", F.when(joined, F.pmod(drawn, "first")).otherwise(F.col("first") + F.pmod(drawn, "rest")))
+            .withColumn("other", F.explode(F.sequence(F.when(joined, F.col("first")).otherwise(F.lit(0)),
+                                                      F.col("first") + F.col("rest") - 1)))
             .join(classes.select("node", "registers", "n_shingles"), "node")
             .groupBy("band", "nr", "n", F.least("at", "other").alias("i"), F.greatest("at", "other").alias("j"))
             .agg(F.collect_list(F.struct(*members)).alias("m"))
@@ -238,10 +264,12 @@ def _across(shared: DataFrame, classes: DataFrame, components: DataFrame, simila
                 own = np.unique(np.array(component, dtype=object), return_inverse=True)[1]
                 x, y = _judge_block(values, np.asarray(size, float), own, np.flatnonzero(at == i),
                                     np.flatnonzero(at == j), nr, similarity, best_only and n > FEW)
-                found += [(max(node[p], node[q]), min(node[p], node[q])) for p, q in zip(x, y)]
-            yield pd.DataFrame(found, columns=["a", "b"])
+                if i == j and len(x):  # a block that meets itself finds its pairs both ways round
+                    x, y = np.unique(np.sort(np.stack([x, y]), axis=0), axis=1)
+                found += _tiles(node, x, y)
+            yield pd.DataFrame(found, columns=["nodes", "x", "y"])
 
-    return rows.mapInPandas(judge, "a binary, b binary").distinct()
+    return rows.mapInPandas(judge, "nodes array<binary>, x array<int>, y array<int>")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id",
@@ -267,15 +295,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
     shared = keep(bands.join(hubs.drop("n"), "band"), "shared-bands")
     to_hub = shared.where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
     similarity = percent / 100
-    links = keep(_confirmed(keep(_likely(to_hub, classes, similarity), "pairs"), classes, docs, text, words, percent),
-                 "links")
+    likely = keep(_likely(to_hub, classes, similarity), "pairs")
+    links = _confirmed(_hub_tiles(likely), classes, docs, text, words, percent)
     components = keep(connected_components(links), "components")
     for best_only in (True, False):
         with arrow_rows(docs.sparkSession, 8):  # a row holds two blocks
-            more = keep(_across(shared, classes, components, similarity, best_only), "pairs")
+            more = keep(_across(shared, classes, components, similarity, best_only), "tiles")
         if more.isEmpty():
             continue
-        found = keep(_confirmed(more, classes, docs, text, words, percent), "links")
+        found = _confirmed(more, classes, docs, text, words, percent)
         if not found.isEmpty():
             links = links.unionByName(found)
             components = keep(connected_components(links), "components")

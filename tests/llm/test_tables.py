@@ -77,6 +77,35 @@ def test_components(spark):
     assert {bytes(r.node): bytes(r.component) for r in found} == {b"%03d" % i: b"000" if i < 21 else b"021" for i in range(41)}
 
 
+def groups_by_brute_force(texts):
+    """Each text's shingle set, and the first text of its group at 85 % of three-word shingles."""
+    sets = [set(neardup.shingles(t or "", 3).tolist()) for t in texts]
+    label = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            common = len(sets[a] & sets[b])
+            if common and 100 * common >= 85 * len(sets[a] | sets[b]) and label[a] != label[b]:
+                low, high = sorted((label[a], label[b]))
+                label = [low if x == high else x for x in label]
+    return sets, label
+
+
+def test_large_group_of_near_duplicates_met_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "BLOCK", 16)
+    monkeypatch.setattr(neardup, "FEW", 8)
+    random = np.random.default_rng(9)
+    base, texts = np.array([f"w{i}" for i in range(150)]), []
+    for _ in range(260):  # made-up copies; most pairs of them lie just below the wanted similarity
+        copy = base.copy()
+        copy[random.choice(150, random.integers(2, 8), replace=False)] = f"x{random.integers(1000)}"
+        texts.append(" ".join(copy))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    label = groups_by_brute_force(texts)[1]
+    assert 3 < len(set(label)) < 200
+    rows = neardup.near_duplicates(docs, words=3, percent=85).collect()
+    assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(label))
+
+
 def test_near_duplicates_equal_brute_force(spark):
     random = np.random.default_rng(3)
     words = np.array([f"w{i}" for i in range(400)])
@@ -88,14 +117,7 @@ def test_near_duplicates_equal_brute_force(spark):
             copy[random.integers(0, 60, changes)] = random.choice(words, changes)
             texts.append(" ".join(copy))
     docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id long, text string, node int")
-    sets = [set(neardup.shingles(t or "", 3).tolist()) for t in texts]
-    label = list(range(len(texts)))
-    for a in range(len(texts)):
-        for b in range(a):
-            common = len(sets[a] & sets[b])
-            if common and 100 * common >= 85 * len(sets[a] | sets[b]) and label[a] != label[b]:
-                low, high = sorted((label[a], label[b]))
-                label = [low if x == high else x for x in label]
+    sets, label = groups_by_brute_force(texts)
     rows = neardup.near_duplicates(docs, words=3, percent=85).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in rows} == {
         i: (len(sets[i]), label[i], label[i] == i) for i in range(len(texts))}
