@@ -247,11 +247,10 @@ def _across(shared: DataFrame, classes: DataFrame, components: DataFrame, simila
                      F.ceil((F.col("n") - F.col("largest.size")) / BLOCK).alias("rest")))
     joined, drawn = F.col("component") == F.col("largest"), F.xxhash64("node")
     members = ["at", "node", "component", "registers", "n_shingles"]
-    rows = (labelled.join(mixed, "band")
+    rows = (labelled.join(mixed, "band").join(classes.select("node", "registers", "n_shingles"), "node")
             .withColumn("at", F.when(joined, F.pmod(drawn, "first")).otherwise(F.col("first") + F.pmod(drawn, "rest")))
             .withColumn("other", F.explode(F.sequence(F.when(joined, F.col("first")).otherwise(F.lit(0)),
                                                       F.col("first") + F.col("rest") - 1)))
-            .join(classes.select("node", "registers", "n_shingles"), "node")
             .groupBy("band", "nr", "n", F.least("at", "other").alias("i"), F.greatest("at", "other").alias("j"))
             .agg(F.collect_list(F.struct(*members)).alias("m"))
             .select("nr", "n", "i", "j", *(F.col(f"m.{c}").alias(c) for c in members)))
