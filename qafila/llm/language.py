@@ -19,8 +19,8 @@ from pyspark.sql.window import Window
 from qafila.llm.features import BUCKETS, WIDTH, hashed_ngrams, sums_by_text
 from qafila.llm.shared import keep, short_batches, sum_arrays
 
-#: Labelled texts from which the n-gram models are counted, about this many at most.
-LABELLED_ROWS = 20_000
+#: Distinct texts from which a language's n-gram model is counted, at least; all of them if it has fewer.
+LABELLED_TEXTS = 20_000
 #: Share of each model that is spread evenly over all n-grams.
 EVEN = 0.1
 #: Name of the hypothesis that a text is in none of the known languages.
@@ -37,24 +37,27 @@ SUFFIX_LANGUAGE = {"de": "de", "at": "de", "fr": "fr", "es": "es", "mx": "es", "
 def fit_languages(docs: DataFrame, label: str = "lang", text: str = "text") -> tuple[list[str], np.ndarray]:
     """Known languages and the log probability of each n-gram bucket in them; :data:`UNKNOWN` comes last.
 
-    The sample of labelled texts is drawn by hash at a rate that gives about
-    :data:`LABELLED_ROWS` rows, or all of them if there are fewer.
+    Each language's distinct texts are drawn by hash at a rate of its own, so that a rare one is
+    learnt from as many as it has, however large the table is.
     """
-    labelled = docs.where(F.col(label).isNotNull() & F.col(text).isNotNull())
-    sizes = {r[label]: r["count"] for r in labelled.groupBy(label).count().orderBy(label).collect()}
-    languages = [name for name in sizes if name != UNKNOWN]
-    rate = min(1.0, LABELLED_ROWS / max(1, sum(sizes.values())))
-    sample = labelled.where(F.pmod(F.xxhash64(text), F.lit(1 << 30)) < rate * (1 << 30)).select(
+    short_batches(docs.sparkSession)
+    labelled = docs.where(F.col(label).isNotNull() & (F.col(label) != UNKNOWN) & F.col(text).isNotNull()).select(
         F.col(label).alias("label"), F.col(text).alias("text"))
+    sizes = labelled.groupBy("label").agg(F.approx_count_distinct(F.xxhash64("text")).alias("n")).orderBy("label").collect()
+    languages = [r["label"] for r in sizes]
+    # The numbers of texts are estimates within a few percent; a quarter more is drawn to make up for that.
+    limits = [F.when(F.col("label") == r["label"], F.lit(int(min(1.0, 1.25 * LABELLED_TEXTS / r["n"]) * (1 << 30))))
+              for r in sizes]
+    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.coalesce(*limits, F.lit(0))
+    sample = labelled.where(drawn).distinct()
 
     def count(batch: pd.DataFrame) -> np.ndarray:
         buckets, lengths = hashed_ngrams(batch["text"])
-        at = np.repeat([languages.index(x) if x in languages else len(languages) for x in batch["label"]], lengths)
+        at = np.repeat([languages.index(x) for x in batch["label"]], lengths)
         cells = np.bincount(at.astype(np.int64) * BUCKETS + buckets, minlength=(len(languages) + 1) * BUCKETS)
         return cells.reshape(-1, BUCKETS)
 
     counts = sum_arrays(sample, count, (len(languages) + 1, BUCKETS))
-    counts[-1] = 0
     shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
     shares = (1 - EVEN) * shares + EVEN / BUCKETS
     shares[-1] = 1 / BUCKETS

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from qafila.llm import language, quality, rules, tokens
@@ -87,3 +88,15 @@ def test_languages(spark, two_languages):
     assert [found[i].language for i in range(1, 7)] == ["en", "de", "de", "und", "und", "und"]
     assert [found[i].language_known for i in range(1, 7)] == [True, True, True, False, False, False]
     assert language.identify_languages(asked.where("false"), model).count() == 0
+
+
+def test_rare_language_in_a_large_table(spark):
+    """Made-up texts: three in a rare language among very many others, and one text repeated very often."""
+    common = spark.range(400_000).select(
+        F.concat(F.lit("the house and the garden number "), F.col("id").cast("string")).alias("text"), F.lit("en").alias("lang"))
+    copies = spark.range(100_000).select(F.lit("etxe zuria").alias("text"), F.lit("eu").alias("lang"))
+    rare = spark.createDataFrame([(f"{w} eta lorategia ibaiaren ondoan daude " * 5, "eu") for w in
+                                  ("etxea", "mendia", "zubia")], "text string, lang string")
+    model = language.fit_languages(common.unionByName(copies).unionByName(rare))
+    found = language.identify_languages(rare, model, declared="lang").collect()
+    assert [(r.language, r.language_known) for r in found] == [("eu", True)] * 3
