@@ -27,8 +27,8 @@ from qafila.llm.shared import keep
 DEGREE = 40
 #: Rounds of neighbours of neighbours; fewer if nearly nothing changes any more.
 ROUNDS = 6
-#: New neighbours that a node takes from one meeting, at most; others can follow in later rounds.
-TAKEN = 8
+#: Nearest nodes that a search remembers and goes on from. With :data:`DEGREE` it gets stuck among near ones too early.
+REACH = 160
 #: Random partitions of the vectors for the first neighbours, and vectors in a cell.
 PARTITIONS, CELL = 4, 400
 #: Nodes that come to a node's meeting from outside its own neighbours; if more name it, it holds several.
@@ -60,11 +60,12 @@ def usable_vectors(table: DataFrame, vec_id: str, embedding: str) -> DataFrame:
             .withColumn("c", encode("vector")).select("id", "vector", "c.*"))
 
 
-def meet(members: DataFrame, codes: DataFrame, taken: int) -> DataFrame:
+def meet(members: DataFrame, codes: DataFrame) -> DataFrame:
     """Let the members of each group (``g, h``) find the nearest of the others: ``id, other, score``.
 
     Members that ``ask`` look among those that ``answer``; of a pair, one must be ``fresh``.
-    Each takes at most ``taken``, and only ones nearer than ``low``.
+    Each takes the :data:`DEGREE` nearest that are nearer than ``low``. As a node keeps no more
+    neighbours than that, whoever is passed over here could not have become one.
     """
     columns = ["g", "h", "id", "ask", "answer", "fresh", "low", "scale", "code"]
 
@@ -75,7 +76,7 @@ def meet(members: DataFrame, codes: DataFrame, taken: int) -> DataFrame:
         ids, fresh = group["id"], group["fresh"]
         barred = (ids[a][:, None] == ids[b]) | ~(fresh[a][:, None] | fresh[b]) | (scores <= group["low"][a][:, None])
         scores[barred] = -np.inf
-        n = min(taken, len(b))
+        n = min(DEGREE, len(b))
         best = np.argpartition(-scores, n - 1, axis=1)[:, :n] if n < len(b) else np.tile(np.arange(len(b)), (len(a), 1))
         row, column = np.nonzero(np.take_along_axis(scores, best, 1) > -np.inf)
         chosen = best[row, column]
@@ -141,7 +142,7 @@ def _first_neighbours(codes: DataFrame, dimension: int, rows: int) -> DataFrame:
     members = placed.select("id", (F.col("cell") * PARTITIONS + F.col("t")).alias("g"),
                             F.pmod(F.xxhash64("id", "t"), crowd).alias("h"), *_members(), F.lit(True).alias("fresh"),
                             F.lit(float("-inf")).cast("float").alias("low"))
-    return nearest(meet(members, codes, DEGREE).withColumn("fresh", F.lit(True)), DEGREE)
+    return nearest(meet(members, codes).withColumn("fresh", F.lit(True)), DEGREE)
 
 
 def neighbour_graph(codes: DataFrame, dimension: int) -> DataFrame:
@@ -158,7 +159,7 @@ def neighbour_graph(codes: DataFrame, dimension: int) -> DataFrame:
                                       .otherwise(F.lit(float("-inf"))).cast("float").alias("low"))
         members = (own.unionByName(named_by).groupBy("g", "h", F.col("member").alias("id"))
                    .agg(F.max("fresh").alias("fresh")).join(low, "id").select("*", *_members()))
-        found = meet(members, codes, TAKEN).withColumn("fresh", F.lit(True))
+        found = meet(members, codes).withColumn("fresh", F.lit(True))
         known = graph.select("id", "other", "score", F.lit(False).alias("fresh"))
         graph = keep(nearest(known.unionByName(found), DEGREE), "graph")
         if graph.where("fresh").count() < 0.01 * rows * DEGREE:
@@ -167,7 +168,7 @@ def neighbour_graph(codes: DataFrame, dimension: int) -> DataFrame:
 
 
 def search(graph: DataFrame, codes: DataFrame, queries: DataFrame, hops: int = 3) -> DataFrame:
-    """Greedy search for the ``id`` rows of ``queries``: ``id, other, score`` of the nearest found.
+    """Greedy search for the ``id`` rows of ``queries``: ``id, other, score, rank`` of the nearest found.
 
     In every hop a query asks the neighbours of the nodes that it has found and not yet visited.
     """
@@ -175,7 +176,7 @@ def search(graph: DataFrame, codes: DataFrame, queries: DataFrame, hops: int = 3
                                                                "rank"), "found")
     flags = [F.lit(True).alias("fresh")]
     for _ in range(hops):
-        low = found.groupBy("id").agg(F.when(F.count(F.lit(1)) >= DEGREE, F.min("score"))
+        low = found.groupBy("id").agg(F.when(F.count(F.lit(1)) >= REACH, F.min("score"))
                                       .otherwise(F.lit(float("-inf"))).cast("float").alias("low"))
         asking = found.where("fresh").join(low, "id").select(
             F.col("other").alias("g"), "id", F.lit(True).alias("ask"), F.lit(False).alias("answer"), *flags, "low")
@@ -186,12 +187,12 @@ def search(graph: DataFrame, codes: DataFrame, queries: DataFrame, hops: int = 3
         asking = asking.withColumn("h", part)
         parts = asking.groupBy("g").agg(F.max("h").alias("n"))
         asked = (asked.join(parts, "g").withColumn("h", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n")))).drop("n"))
-        new = meet(asking.unionByName(asked), codes, DEGREE).withColumn("fresh", F.lit(True))
+        new = meet(asking.unionByName(asked), codes).withColumn("fresh", F.lit(True))
         known = found.select("id", "other", "score", F.lit(False).alias("fresh"))
-        found = keep(nearest(known.unionByName(new), DEGREE), "found")
+        found = keep(nearest(known.unionByName(new), REACH), "found")
         if found.where("fresh").isEmpty():
             break
-    return found.select("id", "other", "score")
+    return found.select("id", "other", "score", "rank")
 
 
 def nearest_neighbours(table: DataFrame, queries: Column, count: int = 20, vec_id: str = "vec_id",
@@ -202,13 +203,13 @@ def nearest_neighbours(table: DataFrame, queries: Column, count: int = 20, vec_i
     id, scores in double precision. All usable vectors but the query's own are candidates.
     Vectors that are null or zero, or hold null or non-finite components, take no part, nor do
     rows without an id; repeated ids count once. An empty table gives an empty result. Neighbours
-    can be missed: :data:`DEGREE` and :data:`ROUNDS` trade time for recall.
+    can be missed: :data:`DEGREE`, :data:`ROUNDS` and :data:`REACH` trade time for recall.
     """
     vectors = keep(usable_vectors(table, vec_id, embedding), "vectors")
     dimension = vectors.agg(F.max(F.size("vector"))).first()[0] or 1
     codes = vectors.select("id", "code", "scale")
     asked = vectors.select(F.col("id").alias(vec_id)).where(queries).select(F.col(vec_id).alias("id"))
-    found = search(neighbour_graph(codes, dimension), codes, asked)
+    found = search(neighbour_graph(codes, dimension), codes, asked).where(F.col("rank") <= max(DEGREE, 2 * count))
     pairs = (found.join(vectors.select("id", F.col("vector").alias("v")), "id")
              .join(vectors.select(F.col("id").alias("other"), F.col("vector").alias("w")), "other"))
     product = F.aggregate(F.zip_with("v", "w", lambda x, y: x.cast("double") * y.cast("double")), F.lit(0.0),

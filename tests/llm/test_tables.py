@@ -172,3 +172,19 @@ def test_neighbours_against_brute_force(spark, rows):
         hits, total = hits + len({r.vec_id for r in own} & set(best.tolist())), total + len(best)
     assert hits >= 0.9 * total
     assert len(found) == total
+
+
+def test_copies_do_not_hide_other_neighbours(spark, monkeypatch):
+    """Ten copies know only each other and one of fifty vectors far off; through it they must meet the rest."""
+    vectors = np.array([[1, 0, 0]] * 10 + [[0.1, 1, 0.01 * i] for i in range(50)])
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    known = {i: [j for j in range(11) if j != i] for i in range(10)}
+    known |= {i: np.argsort(-scores[i])[:neighbours.DEGREE].tolist() for i in range(10, 60)}
+    first = spark.createDataFrame([(i, j, float(scores[i, j]), True, rank) for i, others in known.items()
+                                   for rank, j in enumerate(others, 1)], "id long, other long, score float, fresh boolean, rank int")
+    monkeypatch.setattr(neighbours, "_first_neighbours", lambda *_: first)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    codes = neighbours.usable_vectors(table, "vec_id", "embedding").select("id", "code", "scale")
+    found = neighbours.neighbour_graph(codes, 3).where("id < 10").groupBy("id").count().collect()
+    assert [r["count"] for r in found] == [neighbours.DEGREE] * 10
