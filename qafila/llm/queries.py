@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qafila.llm import language, mixing, neardup, neighbours, packing, quality, rules, sharding, tokens
+from qafila.llm import language, mixing, neardup, neighbours, packing, quality, repetitions, rules, sharding, tokens
 
 #: Id of the end-of-text token in the byte-level vocabulary's training sequences.
 END_TOKEN = 2
@@ -81,3 +81,17 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     return neighbours.nearest_neighbours(table(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document: how many periodic runs it has, the longest one, and digests of all runs and of the collapsed text."""
+    found = repetitions.collapse_runs(docs)
+    # arrays compare field by field: the longest run first, of equal ones the one that starts first
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("back"), (-r["period"]).alias("short"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    start, length, period = -F.col("longest.back"), F.col("longest.length"), -F.col("longest.short")
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), length.alias("length"),
+        period.alias("period"), F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
