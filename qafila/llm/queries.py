@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qafila.llm import language, mixing, neardup, neighbours, packing, quality, repetitions, rules, sharding, tokens
+from qafila.llm import (language, mixing, neardup, neighbours, packing, passages, quality, repetitions, rules, sharding,
+                        tokens)
 
 #: Id of the end-of-text token in the byte-level vocabulary's training sequences.
 END_TOKEN = 2
@@ -83,6 +84,12 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return neighbours.nearest_neighbours(table(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0)
 
 
+def documents_without_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of every document repeat a passage of an earlier one, and a digest of the others."""
+    left = passages.remove_repeated_passages(table(spark, sf_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def run_digests(docs: DataFrame) -> DataFrame:
     """Per document: how many periodic runs it has, the longest one, and digests of all runs and of the collapsed text."""
     found = repetitions.collapse_runs(docs)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from qafila.llm.shared import short_batches
-from qafila.llm.suffixes import own_words, prefix_ranks, shared_prefix
+from qafila.llm.suffixes import number_words, prefix_ranks, shared_prefix
 
 #: Words of the texts that are sorted together.
 TOGETHER = 500_000
@@ -79,7 +79,7 @@ def maximal_pairs(words: np.ndarray, shortest: int) -> list[tuple[int, int, int]
 
 def find_runs(texts: list[list[bytes]], shortest: int) -> list[list[tuple[int, int, int]]]:
     """Per text, its runs ``(start, length, smallest period)`` of at least ``shortest`` words and two periods."""
-    words, starts = own_words(texts)
+    words, starts = number_words(texts, apart=True)
     runs: dict[tuple[int, int], int] = {}
     for start, length, distance in maximal_pairs(words, (shortest + 1) // 2):
         if length >= shortest:

@@ -3,24 +3,25 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from itertools import count
+from itertools import chain, count
 
 import numpy as np
 
 
-def own_words(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+def number_words(texts: list[list[bytes]], apart: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """All texts' words as numbers, one text after the other, and the place where each text starts.
 
-    Equal words have equal numbers within a text only. An end mark that equals nothing follows each text.
+    Equal words have equal numbers, or only within a text if the texts are kept ``apart``. An end mark
+    that equals nothing follows each text.
     """
-    parts, first = [], 0
-    for words in texts:
-        number = defaultdict(count(first).__next__)
-        parts.append(np.fromiter(map(number.__getitem__, words), np.int64, len(words)))
-        first += len(number) + 1
-        parts.append(np.array([first - 1]))
-    lengths = np.fromiter((len(words) + 1 for words in texts), np.int64, len(texts))
-    return np.concatenate(parts) if parts else np.empty(0, np.int64), np.cumsum(lengths) - lengths
+    parts, following = [np.empty(0, np.int64)], count()
+    number = defaultdict(following.__next__)
+    for i, words in enumerate(texts):
+        if apart:
+            number = defaultdict(following.__next__)
+        parts.append(np.fromiter(map(number.__getitem__, chain(words, [i])), np.int64, len(words) + 1))
+    lengths = np.fromiter(map(len, parts[1:]), np.int64, len(texts))
+    return np.concatenate(parts), np.cumsum(lengths) - lengths
 
 
 def prefix_ranks(words: np.ndarray, longest: int | None = None) -> list[np.ndarray]:
