@@ -32,13 +32,13 @@ from qafila.llm.suffixes import number_words, prefix_ranks, shared_prefix
 #: Words of the run that a suffix is filed under.
 RUN = 8
 #: Texts that share a run up to which the group is sorted in memory.
-MOST_TEXTS = 20_000
+MOST_TEXTS = 4_000
 #: Words that are sorted together; a group may exceed them.
-TOGETHER = 1_000_000
+TOGETHER = 200_000
 #: Stands for the id of a row without one: later than all others.
 LAST = 2 ** 63 - 1
 
-_FILED = pa.schema({"run": pa.int64(), "text_key": pa.binary(), "owner": pa.int64(), "first": pa.int64(),
+_FILED = pa.schema({"run": pa.int64(), "text_key": pa.binary(), "owner": pa.int64(), "places": pa.list_(pa.int64()),
                     "words": pa.binary()})
 _SPANS = pa.schema({"text_key": pa.binary(), "start": pa.int64(), "end": pa.int64()})
 
@@ -79,16 +79,20 @@ def _runs(docs: DataFrame, window: int) -> DataFrame:
 
 
 def _filed(texts: DataFrame, window: int) -> DataFrame:
-    """For each of a text's ``runs``, its suffixes filed there: number of the ``first``, and the ``words`` they span."""
+    """For each of a text's ``runs``, its suffixes filed there: the ``words`` that neighbouring ones span, and all ``places``
+    of these words. A text that goes round in a loop has few such rows with many places.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for key, owner, content, wanted in zip(*(batch.column(i) for i in range(4))):
                 words = content.as_py().split()
                 runs, first, last = file_suffixes(words, window)
+                places: dict[tuple[int, bytes], list[int]] = {}
                 for i in np.flatnonzero(np.isin(runs, wanted.values.to_numpy())):
-                    rows.append((runs[i], key.as_py(), owner.as_py(), first[i],
-                                 b" ".join(words[first[i]:last[i] + window])))
+                    span = b" ".join(words[first[i]:last[i] + window])
+                    places.setdefault((runs[i], span), []).append(first[i])
+                rows += [(run, key.as_py(), owner.as_py(), at, span) for (run, span), at in places.items()]
             columns = zip(*rows) if rows else [()] * len(_FILED)
             yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, _FILED.types)],
                                              schema=_FILED)
@@ -120,10 +124,9 @@ def _in_trees(filed: DataFrame, window: int) -> DataFrame:
     """Words ``start`` to ``end`` of texts that repeat an earlier document, from a suffix tree of each group."""
     def sort(groups: list[tuple]) -> pa.RecordBatch:
         text, first, last = later_places([g[2] for g in groups], [g[4] for g in groups], window)
-        offset = np.array([g[3] for g in groups], np.int64)[text] if len(text) else text
-        return pa.RecordBatch.from_arrays([pa.array([groups[i][1] for i in text], pa.binary()),
-                                           pa.array(first + offset, pa.int64()),
-                                           pa.array(last + offset + window, pa.int64())], schema=_SPANS)
+        spans = [(groups[i][1], a + at, b + at + window) for i, a, b in zip(text, first, last) for at in groups[i][3]]
+        columns = zip(*spans) if spans else [()] * len(_SPANS)
+        return pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, _SPANS.types)], schema=_SPANS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups, size = [], 0
@@ -142,22 +145,23 @@ def _in_trees(filed: DataFrame, window: int) -> DataFrame:
 
 def _by_whole_window(filed: DataFrame, window: int) -> DataFrame:
     """The same for large groups, split by the whole window."""
-    schema = pa.schema({"window": pa.binary(), "text_key": pa.binary(), "owner": pa.int64(), "start": pa.int64()})
+    schema = pa.schema({"window": pa.binary(), "text_key": pa.binary(), "owner": pa.int64(),
+                        "starts": pa.list_(pa.int64())})
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for _, key, owner, first, content in zip(*(c.to_pylist() for c in batch.columns)):
+            for _, key, owner, places, content in zip(*(c.to_pylist() for c in batch.columns)):
                 ends = [0, *accumulate(len(w) + 1 for w in content.split())]
-                rows += [(xxhash.xxh3_128_digest(content[ends[i]:ends[i + window] - 1]), key, owner, first + i)
-                         for i in range(len(ends) - window)]
+                rows += [(xxhash.xxh3_128_digest(content[ends[i]:ends[i + window] - 1]), key, owner,
+                          [at + i for at in places]) for i in range(len(ends) - window)]
             columns = zip(*rows) if rows else [()] * len(schema)
             yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, schema.types)], schema=schema)
 
     windows = keep(filed.mapInArrow(name, from_arrow_schema(schema)), "common-windows")
     first = windows.groupBy("window").agg(F.min("owner").alias("first_owner"))
     return (windows.join(first, "window").where("owner > first_owner")
-            .select("text_key", "start", (F.col("start") + window).alias("end")))
+            .select("text_key", F.explode("starts").alias("start")).withColumn("end", F.col("start") + window))
 
 
 def shared_passages(docs: DataFrame, window: int) -> DataFrame:

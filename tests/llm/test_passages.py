@@ -51,10 +51,10 @@ def made_up_corpus():
         own = [word() for _ in range(draw.randrange(200))]
         at, a, b = draw.randrange(len(own) + 1), draw.randrange(30), draw.randrange(30, 71)
         rows.append((doc, "  ".join(own[:at] + common[a:b] + own[at:])))
-    return rows + [(70, rows[-1][1]), (9, rows[-2][1]), (9, rows[-2][1]), (9, rows[-3][1]), (80, "x " * 300)]
+    return rows + [(70, rows[-1][1]), (9, rows[-2][1]), (9, rows[-2][1]), (9, rows[-3][1]), (80, "x " * 300), (81, "y z " * 90), (82, "z y " * 99)]
 
 
-@pytest.mark.parametrize("most_texts", [3, 20_000])
+@pytest.mark.parametrize("most_texts", [3, 4_000])
 def test_documents_lose_the_passages_of_earlier_ones(spark, monkeypatch, most_texts):
     monkeypatch.setattr(passages, "MOST_TEXTS", most_texts)  # groups above it are split by the whole window
     rows = made_up_corpus()
