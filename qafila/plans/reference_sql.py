@@ -608,8 +608,8 @@ DAILY_REFRESH = HEALTH_VERDICT
 
 STOCK_COVER = (
     f"WITH {SILVER_PRODUCTS_CTE}, {SILVER_ORDERS_CTE}, sold AS (SELECT product_id, sum(quantity) units_sold "
-    f"FROM silver_sales_orders WHERE {_day('order_date')} >= DATE '2025-01-01' - 90 "
-    f"AND {_day('order_date')} < DATE '2025-01-01' AND order_status IS NOT NULL AND order_status <> 'cancelled' "
+    f"FROM silver_sales_orders WHERE {_day('order_date')} >= {NOW_DATE} - 90 "
+    f"AND {_day('order_date')} < {NOW_DATE} AND order_status IS NOT NULL AND order_status <> 'cancelled' "
     "GROUP BY product_id) SELECT p.product_id, p.product_name, p.current_stock, p.reorder_level, "
     "CAST(coalesce(s.units_sold, 0) AS BIGINT) units_sold, "
     f"{_r('coalesce(s.units_sold, 0) / 90.0', 4)} daily_demand, CASE WHEN coalesce(s.units_sold, 0) <> 0 THEN "
