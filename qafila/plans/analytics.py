@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qafila.operators import commerce, customers, demand, models, reports
+from qafila.operators import baskets, commerce, customers, demand, following, matching, models, reports, settling
 from qafila.plans.model import RetailModel
 from qafila.session import resolve_now
 
@@ -228,3 +228,51 @@ def stock_cover(spark: SparkSession, source_dir: str, as_of=None, window_days: i
 def daily_fx_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """One consolidated rate per day and currency pair across rate sources."""
     return reports.daily_fx_rates(_model(spark, source_dir).silver("exchange_rates"))
+
+
+# ---------------------------------------------------------------- across sources
+def similar_competitor_products(spark: SparkSession, source_dir: str, min_similarity: float = 0.5) -> DataFrame:
+    """Competitors' product names with our products of the most similar names."""
+    m = _model(spark, source_dir)
+    return matching.similar_products(m.silver("competitor_pricing"), m.silver("products"), min_similarity)
+
+
+def product_affinity(spark: SparkSession, source_dir: str, min_customers: int = 5) -> DataFrame:
+    """Pairs of products that the same customers buy."""
+    return baskets.product_affinity(_model(spark, source_dir).silver("sales_orders", "order_status"), min_customers)
+
+
+def gateway_payouts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Money paid out, pending and charged back per gateway and month, converted at the rate of the day."""
+    m = _model(spark, source_dir)
+    return settling.gateway_payouts(m.silver("payment_settlements"), m.silver("exchange_rates"))
+
+
+def order_exceptions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose payments or shipments contradict their status."""
+    m = _model(spark, source_dir)
+    return settling.order_exceptions(m.silver("sales_orders", "final_amount"), m.silver("payment_transactions", "payment_status"),
+                                     m.silver("shipping_details", "is_late_delivery"))
+
+
+def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every customer's details with the period in which they held."""
+    return following.customer_history(_model(spark, source_dir).bronze("customers"))
+
+
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many of each month's new customers still buy in later months."""
+    return following.customer_retention(_model(spark, source_dir).silver("sales_orders", "final_amount"))
+
+
+def forecast_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed demand forecasts against the orders that came, by model and lead time."""
+    m = _model(spark, source_dir)
+    return following.forecast_accuracy(m.bronze("demand_forecasts"), m.silver("sales_orders", "order_status"))
+
+
+def category_marketing_return(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Advertising spend against the sales of the advertised category, by month."""
+    m = _model(spark, source_dir)
+    return following.category_marketing_return(m.silver("ad_spend"), m.silver("sales_orders", "final_amount"),
+                                               m.silver("products", "category"))

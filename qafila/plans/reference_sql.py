@@ -623,6 +623,93 @@ DAILY_FX_RATES = (
     f"{_r('(max(exchange_rate) - min(exchange_rate)) / avg(exchange_rate) * 100', 4)} spread_pct "
     "FROM silver_exchange_rates WHERE exchange_rate > 0 GROUP BY ALL")
 
+#: The words of a product name: runs of letters, marks and digits in any script.
+_WORDS = r"list_distinct(list_transform(regexp_extract_all({0}, '[\p{{L}}\p{{M}}\p{{Nd}}]+'), lambda w: lower(w)))"
+SIMILAR_COMPETITOR_PRODUCTS = (
+    f"WITH RECURSIVE {SILVER_CP_CTE}, {SILVER_PRODUCTS_CTE}, theirs AS (SELECT lower(product_name) competitor_product, "
+    f"count(*) offers, {_WORDS.format('lower(product_name)')} w FROM silver_competitor_pricing WHERE product_name IS NOT NULL "
+    f"GROUP BY ALL), ours AS (SELECT product_id, {_WORDS.format('product_name')} w FROM silver_products), pairs AS ("
+    "SELECT competitor_product, product_id, len(list_intersect(t.w, o.w)) / len(list_distinct(t.w || o.w)) similarity "
+    "FROM theirs t, ours o), best AS (SELECT * FROM pairs WHERE similarity >= 0.5 "
+    "QUALIFY rank() OVER (PARTITION BY competitor_product ORDER BY similarity DESC) = 1) "
+    "SELECT competitor_product, product_id, similarity, offers FROM theirs LEFT JOIN best USING (competitor_product)")
+
+PRODUCT_AFFINITY = (
+    f"WITH {SILVER_ORDERS_CTE}, b AS (SELECT DISTINCT customer_id c, CAST(product_id AS BIGINT) p FROM silver_sales_orders "
+    "WHERE order_status IS DISTINCT FROM 'cancelled' AND customer_id IS NOT NULL AND product_id IS NOT NULL), "
+    "n AS (SELECT p, count(*) n FROM b GROUP BY p) "
+    "SELECT CAST(x.p AS VARCHAR) product_a, CAST(y.p AS VARCHAR) product_b, any_value(nx.n) customers_a, any_value(ny.n) customers_b, "
+    "count(*) customers_both, count(*) * (SELECT count(DISTINCT c) FROM b) / (any_value(nx.n) * any_value(ny.n)) lift "
+    "FROM b x JOIN b y ON x.c = y.c AND x.p < y.p JOIN n nx ON nx.p = x.p JOIN n ny ON ny.p = y.p GROUP BY x.p, y.p "
+    "HAVING count(*) >= 5")
+
+GATEWAY_PAYOUTS = (
+    f"WITH RECURSIVE {SILVER_PS_CTE}, {SILVER_FX_CTE}, one AS (SELECT * FROM silver_payment_settlements QUALIFY row_number() OVER ("
+    f"PARTITION BY gateway_transaction_id ORDER BY {', '.join(f'{c} DESC NULLS LAST' for c in PS_COLUMNS)}) = 1), "
+    "quotes AS (SELECT currency, date, avg(r) r FROM (SELECT target_currency currency, date, source, max(exchange_rate) r "
+    "FROM silver_exchange_rates WHERE base_currency = 'SAR' AND exchange_rate > 0 GROUP BY ALL) GROUP BY ALL), "
+    "rated AS (SELECT o.*, CASE WHEN currency = 'SAR' THEN 1 ELSE (SELECT arg_max(q.r, q.date) FROM quotes q "
+    "WHERE q.currency = o.currency AND q.date <= o.transaction_date) END rate FROM one o) "
+    "SELECT gateway, strftime(transaction_date, '%Y-%m') AS month, count(*) settlements, count(*) FILTER (WHERE rate IS NULL) unconverted, "
+    "coalesce(sum(gateway_fee / rate), 0) fees_sar, coalesce(sum(net_amount / rate) FILTER (WHERE status = 'settled'), 0) paid_sar, "
+    "coalesce(sum(net_amount / rate) FILTER (WHERE status = 'pending'), 0) pending_sar, "
+    "coalesce(sum(amount / rate) FILTER (WHERE status = 'chargeback'), 0) chargeback_sar FROM rated GROUP BY ALL")
+
+ORDER_EXCEPTIONS = (
+    f"WITH {SILVER_ORDERS_CTE}, {SILVER_PAYMENTS_CTE}, {SILVER_SHIPPING_CTE}, o AS (SELECT order_id, order_status, final_amount, "
+    "coalesce((SELECT sum(amount) FROM silver_payment_transactions p WHERE p.order_id = s.order_id "
+    "AND payment_status IN ('paid', 'completed')), 0) received FROM silver_sales_orders s) "
+    "SELECT order_id, 'unpaid' AS exception, order_status, final_amount at_stake FROM o WHERE order_status = 'delivered' AND received = 0 "
+    "UNION ALL SELECT order_id, 'not_refunded', order_status, received FROM o WHERE order_status IN ('cancelled', 'refunded') "
+    "AND received > 0 UNION ALL SELECT order_id, 'overpaid', order_status, received - final_amount FROM o "
+    "WHERE coalesce(order_status, '') NOT IN ('cancelled', 'refunded') AND received > final_amount + 0.02 UNION ALL "
+    "SELECT order_id, 'shipped_cancelled', order_status, final_amount FROM o WHERE order_status = 'cancelled' AND order_id IN ("
+    "SELECT order_id FROM silver_shipping_details WHERE shipping_status IN ('shipped', 'in_transit', 'out_for_delivery', 'delivered'))")
+
+_DETAILS = "customer_name, email, phone, city, region"
+CUSTOMER_HISTORY = (
+    f"WITH c AS (SELECT CAST(customer_id AS VARCHAR) customer_id, {_t('customer_name')} customer_name, lower({_t('email')}) email, "
+    f"{_t('phone')} phone, {_t('city')} city, {_t('region')} region, updated_at FROM customers), v AS (SELECT * FROM c "
+    f"QUALIFY row_number() OVER (PARTITION BY customer_id, updated_at ORDER BY "
+    f"{', '.join(f'{d} DESC NULLS LAST' for d in _DETAILS.split(', '))}) = 1), "
+    "changed AS (SELECT * FROM v WINDOW w AS (PARTITION BY customer_id ORDER BY updated_at) QUALIFY row_number() OVER w = 1 OR "
+    + " OR ".join(f"{d} IS DISTINCT FROM lag({d}) OVER w" for d in _DETAILS.split(", ")) + ") "
+    f"SELECT customer_id, {_DETAILS}, updated_at valid_from, lead(updated_at) OVER w valid_to, lead(updated_at) OVER w IS NULL is_current "
+    "FROM changed WINDOW w AS (PARTITION BY customer_id ORDER BY updated_at)")
+
+CUSTOMER_RETENTION = (
+    f"WITH {SILVER_ORDERS_CTE}, o AS (SELECT customer_id, date_trunc('month', {_day('order_date')}) AS m, final_amount "
+    "FROM silver_sales_orders WHERE order_status IS DISTINCT FROM 'cancelled' AND customer_id IS NOT NULL AND order_date IS NOT NULL), "
+    "first AS (SELECT customer_id, min(m) cohort FROM o GROUP BY customer_id), "
+    "size AS (SELECT cohort, count(*) n FROM first GROUP BY cohort) "
+    "SELECT strftime(cohort, '%Y-%m') cohort_month, datediff('month', cohort, m) months_since, any_value(n) cohort_size, "
+    "count(DISTINCT customer_id) active_customers, coalesce(sum(final_amount), 0) sales, "
+    "100 * count(DISTINCT customer_id) / any_value(n) retention_pct FROM o JOIN first USING (customer_id) JOIN size USING (cohort) "
+    "GROUP BY cohort, m")
+
+FORECAST_ACCURACY = (
+    f"WITH {SILVER_ORDERS_CTE}, f AS (SELECT *, lower({_t('model_algorithm')}) AS model FROM demand_forecasts WHERE _rescued_data IS NULL "
+    "AND product_id IS NOT NULL AND store_id IS NOT NULL AND forecast_date IS NOT NULL AND training_date IS NOT NULL "
+    "AND predicted_demand IS NOT NULL QUALIFY row_number() OVER (PARTITION BY model, product_id, store_id, forecast_date, training_date "
+    "ORDER BY _arrived_at DESC, predicted_demand DESC, lower_bound DESC NULLS LAST, upper_bound DESC NULLS LAST) = 1), "
+    f"a AS (SELECT product_id, store_id, {_day('order_date')} AS day, count(*) n FROM silver_sales_orders "
+    "WHERE order_status <> 'cancelled' GROUP BY ALL), j AS (SELECT f.*, coalesce(a.n, 0) n FROM f LEFT JOIN a "
+    "ON a.product_id = CAST(f.product_id AS VARCHAR) AND a.store_id = CAST(f.store_id AS VARCHAR) AND a.day = f.forecast_date) "
+    "SELECT model, CAST(floor((forecast_date - training_date) / 7) AS INTEGER) lead_weeks, count(*) forecasts, "
+    "sum(predicted_demand) predicted, sum(n) actual, CASE WHEN sum(n) > 0 THEN sum(abs(predicted_demand - n)) / sum(n) END wape, "
+    "100 * count(*) FILTER (WHERE lower_bound <= n AND n <= upper_bound) / count(*) covered_pct FROM j GROUP BY ALL")
+
+CATEGORY_MARKETING_RETURN = (
+    f"WITH RECURSIVE {SILVER_AD_CTE}, {SILVER_ORDERS_CTE}, {SILVER_PRODUCTS_CTE}, a AS (SELECT strftime(date, '%Y-%m') AS m, "
+    "lower(campaign_category) AS cat, sum(spend_sar) spend, sum(revenue_sar) claimed FROM (SELECT DISTINCT * FROM silver_ad_spend) "
+    f"GROUP BY ALL), o AS (SELECT strftime({_day('order_date')}, '%Y-%m') AS m, lower(category) AS cat, count(*) n, sum(final_amount) sales "
+    "FROM silver_sales_orders LEFT JOIN silver_products USING (product_id) WHERE coalesce(order_status, '') NOT IN ('cancelled', 'refunded') "
+    "GROUP BY ALL), cells AS (SELECT m, cat FROM a UNION SELECT m, cat FROM o) "
+    "SELECT c.m AS month, c.cat AS category, coalesce(spend, 0) spend, coalesce(claimed, 0) claimed_revenue, coalesce(n, 0) orders, "
+    "coalesce(sales, 0) sales, CASE WHEN spend <> 0 THEN CAST(coalesce(sales, 0) AS DOUBLE) / spend END sales_per_spend FROM cells c "
+    "LEFT JOIN a ON a.m IS NOT DISTINCT FROM c.m AND a.cat IS NOT DISTINCT FROM c.cat "
+    "LEFT JOIN o ON o.m IS NOT DISTINCT FROM c.m AND o.cat IS NOT DISTINCT FROM c.cat")
+
 
 def _exact(name: str) -> str:
     return globals()[name.upper()]
@@ -642,4 +729,5 @@ REFERENCE_SQL = {name: _exact(name) for name in [
     "late_arrival_report", "competitor_position_summary", "demand_grid", "demand_forecast", "forecast_interval",
     "demand_forecast_export", "customer_segmentation_export", "bronze_database_snapshot", "feed_repeat_report",
     "row_count_report", "filter_rate_report", "health_issues", "health_verdict", "daily_refresh", "stock_cover",
-    "daily_fx_rates"]}
+    "daily_fx_rates", "similar_competitor_products", "product_affinity", "gateway_payouts", "order_exceptions",
+    "customer_history", "customer_retention", "forecast_accuracy", "category_marketing_return"]}

@@ -16,7 +16,7 @@ time.tzset()
 
 SOURCE_TABLES = ["customers", "products", "stores", "sales_orders", "payment_transactions", "shipping_details",
                  "inventory_movements", "product_reviews", "ad_spend", "competitor_pricing", "exchange_rates",
-                 "payment_settlements"]
+                 "payment_settlements", "demand_forecasts"]
 
 
 def data_dir(name: str) -> str:
