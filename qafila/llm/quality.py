@@ -54,13 +54,12 @@ def with_importance(docs: DataFrame, log_ratio: np.ndarray, seed: int = 0, doc_i
     """Add ``log_importance`` and ``draw_key`` (the same plus Gumbel noise from a hash of id and text).
 
     N-grams overlap, so their summed log ratios are divided by the n-gram's width.
-    An importance above 1 counts as 1: a document can be drawn once only.
     """
     @F.pandas_udf("double")
     def importance(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             buckets, lengths = hashed_ngrams(texts)
-            yield pd.Series(np.minimum(sums_by_text(log_ratio[buckets], lengths) / WIDTH, 0.0))
+            yield pd.Series(sums_by_text(log_ratio[buckets], lengths) / WIDTH)
 
     content = F.coalesce(F.col(text), F.lit(""))
     uniform = (F.pmod(F.xxhash64(F.lit(seed), F.col(doc_id), content), F.lit(1 << 52)) + 0.5) / float(1 << 52)
@@ -95,8 +94,8 @@ def resample(docs: DataFrame, good: DataFrame, size: int | None = None, seed: in
              text: str = "text", prior: float = PRIOR_NGRAMS) -> DataFrame:
     """Add ``log_importance``, ``draw_key`` and ``kept``: whether the document is among the ``size`` drawn.
 
-    Without ``size``, as many are drawn as the importances add up to, which is the number
-    of documents that look like the target. ``prior`` is the weight, in n-grams, with which the
+    Without ``size``, as many are drawn as look like the target: the sum of the importances, in which none
+    counts for more than one document. Which ones are drawn depends on the full importances. ``prior`` is the weight, in n-grams, with which the
     target model leans on the corpus; a small corpus needs a small one. Null texts are judged as empty ones; rows
     without an id take part; rows equal in id and text share a key and are drawn together,
     all of them if they tie for the last place. Empty tables stay empty; input columns
@@ -107,5 +106,5 @@ def resample(docs: DataFrame, good: DataFrame, size: int | None = None, seed: in
     scored = with_importance(docs, ratio, seed, doc_id, text)
     keys = keep(scored.select("log_importance", "draw_key"), "draw-keys")
     if size is None:
-        size = round(keys.agg(F.coalesce(F.sum(F.exp("log_importance")), F.lit(0.0))).first()[0])
+        size = round(keys.agg(F.coalesce(F.sum(F.exp(F.least("log_importance", F.lit(0.0)))), F.lit(0.0))).first()[0])
     return scored.withColumn("kept", F.col("draw_key") >= kth_largest(keys, "draw_key", size))

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from qafila.llm import language, quality, rules, tokens
+from qafila.llm.features import hashed_ngrams
 
 #: Made-up texts: null, empty, blank, one word, special strings, accents, repeats, very long.
 TEXTS = [None, "", " \n\t", "word", "It's 42!! <|endoftext|> ΑΣ naïve “quotes” 漢字 \x85x", "a b c a b c\na b c\n\na b c",
@@ -71,6 +74,39 @@ def test_quality_on_held_out_labels(spark):
     assert quality.resample(docs, good, size=10).where("kept").count() >= 10
 
 
+def test_importances_equal_brute_force(spark):
+    texts = ["good old prose", "more good prose", None, "noise %%%", "good old prose and more", "good old prose"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    def ngrams(text):
+        data = b"  " + (text or "").encode() + b"  "
+        return [int.from_bytes(data[i:i + 4], "little") * 2654435761 % 2 ** 32 >> 18 for i in range(len(data) - 3)]
+
+    corpus, target = Counter(), Counter()
+    for i, text in enumerate(texts):
+        corpus.update(ngrams(text))
+        target.update(ngrams(text) if i < 2 else [])
+    total, good, prior = sum(corpus.values()), sum(target.values()), 50
+    share = {g: (n + 1e-3) / (total + 1e-3 * quality.BUCKETS) for g, n in corpus.items()}
+    ratio = {g: math.log((target[g] + prior * p) / (good + prior) / p) for g, p in share.items()}
+    labelled = spark.createDataFrame([(0,), (1,), (99,)], "doc_id long")
+    got = {r.doc_id: r for r in quality.resample(docs, labelled, size=2, prior=prior).collect()}
+    want = {i: sum(ratio[g] for g in ngrams(text)) / 4 for i, text in enumerate(texts)}
+    assert {i: r.log_importance for i, r in got.items()} == pytest.approx(want, abs=1e-3)
+    assert max(want.values()) > 0  # importances above 1 are not cut
+    keys = sorted((r.draw_key for r in got.values()), reverse=True)
+    assert {i for i, r in got.items() if r.kept} == {i for i, r in got.items() if r.draw_key >= keys[1]}
+
+
+def test_documents_are_drawn_in_proportion_to_their_importance(spark):
+    ratio = np.zeros(quality.BUCKETS)
+    own = hashed_ngrams(["abcdefgh"])[0]
+    ratio[own] = 4 * np.log(3) / len(own)  # three times as important as a text of other n-grams
+    docs = spark.createDataFrame(list(enumerate(["abcdefgh", "12345678"] * 20_000)), "doc_id long, text string")
+    drawn = quality.with_importance(docs, ratio).orderBy(F.desc("draw_key")).limit(2000).groupBy("text").count().collect()
+    assert dict(map(tuple, drawn))["abcdefgh"] == pytest.approx(1500, abs=90)
+
+
 @pytest.fixture(scope="module")
 def two_languages(spark):
     words = {"en": "the house and the garden with a river", "de": "das haus und der garten mit dem fluss"}
