@@ -31,23 +31,24 @@ SOURCES = ("customers", "products", "stores", "sales_orders", "payment_transacti
 LOOKED_UP = {"customers": (), "products": ("cost_price",), "stores": ()}
 CHANGED_AT = "updated_at"
 FACT, ORDER = "fact_sales", "order_id"
+#: Tables handled side by side. Each holds several plans and broadcast tables on the driver.
+TABLES_AT_ONCE = 2
 
 
 @dataclass
 class Change:
-    """A table's new version, and its rows before and after for the ids that the run touched."""
+    """A table's new version, its rows before and after for the ids that the run touched, and the ids that differ."""
     table: StoredTable
     before: DataFrame
     after: DataFrame
+    differing: DataFrame
 
 
-def differing(change: Change, key: str, columns=None) -> DataFrame:
-    """The ids (``key``) whose rows differ before and after in any of ``columns`` or in number; load times don't count."""
-    if columns is None:
-        columns = [c for c in change.after.columns if c not in (SILVER_TS, GOLD_TS)]
+def differing(before: DataFrame, after: DataFrame, key: str, columns) -> DataFrame:
+    """The ids (``key``) whose rows differ before and after in any of ``columns`` or in number."""
     content = F.xxhash64(F.lit(0), *columns).cast("decimal(38,0)")
-    signed = change.after.select(key, content.alias("h"), F.lit(1).alias("n")).unionByName(
-        change.before.select(key, (-content).alias("h"), F.lit(-1).alias("n")))
+    signed = after.select(key, content.alias("h"), F.lit(1).alias("n")).unionByName(
+        before.select(key, (-content).alias("h"), F.lit(-1).alias("n")))
     return (signed.groupBy(key).agg(F.sum("h").alias("h"), F.sum("n").alias("n"))
             .where("h <> 0 or n <> 0").select(key))
 
@@ -57,14 +58,17 @@ def _written(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _replace_rows(store: VersionedTables, name: str, key: str, ids: DataFrame, rows: DataFrame, read_up_to) -> Change:
+def _replace_rows(store: VersionedTables, name: str, key: str, ids: DataFrame, rows: DataFrame, read_up_to,
+                  stage: str) -> Change:
     """Replace the rows of ``ids`` in a stored table by ``rows``, rewriting only the parts that hold them."""
     parts = {r[0] for r in ids.select(store.part_of(key)).distinct().collect()}
     known = name in store.committed
     old = store.read(name, parts=parts) if known else store.spark.createDataFrame([], rows.schema)
     table = store.replace(name, old.join(ids, key, "left_anti").select(rows.columns).unionByName(rows), key, parts,
                           read_up_to)
-    return Change(table, old.join(ids, key, "left_semi"), store.read(name, table, parts).join(ids, key, "left_semi"))
+    before, after = (df.join(ids, key, "left_semi") for df in (old, store.read(name, table, parts)))
+    content = [c for c in rows.columns if c not in (SILVER_TS, GOLD_TS)]
+    return Change(table, before, after, _written(differing(before, after, key, content), f"{stage}/{name}-differing"))
 
 
 def _apply_source(store: VersionedTables, raw: DataFrame, name: str, now: _dt.datetime, up_to, stage: str) -> Change:
@@ -80,20 +84,21 @@ def _apply_source(store: VersionedTables, raw: DataFrame, name: str, now: _dt.da
     cleaned = clean_snapshot(fresh, spec, now)
     changed = _written(cleaned.checked, f"{stage}/{name}")
     rows = enforce(changed, cleaned.rules).withColumn(SILVER_TS, F.lit(now).cast("timestamp"))
-    return _replace_rows(store, spec.silver, spec.key, changed.select(spec.key), rows, up_to)
+    return _replace_rows(store, spec.silver, spec.key, changed.select(spec.key), rows, up_to, stage)
 
 
 def _touched_orders(store: VersionedTables, changes: dict) -> DataFrame:
     """Ids of orders whose fact rows may differ after the changes."""
     orders = store.read("silver_sales_orders", changes["sales_orders"].table)
-    touched = [differing(changes["sales_orders"], ORDER)]
+    touched = [changes["sales_orders"].differing]
     for name in ("payment_transactions", "shipping_details"):
         change, key = changes[name], SNAPSHOTS[name].key
         both = change.before.select(key, ORDER).unionByName(change.after.select(key, ORDER))
-        touched.append(both.join(differing(change, key), key, "left_semi").select(ORDER))
+        touched.append(both.join(change.differing, key, "left_semi").select(ORDER))
     for name, columns in LOOKED_UP.items():
-        key = SNAPSHOTS[name].key
-        touched.append(orders.join(differing(changes[name], key, columns), key, "left_semi").select(ORDER))
+        change, key = changes[name], SNAPSHOTS[name].key
+        ids = differing(change.before, change.after, key, columns)
+        touched.append(orders.join(ids, key, "left_semi").select(ORDER))
     return reduce(DataFrame.unionByName, touched).where(F.col(ORDER).isNotNull()).distinct()
 
 
@@ -107,8 +112,8 @@ def apply_changes(store: VersionedTables, source: Callable[[str], DataFrame], no
     """
     spark = store.spark
     stage = f"{store.root}/_changes/version={store.number + 1}"
-    made = in_parallel([lambda n=n: _apply_source(store, source(n), n, now, up_to, stage) for n in SOURCES])
-    changes = dict(zip(SOURCES, made))
+    applied = in_parallel([lambda n=n: _apply_source(store, source(n), n, now, up_to, stage) for n in SOURCES], TABLES_AT_ONCE)
+    changes = dict(zip(SOURCES, applied))
 
     ids = _written(_touched_orders(store, changes), f"{stage}/orders")
 
@@ -117,17 +122,16 @@ def apply_changes(store: VersionedTables, source: Callable[[str], DataFrame], no
         return table if name in LOOKED_UP else table.join(ids, ORDER, "left_semi")
 
     fact = RetailModel(source, now, silver_source=silver).fact_sales
-    fact_change = _replace_rows(store, FACT, ORDER, ids, fact, None)
+    fact_change = _replace_rows(store, FACT, ORDER, ids, fact, None, stage)
 
-    counted = {f"silver_{n}": (changes[n], SNAPSHOTS[n].key) for n in SOURCES} | {FACT: (fact_change, ORDER)}
+    made = {f"silver_{n}": changes[n] for n in SOURCES} | {FACT: fact_change}
 
-    def report(name: str) -> tuple:
-        change, key = counted[name]
+    def report(name: str, change: Change) -> tuple:
         before = store.read(name).count() if name in store.committed else 0
-        return name, before, store.read(name, change.table).count(), differing(change, key).count()
+        return name, before, store.read(name, change.table).count(), change.differing.count()
 
-    rows = in_parallel([lambda n=n: report(n) for n in counted])
-    store.commit({name: change.table for name, (change, _) in counted.items()})
+    rows = in_parallel([lambda n=n, c=c: report(n, c) for n, c in made.items()], TABLES_AT_ONCE)
+    store.commit({name: change.table for name, change in made.items()})
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint, changed_ids bigint")
 
 

@@ -90,7 +90,7 @@ def _ingest_landed(spark: SparkSession, landing_path: str, name: str, now: _dt.d
     """Replay one feed's landing folder, or landed Parquet table, through the incremental ingest."""
     stage = shared_dir(spark, f"ingest-{name}")
     if landing_path.endswith(".parquet"):
-        ingest_feed_table(spark, landing_path, f"{stage}/table", f"{stage}/checkpoint", now)
+        ingest_feed_table(spark, landing_path, FEEDS[name], f"{stage}/table", f"{stage}/checkpoint", now)
     else:
         ingest_feed(spark, landing_path, FEEDS[name], f"{stage}/table", f"{stage}/checkpoint", now)
     return spark.read.parquet(f"{stage}/table").drop(BRONZE_TS)
@@ -133,9 +133,10 @@ def _clean_snapshot_table(spark: SparkSession, layout: RunLayout, now: _dt.datet
 
 
 def feed_rule_counts(spark: SparkSession, metrics_path: str, name: str, now: _dt.datetime):
-    """A feed stream's rule counts, added up over its micro-batches."""
+    """A feed stream's rule counts, added up over the micro-batches of the run at ``now``."""
     spec = FEEDS[name]
-    totals = spark.read.parquet(f"{metrics_path}/rules").groupBy("rule_name").agg(
+    this_run = F.col("run_at") == F.lit(now).cast("timestamp")
+    totals = spark.read.parquet(f"{metrics_path}/rules").where(this_run).groupBy("rule_name").agg(
         F.sum("total_records").alias("t"), F.sum("failed_records").alias("f")).collect()
     by_rule = {r["rule_name"]: (int(r["t"]), int(r["f"])) for r in totals}
     counts = [(rule, *by_rule.get(rule.name, (0, 0))) for rule in spec.rules(now)]
@@ -267,7 +268,7 @@ def bronze_feed_ingest(spark: SparkSession, source_dir: str, now=None, root: str
     now = resolve_now(now)
     layout = RunLayout((root or shared_dir(spark, "bronze-feeds")).rstrip("/"))
     paths = {name: layout.table("bronze", f"bronze_{name}") for name in FEEDS}
-    in_parallel([lambda n=n, p=p: ingest_feed_table(spark, f"{source_dir}/{n}.parquet", p,
+    in_parallel([lambda n=n, p=p: ingest_feed_table(spark, f"{source_dir}/{n}.parquet", FEEDS[n], p,
                                                     f"{layout.root}/_checkpoints/bronze_{n}", now)
                  for n, p in paths.items()])
     return summarise_bronze(spark, paths)
@@ -277,7 +278,7 @@ def parquet_feed_ingest(spark: SparkSession, source_dir: str, now=None, root: st
     """Ad spend landed as Parquet, appended to bronze with its lineage and malformed-row marks; returns the table."""
     prepare(spark)
     root = (root or shared_dir(spark, "parquet-feed")).rstrip("/")
-    ingest_feed_table(spark, f"{source_dir}/ad_spend.parquet", f"{root}/bronze_ad_spend", f"{root}/_checkpoint",
+    ingest_feed_table(spark, f"{source_dir}/ad_spend.parquet", FEEDS["ad_spend"], f"{root}/bronze_ad_spend", f"{root}/_checkpoint",
                       resolve_now(now))
     return spark.read.parquet(f"{root}/bronze_ad_spend")
 

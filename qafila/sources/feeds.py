@@ -31,6 +31,13 @@ def _schema(ddl: str, partitions: dict) -> StructType:
     return StructType.fromDDL(f"{ddl}{parts}, {_CORRUPT} STRING")
 
 
+def landed_table_schema(ddl: str, partitions: dict) -> StructType:
+    """Schema of a feed kept as a table: the declared columns, the folder's date parts and the lineage of each row."""
+    declared = {f.name for f in StructType.fromDDL(ddl).fields}
+    parts = "".join(f", {k} {v}" for k, v in partitions.items() if k not in declared)
+    return StructType.fromDDL(f"{ddl}{parts}, {RESCUED} STRING, {SOURCE_FILE} STRING, {ARRIVAL} TIMESTAMP")
+
+
 def read_landed(spark: SparkSession, path: str, fmt: str, ddl: str, stream: bool = False,
                 partitions: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a landing folder of ``fmt`` files with the declared ``ddl`` schema.

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from qafila.operators.cleaners import ARRIVAL, SILVER_TS, FeedSpec, prepare_feed
 from qafila.operators.dedup import mark_arrival_repeats
 from qafila.operators.quality import enforce, rule_counts
-from qafila.sources.feeds import read_landed, stamp_bronze
+from qafila.sources.feeds import landed_table_schema, read_landed, stamp_bronze
 
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -59,15 +59,15 @@ def table_pattern(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def ingest_feed_table(spark: SparkSession, table_path: str, bronze_path: str, checkpoint: str,
+def ingest_feed_table(spark: SparkSession, table_path: str, spec: FeedSpec, bronze_path: str, checkpoint: str,
                       now: _dt.datetime) -> None:
     """Append the new files of a landed Parquet feed table to its bronze table, then stop.
 
     Such a table has its rows' source file, arrival time and malformed-row marks
-    as columns, and bronze keeps them as they are.
+    as columns, and bronze keeps them as they are. It is read with the feed's declared schema, so that a file
+    with a column of another type stops the stream instead of changing the table.
     """
-    schema = spark.read.parquet(table_path).schema
-    stream = stamp_bronze(spark.readStream.schema(schema).parquet(table_pattern(table_path)), now)
+    stream = stamp_bronze(spark.readStream.schema(landed_table_schema(spec.ddl, _partitions(spec))).parquet(table_pattern(table_path)), now)
     (stream.writeStream.format("parquet").option("path", bronze_path).option("checkpointLocation", checkpoint)
      .outputMode("append").trigger(**AVAILABLE_NOW).start().awaitTermination())
 
@@ -119,7 +119,8 @@ def start_silver_feed(spark: SparkSession, bronze_path: str, spec: FeedSpec, sil
             kept = fresh.where(F.col("_kept")).select(*spec.columns)
             table = enforce(kept, rules).withColumn(SILVER_TS, run_at)
             table.write.mode("overwrite").parquet(f"{silver_path}/batch_id={batch_id}")
-            counts = rule_counts(kept, spec.silver, rules, "silver").withColumn("batch_id", F.lit(batch_id))
+            counts = rule_counts(kept, spec.silver, rules, "silver").withColumns(
+                {"batch_id": F.lit(batch_id), "run_at": run_at})
             counts.write.mode("overwrite").parquet(f"{metrics_path}/rules/batch_id={batch_id}")
             repeats = fresh.agg(F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("rows_in"),
                                 F.count_if(F.col("_kept")).cast("bigint").alias("rows_kept"))

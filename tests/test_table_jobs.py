@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from qafila.cli import landing_folders
 from qafila.operators import health, models, reports
@@ -29,7 +30,10 @@ def test_snapshot_job_replaces_its_table_and_counts_every_rule(spark, scratch_di
 def test_feed_job_resumes_without_new_rows(spark, scratch_dir):
     folder = data_dir("sf0.01")
     first = tables.silver_payment_settlements(spark, folder, root=scratch_dir).count()
-    assert tables.silver_payment_settlements(spark, folder, root=scratch_dir).count() == first
+    assert tables.silver_payment_settlements(spark, folder, "2025-07-02T06:00:00Z", scratch_dir).count() == first
+    counted = spark.read.parquet(f"{scratch_dir}/_metrics/rule_metrics").where("rule_name = 'id_not_null'").orderBy("run_at")
+    rows = [r.total_records for r in counted.collect()]
+    assert rows[0] >= first and rows[1:] == [0]  # each run counts its own rows only
     assert spark.read.parquet(f"{scratch_dir}/_metrics/silver_payment_settlements/repeats").count() == 1
     assert spark.read.parquet(f"{scratch_dir}/_metrics/rule_metrics").count() > 5
 
@@ -44,6 +48,17 @@ def test_feeds_keep_their_files_and_marks(spark, scratch_dir):
             assert r.rescued_rows == source.where("_rescued_data is not null").count()
 
 
+def test_a_file_of_another_type_does_not_change_a_landed_table(spark, scratch_dir):
+    feed = spark.read.parquet(f"{data_dir('sf0.01')}/ad_spend.parquet").limit(20)
+    feed.write.parquet(f"{scratch_dir}/ad_spend.parquet")
+    assert refresh.parquet_feed_ingest(spark, scratch_dir, root=f"{scratch_dir}/out").count() == 20
+    feed.withColumn("clicks", F.lit("many")).write.mode("append").parquet(f"{scratch_dir}/ad_spend.parquet")
+    with pytest.raises(Exception, match="clicks"):
+        refresh.parquet_feed_ingest(spark, scratch_dir, root=f"{scratch_dir}/out")
+    bronze = spark.read.parquet(f"{scratch_dir}/out/bronze_ad_spend")
+    assert (bronze.count(), dict(bronze.dtypes)["clicks"]) == (20, "int")
+
+
 def test_failures_of_the_last_day_are_added_up_and_judged_unrounded(spark):
     now = dt.datetime(2025, 7, 1, 6, tzinfo=dt.timezone.utc)
     runs = [("a", 1, 50_000, 2502), ("b", 20, 50_000, 2502), ("c", 30, 50_000, 50_000)]  # 5.004 % within the day
