@@ -57,22 +57,22 @@ def test_changes_lead_to_a_full_rebuild(spark, scratch_dir, monkeypatch, name):
 
     monkeypatch.setattr(VersionedTables, "commit", stops_once)
     with pytest.raises(ConnectionError):
-        incremental.incremental_refresh(spark, data_dir(name), since=since, root=scratch_dir, part_ids=700)
+        incremental.incremental_refresh(spark, data_dir(name), since=since, root=scratch_dir, part_ids=3000)
     assert stored(spark, scratch_dir) == before
-    report = incremental.incremental_refresh(spark, data_dir(name), since=since, root=scratch_dir, part_ids=700)
+    report = incremental.incremental_refresh(spark, data_dir(name), since=since, root=scratch_dir, part_ids=3000)
     assert stored(spark, scratch_dir) == after
     position = {"fact_sales": RetailModel(source).fact_sales.columns.index("order_id")}
     assert {r.table_name: tuple(r)[1:] for r in report.collect()} == {
         t: (len(before[t]), len(after[t]), changed(before[t], after[t], position.get(t, 0))) for t in after}
 
-    again = incremental.incremental_refresh(spark, data_dir(name), root=scratch_dir, part_ids=700)
+    again = incremental.incremental_refresh(spark, data_dir(name), root=scratch_dir, part_ids=3000)
     assert {(r.rows_before == r.rows_after, r.changed_ids) for r in again.collect()} == {(True, 0)}
     assert stored(spark, scratch_dir) == after
 
 
 def test_portions_lead_to_the_same_tables(spark, scratch_dir):
-    source = lambda table: read_exported(spark, data_dir("odd"), table)
-    store = VersionedTables(spark, scratch_dir, part_ids=100_000)
+    source = lambda table: read_exported(spark, data_dir("sf0.001"), table)
+    store = VersionedTables(spark, scratch_dir, part_ids=300)
     for day in (dt.datetime(2024, 6, 1), dt.datetime(2025, 2, 1), None):
         incremental.apply_changes(store, source, DEFAULT_NOW, day and day.replace(tzinfo=dt.timezone.utc))
     assert stored(spark, scratch_dir) == rebuilt(source)
