@@ -14,10 +14,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from qafila.llm.features import BUCKETS, WIDTH, hashed_ngrams, sums_by_text
-from qafila.llm.shared import keep, short_batches, sum_arrays
+from qafila.llm.shared import keep, nested, short_batches, sum_arrays, unnested
 
 #: Distinct texts from which a language's n-gram model is counted, at least; all of them if it has fewer.
 LABELLED_TEXTS = 20_000
@@ -70,9 +69,8 @@ def _text_evidence(model: np.ndarray, texts: pd.Series) -> np.ndarray:
 
 
 def host_priors(guesses: DataFrame, languages: list[str]) -> DataFrame:
-    """Per host, the smoothed log share of each language: ``_host, prior``, from ``host, domain, guess``."""
-    counts = guesses.groupBy("host", "domain", "guess").count()
-    of_host, of_domain = Window.partitionBy("host"), Window.partitionBy("domain")
+    """Per host, the smoothed log share of each language: ``host, prior``, from ``host, domain, guess``."""
+    counts = keep(guesses.groupBy("host", "domain", "guess").count(), "host-counts")
     overall = {r["guess"]: r["n"] for r in counts.groupBy("guess").agg(F.sum("count").alias("n")).collect()}
     total = sum(overall.values())
     corpus = [(overall.get(i, 0) + 1) / (total + len(languages)) for i in range(len(languages))]
@@ -80,13 +78,16 @@ def host_priors(guesses: DataFrame, languages: list[str]) -> DataFrame:
     per_host = counts.groupBy("host", "domain").agg(
         *(F.sum(F.when(F.col("guess") == i, F.col("count")).otherwise(0)).alias(f"n{i}") for i in range(len(languages))))
     all_host = sum(F.col(f"n{i}") for i in range(len(languages)))
-    domain_total = F.sum(all_host).over(of_domain)
+    all_domain = sum(F.col(f"d{i}") for i in range(len(languages)))
+    per_domain = counts.groupBy("domain").agg(
+        *(F.sum(F.when(F.col("guess") == i, F.col("count")).otherwise(0)).alias(f"d{i}") for i in range(len(languages))))
 
     def prior(i: int) -> Column:
-        of_domain_i = (F.sum(f"n{i}").over(of_domain) + PRIOR_TEXTS * corpus[i]) / (domain_total + PRIOR_TEXTS)
+        of_domain_i = (F.col(f"d{i}") + PRIOR_TEXTS * corpus[i]) / (all_domain + PRIOR_TEXTS)
         return F.log((F.col(f"n{i}") + PRIOR_TEXTS * of_domain_i) / (all_host + PRIOR_TEXTS))
 
-    return per_host.select(F.col("host").alias("_host"), F.array(*map(prior, range(len(languages)))).alias("_prior"))
+    return per_host.join(per_domain, "domain").select(
+        "host", F.array(*map(prior, range(len(languages)))).alias("prior"))
 
 
 def identify_languages(docs: DataFrame, model: tuple[list[str], np.ndarray], text: str = "text",
@@ -106,16 +107,16 @@ def identify_languages(docs: DataFrame, model: tuple[list[str], np.ndarray], tex
     nothing = F.lit(None).cast("string")
     name = F.col(host) if host else F.lower(F.regexp_extract(url, r"^[a-z]+://([^/:?#]+)", 1)) if url else nothing
     name = F.coalesce(name, F.lit(""))
-    seen = docs.withColumn("_name", name)
-    content = F.coalesce(F.col(text), F.lit(""))
+    seen = nested(docs, name=name)
+    content = F.coalesce(F.col("row")[text], F.lit(""))
 
     @F.pandas_udf("int")
     def guess(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series(_text_evidence(logs, texts).argmax(axis=1), dtype="int32")
 
-    domain = F.regexp_extract("_name", r"([^.]+\.[^.]+)$|$", 1)
-    priors = keep(host_priors(seen.select(F.col("_name").alias("host"), domain.alias("domain"),
+    domain = F.regexp_extract("name", r"([^.]+\.[^.]+)$|$", 1)
+    priors = keep(host_priors(seen.select(F.col("name").alias("host"), domain.alias("domain"),
                                           guess(content).alias("guess")), languages), "host-priors")
 
     def says(tags: pd.Series, trust: float) -> np.ndarray:
@@ -137,9 +138,10 @@ def identify_languages(docs: DataFrame, model: tuple[list[str], np.ndarray], tex
             share = 1 / np.exp(score - score.max(axis=1, keepdims=True)).sum(axis=1)
             yield pd.DataFrame({"language": np.array(languages)[best], "probability": share})
 
-    tag = F.lower(F.regexp_extract(declared, r"^\s*([A-Za-z]+)", 1)) if declared else nothing
-    suffix = F.regexp_extract("_name", r"\.([a-z]+)$", 1)
-    judged = seen.join(priors, F.col("_name") == F.col("_host")).withColumn("_l", decide(content, "_prior", tag, suffix))
-    return (judged.withColumns({"language": F.col("_l.language"), "language_probability": F.col("_l.probability")})
-            .withColumn("language_known", (F.col("language") != UNKNOWN) & (F.col("language_probability") >= least))
-            .drop("_name", "_host", "_prior", "_l"))
+    tag = F.lower(F.regexp_extract(F.col("row")[declared], r"^\s*([A-Za-z]+)", 1)) if declared else nothing
+    suffix = F.regexp_extract("name", r"\.([a-z]+)$", 1)
+    judged = (seen.join(priors, F.col("name") == F.col("host"))
+              .select("row", decide(content, "prior", tag, suffix).alias("found")))
+    found, chance = F.col("found.language"), F.col("found.probability")
+    return unnested(judged, docs.columns, language=found, language_probability=chance,
+                    language_known=(found != UNKNOWN) & (chance >= least))

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from qafila.llm.shared import keep
+from qafila.llm.shared import keep, nested, unnested
 
 
 def cumulative_poisson(rate: float) -> tuple[int, list[float]]:
@@ -59,12 +59,11 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, exponent: floa
     rates = keep(source_rates(docs, weights, exponent, source, text), "source-rates")
     seeded = F.xxhash64(F.lit(seed), F.col(doc_id), F.col(text))
     uniform = (F.pmod(seeded, F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    copies = F.col("_first") + F.size(F.filter("_below", lambda p: p < F.col("_u")))
-    counted = (docs.withColumn("_u", uniform)
-               .join(rates.select("_source", F.col("first").alias("_first"), F.col("below").alias("_below")),
-                     F.col(source).eqNullSafe(F.col("_source")))
-               .withColumn("_copies", copies).where("_copies > 0")
-               .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-               .drop("_u", "_source", "_first", "_below", "_copies"))
-    order = F.xxhash64(F.lit(seed + 1), F.col(doc_id), F.xxhash64(text), F.col("copy"))
-    return counted.withColumn("_order", order).repartition("_order").sortWithinPartitions("_order").drop("_order")
+    copies = F.col("first") + F.size(F.filter("below", lambda p: p < F.col("u")))
+    counted = (nested(docs, u=uniform, own=F.col(source), id=F.col(doc_id), content=F.xxhash64(text))
+               .join(rates, F.col("own").eqNullSafe(F.col("_source")))
+               .withColumn("copies", copies).where("copies > 0")
+               .select("row", "id", "content", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")))
+    order = F.xxhash64(F.lit(seed + 1), "id", "content", "copy")
+    shuffled = counted.select("row", "copy", order.alias("order")).repartition("order").sortWithinPartitions("order")
+    return unnested(shuffled, docs.columns, copy=F.col("copy"))

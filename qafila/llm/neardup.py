@@ -17,6 +17,7 @@ likelier the more two sets share. The search has these steps:
 
 A pair at exactly the wanted similarity shares no band value, and is lost, with a
 probability of ``(1 - similarity ** ROWS) ** BANDS``: under 1e-8 at 0.85, 3e-6 at 0.8.
+The likelihood test of step 3 loses such a pair with a probability of about 3e-5.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from qafila.llm.components import connected_components
-from qafila.llm.shared import arrow_rows, keep, short_batches
+from qafila.llm.shared import arrow_rows, keep, nested, short_batches, unnested
 
 BANDS, ROWS = 32, 5
 #: Registers of a sketch; the first ``BANDS * ROWS`` form the bands, all serve to estimate.
@@ -169,7 +170,7 @@ def _tiles(node: np.ndarray, p: np.ndarray, q: np.ndarray) -> Iterator[tuple[lis
         yield [node[i] for i in places], at[:len(tile)], at[len(tile):]
 
 
-def _confirmed(tiles: DataFrame, classes: DataFrame, docs: DataFrame, text: str, words: int,
+def _confirmed(tiles: DataFrame, classes: DataFrame, docs: DataFrame, doc_id: str, text: str, words: int,
                percent: int) -> DataFrame:
     """The pairs (``a, b``) of the tiles whose full sets share at least ``percent`` of their union."""
     def close(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -185,9 +186,12 @@ def _confirmed(tiles: DataFrame, classes: DataFrame, docs: DataFrame, text: str,
 
     tiles = keep(tiles.withColumn("tile", F.monotonically_increasing_id()), "tiles")
     ends = tiles.select("tile", F.posexplode("nodes").alias("at", "node"))
-    wanted = classes.join(ends.select("node").distinct(), "node").select("node", "text_key")
-    texts = (docs.select(text_key(F.col(text)).alias("text_key"), F.coalesce(F.col(text), F.lit("")).alias("content"))
-             .join(wanted, "text_key").dropDuplicates(["text_key", "node"]).select("node", "content"))
+    wanted = classes.join(ends.select("node").distinct(), "node").select("node", "text_key", "text_of")
+    # the text is taken from one document; a join by text alone would gather all its copies in one task
+    own = docs.select(text_key(F.col(text)).alias("key"), F.col(doc_id).alias("of"),
+                      F.coalesce(F.col(text), F.lit("")).alias("content"))
+    texts = (own.join(wanted, (F.col("key") == F.col("text_key")) & F.col("of").eqNullSafe(F.col("text_of")))
+             .dropDuplicates(["node"]).select("node", "content"))
     filled = (ends.join(keep(texts, "texts"), "node").groupBy("tile")
               .agg(F.collect_list(F.struct("at", "content")).alias("t")).join(tiles, "tile")
               .select("nodes", "x", "y", F.col("t.at").alias("places"), F.col("t.content").alias("contents")))
@@ -287,7 +291,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
     rows = keep(sketches(docs, words, doc_id, text), "sketches")
     classes = keep(rows.where(F.col("node").isNotNull()).groupBy("node").agg(
         F.first("n_shingles").alias("n_shingles"), F.first("registers").alias("registers"),
-        F.min("text_key").alias("text_key"), F.min("doc_id").alias("low_id")), "classes")
+        F.min(F.struct("text_key", "doc_id")).alias("source"), F.min("doc_id").alias("low_id"))
+        .select("node", "n_shingles", "registers", "low_id", "source.text_key", F.col("source.doc_id").alias("text_of")),
+        "classes")
 
     bands = _bands(classes)
     hubs = bands.groupBy("band").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -295,14 +301,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
     to_hub = shared.where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
     similarity = percent / 100
     likely = keep(_likely(to_hub, classes, similarity), "pairs")
-    links = _confirmed(_hub_tiles(likely), classes, docs, text, words, percent)
+    links = _confirmed(_hub_tiles(likely), classes, docs, doc_id, text, words, percent)
     components = keep(connected_components(links), "components")
     for best_only in (True, False):
         with arrow_rows(docs.sparkSession, 8):  # a row holds two blocks
             more = keep(_across(shared, classes, components, similarity, best_only), "tiles")
         if more.isEmpty():
             continue
-        found = _confirmed(more, classes, docs, text, words, percent)
+        found = _confirmed(more, classes, docs, doc_id, text, words, percent)
         if not found.isEmpty():
             links = links.unionByName(found)
             components = keep(connected_components(links), "components")
@@ -326,8 +332,7 @@ def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     only if their ids are too. Columns are unchanged.
     """
     groups = near_duplicates(docs, words, percent, doc_id, text)
-    chosen = groups.where("kept").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"),
-                                         ).distinct()
-    keyed = docs.withColumn("_text_key", text_key(F.col(text)))
-    return (keyed.join(chosen, F.col(doc_id).eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")), "left_semi")
-            .dropDuplicates([doc_id, "_text_key"]).drop("_text_key"))
+    chosen = groups.where("kept").select("doc_id", "text_key").distinct()
+    keyed = nested(docs, id=F.col(doc_id), key=text_key(F.col(text)))
+    left = keyed.join(chosen, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key")), "left_semi")
+    return unnested(left.dropDuplicates(["id", "key"]), docs.columns)

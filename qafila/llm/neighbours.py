@@ -38,16 +38,18 @@ FOUND = pa.schema({"id": pa.int64(), "other": pa.int64(), "score": pa.float32()}
 
 
 def usable_vectors(table: DataFrame, vec_id: str, embedding: str) -> DataFrame:
-    """``id, vector, code, scale``: finite, non-zero vectors of the usual length, one for each id.
+    """``id, vector, code, scale``: finite, non-zero vectors, one for each id.
 
-    Of an id's different vectors the smallest counts. ``code`` holds the components as
-    signed bytes, in units of ``scale``.
+    Of an id's different vectors the smallest counts. Vectors of different lengths have no inner
+    product and raise an error. ``code`` holds the components as signed bytes, in units of ``scale``.
     """
     vector = F.col(embedding).cast("array<double>")
     finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
     good = table.where(F.col(vec_id).isNotNull() & finite & F.exists(vector, lambda x: x != 0)).select(
         F.col(vec_id).cast("long").alias("id"), F.col(embedding).alias("vector"))
-    usual = good.agg(F.mode(F.size("vector"))).first()[0]
+    shortest, longest = good.agg(F.min(F.size("vector")), F.max(F.size("vector"))).first()
+    if shortest != longest:
+        raise ValueError(f"vectors have between {shortest} and {longest} components; all need the same number")
 
     @F.pandas_udf("code binary, scale float")
     def encode(vectors: pd.Series) -> pd.DataFrame:
@@ -56,7 +58,7 @@ def usable_vectors(table: DataFrame, vec_id: str, embedding: str) -> DataFrame:
         codes = np.rint(values / scale[:, None]).astype(np.int8)
         return pd.DataFrame({"code": [c.tobytes() for c in codes], "scale": scale})
 
-    return (good.where(F.size("vector") == (usual or 0)).groupBy("id").agg(F.min("vector").alias("vector"))
+    return (good.groupBy("id").agg(F.min("vector").alias("vector"))
             .withColumn("c", encode("vector")).select("id", "vector", "c.*"))
 
 
@@ -202,7 +204,8 @@ def nearest_neighbours(table: DataFrame, queries: Column, count: int = 20, vec_i
     Returns ``query_id, rank`` (from 1), ``vec_id, score``: nearest first, ties to the smaller
     id, scores in double precision. All usable vectors but the query's own are candidates.
     Vectors that are null or zero, or hold null or non-finite components, take no part, nor do
-    rows without an id; repeated ids count once. An empty table gives an empty result. Neighbours
+    rows without an id; repeated ids count once. An empty table gives an empty result; vectors of different
+    lengths raise an error. Neighbours
     can be missed: :data:`DEGREE`, :data:`ROUNDS` and :data:`REACH` trade time for recall.
     """
     vectors = keep(usable_vectors(table, vec_id, embedding), "vectors")

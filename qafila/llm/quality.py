@@ -35,8 +35,9 @@ def fit_log_ratio(docs: DataFrame, good: DataFrame, doc_id: str = "doc_id", text
     """
     chosen = (good.select(F.col(doc_id).alias("_good")).where("_good is not null").distinct()
               .orderBy(F.xxhash64("_good"), "_good").limit(TARGET_ROWS))
-    marked = docs.join(F.broadcast(chosen), F.col(doc_id) == F.col("_good"), "left").select(
-        F.col("_good").isNotNull().alias("good"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    texts = docs.select(F.col(doc_id).alias("_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    marked = texts.join(F.broadcast(chosen), F.col("_id") == F.col("_good"), "left").select(
+        F.col("_good").isNotNull().alias("good"), "text")
 
     def count(batch: pd.DataFrame) -> np.ndarray:
         buckets, lengths = hashed_ngrams(batch["text"])
@@ -95,11 +96,11 @@ def resample(docs: DataFrame, good: DataFrame, size: int | None = None, seed: in
     """Add ``log_importance``, ``draw_key`` and ``kept``: whether the document is among the ``size`` drawn.
 
     Without ``size``, as many are drawn as look like the target: the sum of the importances, in which none
-    counts for more than one document. Which ones are drawn depends on the full importances. ``prior`` is the weight, in n-grams, with which the
-    target model leans on the corpus; a small corpus needs a small one. Null texts are judged as empty ones; rows
-    without an id take part; rows equal in id and text share a key and are drawn together,
-    all of them if they tie for the last place. Empty tables stay empty; input columns
-    named like added ones are replaced.
+    counts for more than one document. Which ones are drawn depends on the full importances.
+    ``prior`` is the weight, in n-grams, with which the target model leans on the corpus; a small
+    corpus needs a small one. Null texts are judged as empty ones; rows without an id take part;
+    rows equal in id and text share a key and are drawn together, all of them if they tie for
+    the last place. Empty tables stay empty; input columns named like added ones are replaced.
     """
     short_batches(docs.sparkSession)
     ratio = fit_log_ratio(docs, good, doc_id, text, prior)

@@ -17,6 +17,8 @@ from qafila.session import shared_dir
 BATCH_ROWS = 1000
 #: Parts into which a group is split while its rows are numbered.
 NUMBERING_PARTS = 4096
+#: Groups of tasks whose arrays are summed first, before the groups' sums are.
+SUMMING_GROUPS = 256
 
 
 ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
@@ -51,13 +53,24 @@ def keep(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def nested(df: DataFrame, **beside: Column) -> DataFrame:
+    """``df``'s rows as one column ``row`` next to the columns ``beside``, so that no names clash."""
+    return df.select(F.struct(*df.columns).alias("row"), *(c.alias(name) for name, c in beside.items()))
+
+
+def unnested(df: DataFrame, columns: list[str], **added: Column) -> DataFrame:
+    """The ``columns`` of ``row`` again, with the ``added`` ones; these replace any of the same name."""
+    out = {c: F.col("row")[c] for c in columns} | added
+    return df.select(*(c.alias(name) for name, c in out.items()))
+
+
 def sum_arrays(df: DataFrame, per_batch: Callable[[pd.DataFrame], np.ndarray], shape: tuple[int, int],
                block: int = 4096) -> np.ndarray:
     """Sum ``per_batch`` (float arrays of ``shape``) over all rows of ``df``.
 
-    Every task adds up its own batches, blocks of columns are then summed across
-    tasks on the executors, and only the one finished array reaches the driver;
-    its size is fixed by ``shape`` whatever the number of rows.
+    Every task adds up its own batches, blocks of columns are then summed on the
+    executors, within groups of tasks and across the groups, and only the one finished
+    array reaches the driver; its size is fixed by ``shape`` whatever the number of rows.
     """
     rows, width = shape
     starts = list(range(0, width, block))
@@ -77,7 +90,9 @@ def sum_arrays(df: DataFrame, per_batch: Callable[[pd.DataFrame], np.ndarray], s
         yield pd.DataFrame({"start": list(totals), "sums": [a.tobytes() for a in totals.values()]})
 
     schema = "start int, sums binary"
-    parts = df.mapInPandas(within_task, schema).repartition(len(starts), "start").mapInPandas(across_tasks, schema)
+    of_task = df.mapInPandas(within_task, schema).withColumn("group", F.spark_partition_id() % SUMMING_GROUPS)
+    of_group = of_task.repartition("start", "group").drop("group").mapInPandas(across_tasks, schema)
+    parts = of_group.repartition(len(starts), "start").mapInPandas(across_tasks, schema)
     out = np.zeros(shape)
     for start, sums in parts.collect():
         out[:, start:start + block] = np.frombuffer(sums).reshape(rows, -1)
