@@ -2,7 +2,9 @@
 
 Each stage takes the documents that the one before it kept and returns a table of the
 same columns; the last returns the packed pieces. ``run`` writes every stage's result to
-the shared checkpoint folder, so that a lost executor or a restart costs one stage.
+the shared checkpoint folder, so that a lost executor costs at most one stage. Null texts
+count as empty; the language stage drops them, as it does all texts of no known language.
+An empty table gives an empty result.
 """
 
 from __future__ import annotations
