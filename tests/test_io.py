@@ -1,5 +1,5 @@
-"""I/O round trips in fresh folders: JDBC (embedded, in-memory Derby), landed CSV with malformed
-lines, date-partitioned outputs, and the rule event log."""
+"""I/O round trips in fresh folders: JDBC (embedded, in-memory Derby), landed CSV and JSON with
+malformed lines, date-partitioned outputs, and the rule event log."""
 
 from __future__ import annotations
 
@@ -42,6 +42,21 @@ def test_landed_csv_marks_malformed_lines(spark, scratch_dir):
     assert rows["g1"]["_arrived_at"] is not None
 
 
+def test_landed_json_marks_malformed_lines(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "landing", "year=2024", "month=1", "day=2")
+    os.makedirs(folder)
+    # made-up feed lines: good, a missing field, a value of another type, a cut line, no object
+    with open(os.path.join(folder, "part-0.json"), "w") as f:
+        f.write('{"spend_id": "a1", "clicks": 5}\n{"spend_id": "a2"}\n{"spend_id": "a3", "clicks": "many"}\n'
+                '{"spend_id": "a4", "cli\nplain text\n')
+    rows = read_landed(spark, os.path.join(scratch_dir, "landing"), "json", "spend_id STRING, clicks BIGINT").collect()
+    assert len(rows) == 5
+    good = {r["spend_id"]: r["clicks"] for r in rows if r["_rescued_data"] is None}
+    assert good == {"a1": 5, "a2": None}
+    marked = " ".join(r["_rescued_data"] for r in rows if r["_rescued_data"] is not None)
+    assert all(part in marked for part in ("a3", "a4", "plain text"))
+
+
 def test_write_by_date_round_trip(spark, scratch_dir):
     df = spark.createDataFrame([(dt.date(2024, 1, 1), 1.0), (dt.date(2024, 2, 3), 2.0), (None, 3.0)],
                                "d DATE, v DOUBLE")
