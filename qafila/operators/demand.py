@@ -34,7 +34,7 @@ def demand_history(orders: DataFrame, excluded=EXCLUDED_STATUSES) -> DataFrame:
 
 def demand_grid(products: DataFrame, stores: DataFrame, history: DataFrame, start=DEFAULT_START,
                 days: int = DEFAULT_DAYS, default_demand: float = DEFAULT_DEMAND,
-                product_cols=("category",), store_cols=()) -> DataFrame:
+                product_cols=("category",), store_cols=(), alike=None) -> DataFrame:
     """Every product x store x day of the horizon, with the pair's daily demand.
 
     The grid is by definition the product of the product catalogue, the store
@@ -43,6 +43,10 @@ def demand_grid(products: DataFrame, stores: DataFrame, history: DataFrame, star
     list crossed with the broadcast store list (fixed size); each pair takes
     its history in one join, and only then is it expanded into its days with
     ``explode``, so the join sees pairs, not pair-days.
+
+    With ``alike``, the bounds of the peak season, days of one season factor stay one row:
+    ``forecast_date`` is the first of them and ``alike_days`` holds all. A forecast made on these rows
+    is computed once for all such days; :func:`each_day` then gives the full grid.
     """
     # The product list is small, so adaptive execution would leave it in one partition and one
     # task would emit the whole grid; spread it over the cluster's cores before crossing.
@@ -55,7 +59,18 @@ def demand_grid(products: DataFrame, stores: DataFrame, history: DataFrame, star
                          F.coalesce(F.col("_hist"), F.lit(float(default_demand))).cast("double"))
              .drop("_hist"))
     first = F.lit(start).cast("date")
-    return pairs.withColumn("forecast_date", F.explode(F.sequence(first, F.date_add(first, int(days) - 1))))
+    dates = F.explode(F.sequence(first, F.date_add(first, int(days) - 1))).alias("forecast_date")
+    if alike is None:
+        return pairs.select("*", dates)
+    groups = (products.sparkSession.range(1).select(dates).groupBy(season_expr("forecast_date", alike).alias("_season"))
+              .agg(F.min("forecast_date").alias("forecast_date"),
+                   F.sort_array(F.collect_list("forecast_date")).alias("alike_days")).drop("_season"))
+    return pairs.crossJoin(F.broadcast(groups))
+
+
+def each_day(df: DataFrame) -> DataFrame:
+    """One row per day from rows that stand for all their ``alike_days``."""
+    return df.withColumn("forecast_date", F.explode("alike_days")).drop("alike_days")
 
 
 def season_expr(date_col="forecast_date", peak=PEAK):

@@ -67,3 +67,19 @@ def test_rejected_rows_keep_their_reason_and_values(spark):
     got = rejected_snapshot_rows(customers, SNAPSHOTS["customers"], DEFAULT_NOW).collect()
     assert sorted((r.reason, r.source_id or "", json.loads(r.record)["email"]) for r in got) == [
         ("bad_value", "1", " Bad "), ("missing_key", "", "a@b.example"), ("missing_key", "", "a@b.example")]
+
+
+def test_a_pairs_forecasts_are_written_together(spark, scratch_dir):
+    """Days are neither shuffled nor sorted: a product and store's days of a month lie in one file, side by side."""
+    small = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = spark.conf.get(small)
+    spark.conf.set(small, "1b")  # so that a shuffle of this small grid would have several partitions
+    try:
+        published = publish.demand_forecast_export(spark, data_dir("sf0.001"), target=scratch_dir)
+    finally:
+        spark.conf.set(small, before)
+    assert published.groupBy("product_id", "store_id").count().agg(F.min("count"), F.max("count")).first() == (90, 90)
+    files = (spark.read.parquet(scratch_dir).groupBy("product_id", "store_id", "year", "month")
+             .agg(F.count_distinct("_metadata.file_path").alias("files")))
+    assert files.agg(F.max("files")).first()[0] == 1
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
