@@ -10,7 +10,7 @@ store appeared, vanished or changed its cost. All tables switch to their new ver
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Callable
 
@@ -23,8 +23,9 @@ from qafila.operators.quality import enforce
 from qafila.plans.model import RetailModel
 from qafila.plans.parallel import in_parallel
 from qafila.session import prepare, resolve_now, shared_dir
+from qafila.sources.sinks import folders_side_by_side
 from qafila.sources.snapshots import read_exported
-from qafila.sources.versions import PART_IDS, StoredTable, VersionedTables
+from qafila.sources.versions import PART_IDS, PARTS_AT_ONCE, StoredTable, VersionedTables
 
 SOURCES = ("customers", "products", "stores", "sales_orders", "payment_transactions", "shipping_details")
 #: What the sales fact takes from the rows of each table that it looks up by id.
@@ -33,6 +34,8 @@ CHANGED_AT = "updated_at"
 FACT, ORDER = "fact_sales", "order_id"
 #: Tables handled side by side. Each holds several plans and broadcast tables on the driver.
 TABLES_AT_ONCE = 2
+#: Rows of an id set that every task may hold: some 50 MB, for up to 64 million neighbouring ids.
+SET_ROWS_EVERYWHERE = 1_000_000
 
 
 @dataclass
@@ -58,15 +61,41 @@ def _written(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def id_set(ids: DataFrame, key: str, path: str) -> DataFrame:
+    """Integer ids as one row per 64 neighbouring ids with a bit for each, kept at ``path``.
+
+    A set of neighbouring ids is so small that each task can hold it, and the rows of a large table are chosen
+    where they are read instead of being shuffled. A set beyond ``SET_ROWS_EVERYWHERE`` is joined as any table.
+    """
+    bits = _written(ids.select(F.col(key).cast("bigint").alias("id")).groupBy(F.shiftright("id", 6).alias("_word"))
+                    .agg(F.expr("bit_or(shiftleft(1L, CAST(id & 63 AS INT)))").alias("_bits")), path)
+    return F.broadcast(bits) if bits.count() <= SET_ROWS_EVERYWHERE else bits
+
+
+def rows_of(df: DataFrame, key: str, ids: DataFrame, others: bool = False) -> DataFrame:
+    """The rows of ``df`` whose ``key`` is in the :func:`id_set` ``ids``, or with ``others`` all the rest."""
+    id_ = F.col(key).cast("bigint")
+    found = F.coalesce(F.getbit("_bits", id_.bitwiseAND(63).cast("int")), F.lit(0)) == 1
+    return (df.withColumn("_word", F.shiftright(id_, 6)).join(ids, "_word", "left" if others else "inner")
+            .where(~found if others else found).select(df.columns))
+
+
+def _fill(store: VersionedTables, name: str, key: str, ids: DataFrame, rows: DataFrame, read_up_to=None) -> Change:
+    """Store ``rows`` as a new table; ``ids`` holds at least their ids. Nothing was there before, so nothing is compared."""
+    table = store.replace(name, rows, key, store.parts_of(ids, key), read_up_to)
+    after = store.read(name, table)
+    return Change(table, store.spark.createDataFrame([], rows.schema), after, after.select(key))
+
+
 def _replace_rows(store: VersionedTables, name: str, key: str, ids: DataFrame, rows: DataFrame, read_up_to,
                   stage: str) -> Change:
     """Replace the rows of ``ids`` in a stored table by ``rows``, rewriting only the parts that hold them."""
-    parts = {r[0] for r in ids.select(store.part_of(key)).distinct().collect()}
-    known = name in store.committed
-    old = store.read(name, parts=parts) if known else store.spark.createDataFrame([], rows.schema)
-    table = store.replace(name, old.join(ids, key, "left_anti").select(rows.columns).unionByName(rows), key, parts,
+    parts = store.parts_of(ids, key)
+    old = store.read(name, parts=parts)
+    touched = id_set(ids, key, f"{stage}/{name}-ids")
+    table = store.replace(name, rows_of(old, key, touched, others=True).select(rows.columns).unionByName(rows), key, parts,
                           read_up_to)
-    before, after = (df.join(ids, key, "left_semi") for df in (old, store.read(name, table, parts)))
+    before, after = (rows_of(df, key, touched) for df in (old, store.read(name, table, parts)))
     content = [c for c in rows.columns if c not in (SILVER_TS, GOLD_TS)]
     return Change(table, before, after, _written(differing(before, after, key, content), f"{stage}/{name}-differing"))
 
@@ -82,23 +111,25 @@ def _apply_source(store: VersionedTables, raw: DataFrame, name: str, now: _dt.da
         fresh = fresh.where(F.col(CHANGED_AT) > F.lit(since).cast("timestamp"))
         up_to = max(since, up_to)
     cleaned = clean_snapshot(fresh, spec, now)
+    if stored is None:
+        return _fill(store, spec.silver, spec.key, fresh.where(F.col(spec.key).isNotNull()), cleaned.table, up_to)
     changed = _written(cleaned.checked, f"{stage}/{name}")
     rows = enforce(changed, cleaned.rules).withColumn(SILVER_TS, F.lit(now).cast("timestamp"))
     return _replace_rows(store, spec.silver, spec.key, changed.select(spec.key), rows, up_to, stage)
 
 
-def _touched_orders(store: VersionedTables, changes: dict) -> DataFrame:
+def _touched_orders(store: VersionedTables, changes: dict, stage: str) -> DataFrame:
     """Ids of orders whose fact rows may differ after the changes."""
     orders = store.read("silver_sales_orders", changes["sales_orders"].table)
     touched = [changes["sales_orders"].differing]
     for name in ("payment_transactions", "shipping_details"):
         change, key = changes[name], SNAPSHOTS[name].key
         both = change.before.select(key, ORDER).unionByName(change.after.select(key, ORDER))
-        touched.append(both.join(change.differing, key, "left_semi").select(ORDER))
+        touched.append(rows_of(both, key, id_set(change.differing, key, f"{stage}/{name}-differing-ids")).select(ORDER))
     for name, columns in LOOKED_UP.items():
         change, key = changes[name], SNAPSHOTS[name].key
         ids = differing(change.before, change.after, key, columns)
-        touched.append(orders.join(ids, key, "left_semi").select(ORDER))
+        touched.append(rows_of(orders, key, id_set(ids, key, f"{stage}/{name}-looked-up-ids")).select(ORDER))
     return reduce(DataFrame.unionByName, touched).where(F.col(ORDER).isNotNull()).distinct()
 
 
@@ -110,19 +141,32 @@ def apply_changes(store: VersionedTables, source: Callable[[str], DataFrame], no
     differ, load times aside. An empty store is filled. A row must carry a later ``updated_at`` than all rows of
     its table that were there in earlier runs; one that is backdated needs a rebuild.
     """
+    with folders_side_by_side(store.spark, PARTS_AT_ONCE):
+        return _apply_changes(store, source, now, up_to)
+
+
+def _apply_changes(store: VersionedTables, source: Callable[[str], DataFrame], now: _dt.datetime, up_to) -> DataFrame:
     spark = store.spark
     stage = f"{store.root}/_changes/version={store.number + 1}"
     applied = in_parallel([lambda n=n: _apply_source(store, source(n), n, now, up_to, stage) for n in SOURCES], TABLES_AT_ONCE)
     changes = dict(zip(SOURCES, applied))
 
-    ids = _written(_touched_orders(store, changes), f"{stage}/orders")
+    filled = FACT in store.committed
+    if filled:
+        ids = _written(_touched_orders(store, changes, stage), f"{stage}/orders")
+        touched = id_set(ids, ORDER, f"{stage}/orders-ids")
+    else:
+        ids = changes["sales_orders"].differing
 
     def silver(name: str) -> DataFrame:
         table = store.read(f"silver_{name}", changes[name].table)
-        return table if name in LOOKED_UP else table.join(ids, ORDER, "left_semi")
+        return rows_of(table, ORDER, touched) if filled and name not in LOOKED_UP else table
 
     fact = RetailModel(source, now, silver_source=silver).fact_sales
-    fact_change = _replace_rows(store, FACT, ORDER, ids, fact, None, stage)
+    if filled:
+        fact_change = _replace_rows(store, FACT, ORDER, ids, fact, None, stage)
+    else:  # each order has at least one row in the fact
+        fact_change = replace(_fill(store, FACT, ORDER, ids, fact), differing=ids)
 
     made = {f"silver_{n}": changes[n] for n in SOURCES} | {FACT: fact_change}
 

@@ -24,6 +24,8 @@ from qafila.sources.sinks import cluster_for_folders
 
 #: Ids in one part, by default.
 PART_IDS = 10_000_000
+#: Up to so many parts are written as their rows come; more are first gathered by part, so that files stay few.
+PARTS_AT_ONCE = 16
 PART = "part"
 _COMMIT = "number bigint, table_name string, read_up_to timestamp, schema string, parts map<bigint, bigint>"
 
@@ -54,6 +56,10 @@ class VersionedTables:
     def part_of(self, key: str) -> Column:
         return F.floor(F.col(key).cast("bigint") / self.part_ids)
 
+    def parts_of(self, df: DataFrame, key: str) -> set:
+        """The parts that the ids in ``df`` fall into."""
+        return {r[0] for r in df.select(self.part_of(key)).distinct().collect()}
+
     def read(self, name: str, table: StoredTable | None = None, parts=None) -> DataFrame:
         """A table, or some of its ``parts``: as committed, or as described by ``table``."""
         table = table or self.committed[name]
@@ -68,7 +74,9 @@ class VersionedTables:
         version = self.number + 1
         folder = f"{self.root}/{name}/version={version}"
         rows = df.withColumn(PART, self.part_of(key))
-        cluster_for_folders(rows, (PART,)).write.mode("overwrite").partitionBy(PART).parquet(folder)
+        if len(parts) > PARTS_AT_ONCE:
+            rows = cluster_for_folders(rows, (PART,))
+        rows.write.mode("overwrite").partitionBy(PART).parquet(folder)
         schema = StructType.fromJson(df.schema.jsonValue())
         written = self.spark.read.schema(StructType([*schema.fields, StructField(PART, LongType())])).parquet(folder)
         old = self.committed[name].parts if name in self.committed else {}

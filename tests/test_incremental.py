@@ -76,3 +76,36 @@ def test_portions_lead_to_the_same_tables(spark, scratch_dir):
     for day in (dt.datetime(2024, 6, 1), dt.datetime(2025, 2, 1), None):
         incremental.apply_changes(store, source, DEFAULT_NOW, day and day.replace(tzinfo=dt.timezone.utc))
     assert stored(spark, scratch_dir) == rebuilt(source)
+
+
+@pytest.mark.parametrize("everywhere", [0, 10])
+def test_an_id_set_chooses_exactly_its_ids(spark, scratch_dir, monkeypatch, everywhere):
+    monkeypatch.setattr(incremental, "SET_ROWS_EVERYWHERE", everywhere)
+    wanted = {-65, -64, -1, 0, 63, 64, 7_000_000_000_127}
+    ids = incremental.id_set(spark.createDataFrame([(str(i),) for i in wanted], "k string"), "k", scratch_dir)
+    near = sorted({i + d for i in wanted for d in (-1, 0, 1, 64)})
+    table = spark.createDataFrame([(str(i), "x") for i in near] * 2 + [(None, "y")], "k string, v string")
+    assert sorted(int(r.k) for r in incremental.rows_of(table, "k", ids).collect()) == sorted([*wanted] * 2)
+    rest = incremental.rows_of(table, "k", ids, others=True).collect()
+    assert sorted(r.k or "" for r in rest) == sorted(["", *(str(i) for i in near if i not in wanted)] + [
+        str(i) for i in near if i not in wanted])
+
+
+def test_unchanged_rows_are_rewritten_without_a_shuffle(spark, scratch_dir, monkeypatch):
+    written = {}
+    real = VersionedTables.replace
+
+    def noted(store, name, df, *rest):
+        written[name, store.number] = df._jdf.queryExecution().executedPlan().toString()
+        return real(store, name, df, *rest)
+
+    monkeypatch.setattr(VersionedTables, "replace", noted)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as for tables too large to be sent to each task
+    try:
+        incremental.incremental_refresh(spark, data_dir("sf0.001"), root=scratch_dir)
+    finally:
+        spark.conf.set(threshold, before)
+    for name in ("silver_sales_orders", "silver_payment_transactions", "silver_shipping_details"):
+        assert "hashpartitioning" not in written[name, 1] and "SortMergeJoin" not in written[name, 1]
